@@ -37,8 +37,10 @@ _DATE = (
     "THEN CAST(try_strptime(c.transaction_dt, '%m%d%Y') AS DATE) END"
 )
 
-# All master rows, 24 columns in order.
-MASTER_ROWS_SQL = f"""
+def master_rows_sql(source: str = "contributions", extra: str = "") -> str:
+    """Master rows of `source` (a table or parenthesized query with the 21 fields), 24 columns
+    in order, then `extra` (a leading-comma list of further columns of `c`)."""
+    return f"""
 SELECT
   c.cmte_id,
   {_case_map('c.amndt_ind', codes.AMENDMENT_LABELS, 'c.amndt_ind')} AS amndt_ind,
@@ -68,7 +70,8 @@ SELECT
   CASE WHEN c.transaction_amt > 0 AND NOT isnan(c.transaction_amt) THEN c.transaction_amt ELSE 0.0 END
     AS contribution_amt,
   CASE WHEN c.transaction_amt < 0 THEN -c.transaction_amt ELSE 0.0 END AS refund_amt
-FROM contributions c
+  {extra}
+FROM {source} c
 JOIN ({LATEST_COMMITTEE_SQL}) cm ON c.cmte_id = cm.cmte_id
 JOIN ({LATEST_CANDIDATE_SQL}) cn ON cm.cand_id = cn.cand_id
 WHERE {_DATE} BETWEEN DATE '2013-01-01' AND DATE '2025-12-31'
@@ -77,6 +80,10 @@ WHERE {_DATE} BETWEEN DATE '2013-01-01' AND DATE '2025-12-31'
 """
 
 
+# All master rows, 24 columns in order.
+MASTER_ROWS_SQL = master_rows_sql()
+
+
 def with_master(body: str) -> str:
     """`body` (which selects FROM master) prefixed with the master rows as a CTE."""
     return f"WITH master AS ({MASTER_ROWS_SQL})\n{body}"
