@@ -67,3 +67,53 @@ def refresh_master_from_files(
     writers.overwrite_parquet(master, path)
     register_table(spark, database, table, path)
     return spark.read.schema(schemas.MASTER_SCHEMA).parquet(path)
+
+
+_FIELDS_SQL = r"""list_transform(
+    regexp_extract_all('|' || regexp_replace(line, '\r$', ''), '\|("[^"]*(?:"[^|]*)?|[^|]*)', 1),
+    lambda x: NULLIF(CASE WHEN x LIKE '"%' THEN regexp_replace(x, '^"([^"]*)"?', '\1') ELSE x END, ''))"""
+
+
+def _typed_sql(i: int, name: str, dtype) -> str:
+    f = f"f[{i + 1}]"
+    t = dtype.simpleString()
+    if t == "string":
+        return f"{f} AS {name}"
+    if t in ("bigint", "int"):
+        sql_t = "BIGINT" if t == "bigint" else "INTEGER"
+        return f"CASE WHEN regexp_full_match({f}, '[+-]?[0-9]+') THEN TRY_CAST({f} AS {sql_t}) END AS {name}"
+    return (
+        f"CASE WHEN regexp_full_match({f}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST({f} AS DOUBLE) END AS {name}"
+    )
+
+
+def parsed_lines_sql(dataset: str) -> str:
+    """Reference SQL of the rows parsed from one dataset's bulk lines."""
+    cols = [_typed_sql(i, n, t) for i, (n, t) in enumerate(bulk.DATASET_FIELDS[dataset])]
+    if dataset != "indiv":
+        cols.append("TRY_CAST(regexp_extract(regexp_extract(file_name, '[^/]*$', 0), '([0-9]{4})', 1) AS INTEGER) AS cycle")
+    return (
+        f"SELECT {', '.join(cols)} FROM (SELECT {_FIELDS_SQL} AS f, file_name FROM bulk_lines "
+        f"WHERE dataset = '{dataset}' AND regexp_replace(line, '\\r$', '') <> '')"
+    )
+
+
+INGEST_BULK_FILES_SQL = parsed_lines_sql("indiv")
+
+MALFORMED_LINE_REPORT_SQL = r"""
+WITH s AS (SELECT line_no, dataset, file_name, regexp_replace(line, '\r$', '') AS l FROM bulk_lines),
+f AS (SELECT *, string_split(l, '|') AS p FROM s),
+r AS (SELECT line_no, dataset, file_name, CAST(len(p) AS INTEGER) AS field_count,
+        CASE WHEN l = '' THEN 'blank'
+             WHEN upper(p[1]) = CASE dataset WHEN 'cn' THEN 'CAND_ID' ELSE 'CMTE_ID' END THEN 'header'
+             WHEN len(p) < CASE dataset WHEN 'indiv' THEN 21 ELSE 15 END THEN 'short'
+             WHEN len(p) > CASE dataset WHEN 'indiv' THEN 21 ELSE 15 END THEN 'long'
+             WHEN len(list_filter(p, lambda x: x LIKE '"%')) > 0 THEN 'quote'
+             WHEN dataset = 'indiv' AND len(list_filter([p[15], p[18], p[21]],
+                    lambda x: x <> '' AND NOT regexp_full_match(x, '[+-]?[0-9]+(\.[0-9]+)?'))) > 0 THEN 'bad_number'
+             WHEN dataset = 'cn' AND p[4] <> '' AND NOT regexp_full_match(p[4], '[+-]?[0-9]+(\.[0-9]+)?') THEN 'bad_number'
+        END AS reason
+      FROM f)
+SELECT line_no, dataset, file_name, reason, field_count FROM r WHERE reason IS NOT NULL
+"""
