@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlens import codes
+from donorlens import codes, schemas
 from donorlens.operators import fields as FL
 from donorlens.operators import quality as Q
 from donorlens.operators import snapshots as S
@@ -216,3 +216,27 @@ def validate_contributions(spark: SparkSession, tables_dir: str, target: str | N
     )
     writers.overwrite_parquet(contributions.join(failing, "sub_id", "left_anti"), f"{target}/clean")
     return stored
+
+
+_ONE_PER_CYCLE = f"""
+SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY cmte_id, cycle ORDER BY
+  {", ".join(c + " ASC NULLS FIRST" for c in schemas.COMMITTEE_COLUMNS if c not in ("cmte_id", "cycle"))}) AS rn FROM committee_master) WHERE rn = 1
+"""
+
+COMMITTEE_HISTORY_SCD2_SQL = f"""
+WITH one AS ({_ONE_PER_CYCLE}),
+f AS (SELECT *, CASE WHEN lag(cycle) OVER w IS NULL
+                       OR cmte_name IS DISTINCT FROM lag(cmte_name) OVER w
+                       OR cmte_tp IS DISTINCT FROM lag(cmte_tp) OVER w
+                       OR cmte_pty_affiliation IS DISTINCT FROM lag(cmte_pty_affiliation) OVER w
+                       OR cand_id IS DISTINCT FROM lag(cand_id) OVER w THEN 1 ELSE 0 END AS chg
+      FROM one WINDOW w AS (PARTITION BY cmte_id ORDER BY cycle)),
+r AS (SELECT *, SUM(chg) OVER (PARTITION BY cmte_id ORDER BY cycle) AS run FROM f),
+g AS (SELECT cmte_id, run, MIN(cycle) AS valid_from_cycle, MAX(cycle) AS valid_to_cycle,
+             any_value(cmte_name) AS cmte_name, any_value(cmte_tp) AS cmte_tp,
+             any_value(cmte_pty_affiliation) AS cmte_pty_affiliation, any_value(cand_id) AS cand_id
+      FROM r GROUP BY 1, 2)
+SELECT cmte_id, valid_from_cycle, valid_to_cycle, cmte_name, cmte_tp, cmte_pty_affiliation, cand_id,
+       valid_to_cycle = MAX(valid_to_cycle) OVER (PARTITION BY cmte_id) AS is_current
+FROM g
+"""
