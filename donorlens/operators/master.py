@@ -29,13 +29,15 @@ from donorlens.operators.snapshots import latest_candidate_snapshot, latest_comm
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound: DataFrame | None = None) -> DataFrame:
     """`df` with a broadcast hint when it has at most `max_rows` rows, else unchanged.
 
-    The count is an action over a small dimension; it is the proof of size that makes the
-    broadcast safe. Larger sides fall back to a shuffled join.
+    The row count is the proof of size that makes the broadcast safe; larger sides fall back
+    to a shuffled join. `bound` is an optional cheaper table known to have at least as many
+    rows as `df` (for a dimension reduced from a raw master file, the raw file, whose Parquet
+    row count comes from file footers without reading data).
     """
-    n = df.limit(max_rows + 1).count()
+    n = (bound if bound is not None else df).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
@@ -135,7 +137,8 @@ def build_master_frame(
     gives one master row; repeated rows all stay. `extra_columns` appends raw contribution
     columns (for example 'memo_text') after the 24.
     """
-    dim = broadcast_if_small(committee_dimension(committee, candidate), max_broadcast_rows)
+    # The dimension has at most one row per committee row, so the raw committee table bounds it.
+    dim = broadcast_if_small(committee_dimension(committee, candidate), max_broadcast_rows, bound=committee)
     fact = valid_contributions(contributions, first_year, last_year, keep_unknown_years)
     joined = fact.join(dim, "cmte_id", "inner")
     return master_columns(joined, first_year, last_year, keep_unknown_years, extra_columns)

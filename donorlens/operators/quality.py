@@ -51,7 +51,9 @@ def committee_candidate_links(committee_snapshot: DataFrame, candidate_snapshot:
 
 def unmatched_committee_report(contributions: DataFrame, committee: DataFrame) -> DataFrame:
     """Contributions whose cmte_id matches no committee row (NULL ids as one group)."""
-    known = broadcast_if_small(committee.select("cmte_id").where(F.col("cmte_id").isNotNull()).distinct())
+    known = broadcast_if_small(
+        committee.select("cmte_id").where(F.col("cmte_id").isNotNull()).distinct(), bound=committee
+    )
     lost = contributions.join(known, "cmte_id", "left_anti")
     amt = F.when(C.is_number("transaction_amt"), money("transaction_amt"))
     return lost.groupBy("cmte_id").agg(
@@ -65,7 +67,7 @@ def committees_without_candidate(
     contributions: DataFrame, committee_snapshot: DataFrame, candidate_snapshot: DataFrame
 ) -> DataFrame:
     """Current committees with a NULL or unmatched cand_id, and the receipts they lose."""
-    cands = broadcast_if_small(candidate_snapshot.select("cand_id"))
+    cands = candidate_snapshot.select("cand_id")
     orphans = committee_snapshot.select("cmte_id", "cmte_tp", "cand_id").join(cands, "cand_id", "left_anti")
     amt = F.when(C.is_number("transaction_amt"), money("transaction_amt"))
     per_cmte = contributions.groupBy("cmte_id").agg(
@@ -96,24 +98,25 @@ def late_reported_contributions(contributions: DataFrame, min_days: int = 365) -
     )
 
 
-def validate_contributions(
-    contributions: DataFrame, committee_snapshot: DataFrame, candidate_snapshot: DataFrame
-) -> DataFrame:
+def validate_contributions(contributions: DataFrame, committee: DataFrame, candidate: DataFrame) -> DataFrame:
     """Every failed check per record: one row per distinct (sub_id, reason).
 
     Reasons: repeated_sub_id, bad_date, date_out_of_range, bad_election_year, missing_amount,
-    unknown_committee, no_candidate. Committee lookups use the (small, size-checked)
-    current-committee table; the repeated-id check is a count per sub_id.
+    unknown_committee, no_candidate. `committee` and `candidate` are the raw master files,
+    reduced here to their current rows; the committee lookup is broadcast after a size check
+    bounded by the raw committee rows. The repeated-id check is a count per sub_id.
     """
-    cands = candidate_snapshot.select("cand_id").withColumn("_cand_ok", F.lit(True))
+    from donorlens.operators.snapshots import latest_candidate_snapshot, latest_committee_snapshot
+
+    cands = latest_candidate_snapshot(candidate).select("cand_id").withColumn("_cand_ok", F.lit(True))
     dim = (
-        committee_snapshot.select("cmte_id", "cand_id")
-        .join(broadcast_if_small(cands), "cand_id", "left")
+        latest_committee_snapshot(committee).select("cmte_id", "cand_id")
+        .join(cands, "cand_id", "left")
         .select("cmte_id", F.lit(True).alias("_cmte_ok"), F.coalesce("_cand_ok", F.lit(False)).alias("_cand_ok"))
     )
     copies = contributions.groupBy("sub_id").agg(F.count(F.lit(1)).alias("_copies"))
     records = contributions.dropDuplicates(["sub_id"]).join(copies, "sub_id")
-    checked = records.join(broadcast_if_small(dim), "cmte_id", "left")
+    checked = records.join(broadcast_if_small(dim, bound=committee), "cmte_id", "left")
     dt = C.parse_mmddyyyy("transaction_dt")
     year = F.year(dt)
     reasons = F.array(

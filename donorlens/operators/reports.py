@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from donorlens import codes
 from donorlens.functions.money import money, money_sum, ratio
 from donorlens.operators.common import DONOR, donations, donor_donations, has_donor, is_donation, is_refund
-from donorlens.operators.master import broadcast_if_small
 
 PARTY = "committee_party_affiliation"
 OVERVIEW_DIMENSIONS = ["election_year", "election_tp", "entity_tp", "rpt_tp", "transaction_tp"]
@@ -143,7 +142,7 @@ def committee_fundraising_summary(master: DataFrame, committee_snapshot: DataFra
         F.min("_first").alias("first_date"),
         F.max("_last").alias("last_date"),
     )
-    names = broadcast_if_small(committee_snapshot.select("cmte_id", "cmte_name"))
+    names = committee_snapshot.select("cmte_id", "cmte_name")
     return agg.join(names, "cmte_id", "left").select(
         "cmte_id",
         "cmte_name",
@@ -171,7 +170,7 @@ def candidate_fundraising_totals(master: DataFrame, links: DataFrame) -> DataFra
         F.sum(money("refund_amt")).alias("_ref"),
     )
     joined = per_cmte.join(
-        broadcast_if_small(links.select("cmte_id", "cand_id", "cand_name", "cand_office", "cand_office_st", "cand_party")),
+        links.select("cmte_id", "cand_id", "cand_name", "cand_office", "cand_office_st", "cand_party"),
         "cmte_id",
     )
     return joined.groupBy("cand_id").agg(

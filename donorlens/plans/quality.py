@@ -204,7 +204,9 @@ def validate_contributions(spark: SparkSession, tables_dir: str, target: str | N
     table and passing records to a clean table, and returns the (sub_id, reason) rows."""
     target = target or work_path(spark, "tables", "validation")
     contributions = _contributions(spark, tables_dir)
-    reasons = Q.validate_contributions(contributions, *_snapshots(spark, tables_dir))
+    reasons = Q.validate_contributions(
+        contributions, read_table(spark, tables_dir, "committee_master"), read_table(spark, tables_dir, "candidate_master")
+    )
     writers.overwrite_parquet(reasons, f"{target}/reasons")
     stored = spark.read.parquet(f"{target}/reasons")
     failing = stored.select("sub_id").distinct()
