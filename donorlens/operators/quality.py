@@ -16,19 +16,22 @@ def resolve_amendments(contributions: DataFrame) -> DataFrame:
 
     Rows sharing a sub_id are copies of one record. A transaction is (cmte_id, tran_id); a
     record missing either is a transaction of its own. The kept record has the greatest
-    file_num (NULL lowest), then the greatest sub_id. `max_by` is an aggregate with map-side
-    partial aggregation, so no transaction's versions have to meet in one window partition.
+    file_num (NULL lowest), then the greatest sub_id, chosen with the `max_by` aggregate.
     """
-    records = contributions.dropDuplicates(["sub_id"])
     alone = F.col("cmte_id").isNull() | F.col("tran_id").isNull()
-    key = [
+    keyed = contributions.select(
+        "*",
         F.when(~alone, F.col("cmte_id")).alias("_k1"),
         F.when(~alone, F.col("tran_id")).alias("_k2"),
         F.when(alone, F.col("sub_id")).alias("_k3"),
-    ]
+    )
+    keys = ["_k1", "_k2", "_k3"]
+    # Copies share their sub_id and so their transaction key: one shuffle by the key serves
+    # both the removal of copies and the choice of the latest version.
+    records = keyed.repartition(*keys).dropDuplicates([*keys, "sub_id"])
     order = F.struct(F.col("file_num").isNotNull(), F.coalesce("file_num", F.lit(0)), F.col("sub_id"))
     row = F.struct(*[F.col(c) for c in schemas.CONTRIBUTION_COLUMNS])
-    agg = records.groupBy(*key).agg(
+    agg = records.groupBy(*keys).agg(
         F.max_by(row, order).alias("_row"), F.count(F.lit(1)).cast("int").alias("versions")
     )
     return agg.select("_row.*", "versions")
@@ -114,8 +117,11 @@ def validate_contributions(contributions: DataFrame, committee: DataFrame, candi
         .join(cands, "cand_id", "left")
         .select("cmte_id", F.lit(True).alias("_cmte_ok"), F.coalesce("_cand_ok", F.lit(False)).alias("_cand_ok"))
     )
-    copies = contributions.groupBy("sub_id").agg(F.count(F.lit(1)).alias("_copies"))
-    records = contributions.dropDuplicates(["sub_id"]).join(copies, "sub_id")
+    # Rows sharing a sub_id are copies: one aggregation counts them and keeps one.
+    records = contributions.groupBy("sub_id").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        *[F.any_value(c).alias(c) for c in schemas.CONTRIBUTION_COLUMNS if c != "sub_id"],
+    )
     checked = records.join(broadcast_if_small(dim, bound=committee), "cmte_id", "left")
     dt = C.parse_mmddyyyy("transaction_dt")
     year = F.year(dt)
