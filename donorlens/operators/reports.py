@@ -338,3 +338,38 @@ def donations_by_weekday(master: DataFrame) -> DataFrame:
     return agg.withColumn(
         "share", ratio(F.col("donations"), F.sum("donations").over(Window.partitionBy("election_tp")))
     )
+
+
+def committee_type_totals(master: DataFrame, committee_snapshot: DataFrame) -> DataFrame:
+    """Donations and refunds per current committee type (H, S, P, ...) and election year.
+
+    Master rows are aggregated per committee and year first; only those rows meet the
+    committee types.
+    """
+    per = master.groupBy("cmte_id", "election_year").agg(
+        _count_if(is_donation()).alias("_n"),
+        F.sum(money("contribution_amt")).alias("_amt"),
+        F.sum(money("refund_amt")).alias("_ref"),
+    )
+    types = committee_snapshot.select("cmte_id", "cmte_tp")
+    return per.join(types, "cmte_id", "left").groupBy("cmte_tp", "election_year").agg(
+        F.count(F.lit(1)).alias("committees"),
+        F.sum("_n").cast("bigint").alias("donations"),
+        F.sum("_amt").cast("double").alias("donation_amount"),
+        F.sum("_ref").cast("double").alias("refund_amount"),
+    )
+
+
+def state_party_flows(master: DataFrame) -> DataFrame:
+    """Donations from each contributor state to each committee party bucket, with the
+    party's share of the state's donation amount."""
+    agg = donations(master).groupBy("state", PARTY).agg(
+        F.count(F.lit(1)).alias("donations"), F.sum(money("contribution_amt")).alias("_amt")
+    )
+    return agg.select(
+        "state",
+        PARTY,
+        "donations",
+        F.col("_amt").cast("double").alias("donation_amount"),
+        ratio(F.col("_amt"), F.sum("_amt").over(Window.partitionBy("state"))).alias("state_share"),
+    )

@@ -236,3 +236,29 @@ def cycle_totals_by_party(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def donations_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.donations_by_weekday(master_frame(spark, tables_dir))
+
+
+COMMITTEE_TYPE_TOTALS_SQL = with_master(f"""
+, p AS (SELECT cmte_id, election_year, COUNT(*) FILTER (WHERE contribution_amt > 0) AS n, SUM({_D}) AS amt,
+               SUM({_R}) AS ref FROM master GROUP BY 1, 2)
+SELECT cm.cmte_tp, p.election_year, COUNT(*) AS committees, CAST(SUM(n) AS BIGINT) AS donations,
+       CAST(SUM(amt) AS DOUBLE) AS donation_amount, CAST(SUM(ref) AS DOUBLE) AS refund_amount
+FROM p LEFT JOIN ({LATEST_COMMITTEE_SQL}) cm ON p.cmte_id = cm.cmte_id GROUP BY 1, 2
+""")
+
+STATE_PARTY_FLOWS_SQL = with_master(f"""
+, s AS (SELECT state, committee_party_affiliation, COUNT(*) AS donations, SUM({_D}) AS amt
+        FROM master WHERE contribution_amt > 0 GROUP BY 1, 2)
+SELECT state, committee_party_affiliation, donations, CAST(amt AS DOUBLE) AS donation_amount,
+       CAST(amt AS DOUBLE) / CAST(SUM(amt) OVER (PARTITION BY state) AS DOUBLE) AS state_share
+FROM s
+""")
+
+
+def committee_type_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    snapshot = latest_committee_snapshot(read_table(spark, tables_dir, "committee_master"))
+    return R.committee_type_totals(master_frame(spark, tables_dir), snapshot)
+
+
+def state_party_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.state_party_flows(master_frame(spark, tables_dir))
