@@ -23,8 +23,11 @@ def refund_amount(amt: Column | str) -> Column:
 
 
 def money(c: Column | str) -> Column:
-    """A dollar amount as DECIMAL(18,2): sums of these are exact to the cent."""
-    return col_of(c).cast("decimal(18,2)")
+    """A dollar amount as DECIMAL(18,2): sums of these are exact to the cent.
+
+    A value that does not fit (an infinite amount) becomes NULL instead of failing the job.
+    """
+    return col_of(c).try_cast("decimal(18,2)")
 
 
 def money_sum(c: Column | str) -> Column:

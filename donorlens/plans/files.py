@@ -117,3 +117,18 @@ r AS (SELECT line_no, dataset, file_name, CAST(len(p) AS INTEGER) AS field_count
       FROM f)
 SELECT line_no, dataset, file_name, reason, field_count FROM r WHERE reason IS NOT NULL
 """
+
+
+def ingest_files(spark: SparkSession, paths: dict[str, list[str]], target: str) -> dict[str, DataFrame]:
+    """Converts raw bulk text files to the three typed Parquet tables under `target`.
+
+    `paths` maps a dataset ('indiv', 'cm', 'cn') to its files or folders. Each table is
+    replaced whole, so a rerun after a stop gives the same three tables.
+    """
+    out = {}
+    for dataset, table in (("indiv", "contributions"), ("cm", "committee_master"), ("cn", "candidate_master")):
+        if dataset not in paths:
+            continue
+        writers.overwrite_parquet(bulk.read_bulk_files(spark, paths[dataset], dataset), f"{target}/{table}")
+        out[table] = spark.read.schema(TYPED_SCHEMAS[table]).parquet(f"{target}/{table}")
+    return out

@@ -120,3 +120,18 @@ def malformed_lines(bulk_lines: DataFrame) -> DataFrame:
     return bulk_lines.select(
         "line_no", "dataset", "file_name", reason.alias("reason"), n.cast("int").alias("field_count")
     ).where(F.col("reason").isNotNull())
+
+
+def read_bulk_files(spark, paths: list[str] | str, dataset: str) -> DataFrame:
+    """Typed rows of one dataset read straight from its raw text files.
+
+    `paths` may list many files or folders (for example one per cycle); they are read as one
+    multi-path scan, so the files are united without any per-file job. Lines are split on
+    '\\n' only, so a trailing carriage return reaches the parser, which drops it. Committee and
+    candidate rows get `cycle` from their own file's name.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("value").alias("line"), F.col("_metadata.file_name").alias("file_name")
+    )
+    return parse_dataset(lines, dataset)

@@ -98,3 +98,21 @@ def test_register_reports_columns_in_order(spark, sf001):
     assert [c.col_name for c in cols] == master.master_frame(spark, sf001).columns
     assert [c.position for c in cols] == list(range(1, 25))
     assert {c.data_type for c in cols} == {"string", "date", "bigint", "double"}
+
+
+def test_read_raw_text_files_matches_line_parse(spark, tmp_path):
+    # Made-up raw files: two committee cycle files and one contribution file.
+    (tmp_path / "cm").mkdir()
+    (tmp_path / "cm" / "committees_2022.txt").write_text("C1|ONE|T|||||||H|DEM||||H1\r\nC2|TWO\n\n", newline="")
+    (tmp_path / "cm" / "committees_2024.txt").write_text("C1|ONE AGAIN|T|||||||H|REP||||H1\n", newline="")
+    (tmp_path / "indiv").mkdir()
+    (tmp_path / "indiv" / "itcont.txt").write_text(
+        "C1|N|12P|P2020|IMG|15|IND|DOE, A|X|TX|73301|E|O|03152020|250||T1|1|||1\n", newline=""
+    )
+    out = files.ingest_files(
+        spark, {"cm": [str(tmp_path / "cm")], "indiv": [str(tmp_path / "indiv" / "itcont.txt")]}, str(tmp_path / "out")
+    )
+    cm = sorted((r.cmte_id, r.cmte_name, r.cycle) for r in out["committee_master"].collect())
+    assert cm == [("C1", "ONE", 2022), ("C1", "ONE AGAIN", 2024), ("C2", "TWO", 2022)]
+    c = out["contributions"].collect()
+    assert len(c) == 1 and c[0].transaction_amt == 250.0 and c[0].sub_id == 1
