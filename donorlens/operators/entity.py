@@ -81,7 +81,8 @@ def connected_labels(nodes: DataFrame, max_rounds: int = 10_000) -> DataFrame:
 
 def donor_entity_resolution(contributions: DataFrame) -> DataFrame:
     """One row per distinct record: sub_id, norm_name, donor_id, cluster_size."""
-    keys = link_keys(contributions.dropDuplicates(["sub_id"]))
+    # Rows sharing a sub_id are exact copies: distinct() over the used columns keeps one.
+    keys = link_keys(contributions.select("sub_id", "name", "zip_code", "city", "state").distinct())
     labels = connected_labels(keys.select("sub_id", "_kz", "_kc"))
     sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (

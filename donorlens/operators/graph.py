@@ -21,7 +21,8 @@ from donorlens.session import ensure_checkpoint_dir
 
 def money_edges(contributions: DataFrame) -> DataFrame:
     """src, dst, weight: money given from other_id to cmte_id, one row per ordered pair."""
-    records = contributions.dropDuplicates(["sub_id"])
+    # Rows sharing a sub_id are exact copies: distinct() over the used columns keeps one.
+    records = contributions.select("sub_id", "other_id", "cmte_id", "transaction_amt").distinct()
     ok = (
         F.col("other_id").isNotNull()
         & F.col("cmte_id").isNotNull()

@@ -28,7 +28,7 @@ def resolve_amendments(contributions: DataFrame) -> DataFrame:
     keys = ["_k1", "_k2", "_k3"]
     # Copies share their sub_id and so their transaction key: one shuffle by the key serves
     # both the removal of copies and the choice of the latest version.
-    records = keyed.repartition(*keys).dropDuplicates([*keys, "sub_id"])
+    records = keyed.repartition(*keys).distinct()
     order = F.struct(F.col("file_num").isNotNull(), F.coalesce("file_num", F.lit(0)), F.col("sub_id"))
     row = F.struct(*[F.col(c) for c in schemas.CONTRIBUTION_COLUMNS])
     agg = records.groupBy(*keys).agg(
@@ -90,7 +90,7 @@ def late_reported_contributions(contributions: DataFrame, min_days: int = 365) -
 
     The filing date is the YYYYMMDD prefix of the image number.
     """
-    records = contributions.dropDuplicates(["sub_id"])
+    records = contributions.select("sub_id", "cmte_id", "image_num", "transaction_dt", "transaction_amt").distinct()
     filed = C.parse_yyyymmdd(F.substring("image_num", 1, 8))
     tx = C.parse_mmddyyyy("transaction_dt")
     out = records.select(
@@ -117,11 +117,10 @@ def validate_contributions(contributions: DataFrame, committee: DataFrame, candi
         .join(cands, "cand_id", "left")
         .select("cmte_id", F.lit(True).alias("_cmte_ok"), F.coalesce("_cand_ok", F.lit(False)).alias("_cand_ok"))
     )
-    # Rows sharing a sub_id are copies: one aggregation counts them and keeps one.
-    records = contributions.groupBy("sub_id").agg(
-        F.count(F.lit(1)).alias("_copies"),
-        *[F.any_value(c).alias(c) for c in schemas.CONTRIBUTION_COLUMNS if c != "sub_id"],
-    )
+    # Rows sharing a sub_id are exact copies: grouping by the used columns counts the copies
+    # and keeps one, in a single hash aggregation.
+    used = ["sub_id", "cmte_id", "transaction_dt", "transaction_pgi", "transaction_amt"]
+    records = contributions.groupBy(*used).agg(F.count(F.lit(1)).alias("_copies"))
     checked = records.join(broadcast_if_small(dim, bound=committee), "cmte_id", "left")
     dt = C.parse_mmddyyyy("transaction_dt")
     year = F.year(dt)

@@ -125,16 +125,16 @@ def daily_moving_average(master: DataFrame, days: int = 7) -> DataFrame:
 def committee_fundraising_summary(master: DataFrame, committee_snapshot: DataFrame) -> DataFrame:
     """Per committee: receipts, refunds, donors, active period, current name and party."""
     donor_key = F.when(is_donation() & has_donor(), F.struct(*DONOR))
-    per = master.groupBy("cmte_id", donor_key.alias("_donor")).agg(
-        F.first(PARTY).alias(PARTY),
+    # The party bucket depends on the committee alone, so grouping by it adds no groups and
+    # keeps every aggregate a hash aggregation.
+    per = master.groupBy("cmte_id", PARTY, donor_key.alias("_donor")).agg(
         _count_if(is_donation()).alias("_n"),
         F.sum(money("contribution_amt")).alias("_amt"),
         F.sum(money("refund_amt")).alias("_ref"),
         F.min("transaction_dt").alias("_first"),
         F.max("transaction_dt").alias("_last"),
     )
-    agg = per.groupBy("cmte_id").agg(
-        F.first(PARTY).alias(PARTY),
+    agg = per.groupBy("cmte_id", PARTY).agg(
         F.sum("_n").cast("bigint").alias("donations"),
         F.sum("_amt").alias("_amt"),
         F.sum("_ref").alias("_ref"),
@@ -173,11 +173,7 @@ def candidate_fundraising_totals(master: DataFrame, links: DataFrame) -> DataFra
         links.select("cmte_id", "cand_id", "cand_name", "cand_office", "cand_office_st", "cand_party"),
         "cmte_id",
     )
-    return joined.groupBy("cand_id").agg(
-        F.first("cand_name").alias("cand_name"),
-        F.first("cand_office").alias("cand_office"),
-        F.first("cand_office_st").alias("cand_office_st"),
-        F.first("cand_party").alias("cand_party"),
+    return joined.groupBy("cand_id", "cand_name", "cand_office", "cand_office_st", "cand_party").agg(
         F.count(F.lit(1)).alias("committees"),
         F.sum("_n").cast("bigint").alias("donations"),
         F.sum("_amt").cast("double").alias("donation_amount"),

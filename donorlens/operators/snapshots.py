@@ -69,10 +69,10 @@ def committee_history_scd2(committee: DataFrame) -> DataFrame:
     runs = one.withColumn("_chg", changed).withColumn(
         "_run", F.sum("_chg").over(by_cycle.rowsBetween(Window.unboundedPreceding, 0))
     )
-    out = runs.groupBy("cmte_id", "_run").agg(
+    # The attributes are equal within a run, so they are grouping columns, not aggregates.
+    out = runs.groupBy("cmte_id", "_run", *attrs).agg(
         F.min("cycle").alias("valid_from_cycle"),
         F.max("cycle").alias("valid_to_cycle"),
-        *[F.first(a).alias(a) for a in attrs],
     )
     last = Window.partitionBy("cmte_id")
     return out.select(

@@ -126,7 +126,8 @@ def upsert_contributions(
     order = F.struct(
         F.coalesce(F.unix_micros("received_at"), F.lit(-(2**63))), F.coalesce("delivery_id", F.lit(-(2**63)))
     )
-    base = contributions.dropDuplicates(["sub_id"]).select(
+    # Rows sharing a sub_id are exact copies, so distinct() (a hash aggregation) keeps one.
+    base = contributions.distinct().select(
         *schemas.CONTRIBUTION_COLUMNS,
         F.lit(None).cast("timestamp").alias("received_at"),
         F.lit(None).cast("bigint").alias("delivery_id"),
