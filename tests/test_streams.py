@@ -37,3 +37,53 @@ def test_restart_neither_loses_nor_repeats(spark, sf001):
 def test_hourly_totals_cover_each_hour_once(spark, sf001):
     df = streams.stream_hourly_totals_watermark(spark, sf001)
     assert df.count() == df.select("hour_start").distinct().count() > 0
+
+
+@pytest.fixture(scope="module")
+def feed_in_batches(sf001, tmp_path_factory):
+    """The feed split, in table order, into four files that arrive one per micro-batch."""
+    import pyarrow.parquet as pq
+
+    folder = tmp_path_factory.mktemp("feed")
+    table = pq.read_table(os.path.join(sf001, "filing_feed.parquet"))
+    step = -(-table.num_rows // 4)
+    for i in range(4):
+        pq.write_table(table.slice(i * step, step), folder / f"filing_feed_{i}.parquet")
+        os.utime(folder / f"filing_feed_{i}.parquet", (1_000_000 + i, 1_000_000 + i))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "run,sql",
+    [
+        (lambda spark, feed, d, sink, ck: S.dedup_deliveries(spark, feed, sink, ck), streams.STREAM_DEDUP_DELIVERIES_SQL),
+        (lambda spark, feed, d, sink, ck: S.daily_receipts(spark, feed, sink, ck), streams.STREAM_DAILY_RECEIPTS_SQL),
+        (
+            lambda spark, feed, d, sink, ck: S.upsert_contributions(
+                spark, spark.read.parquet(os.path.join(d, "contributions.parquet")), feed, sink, ck
+            ),
+            streams.STREAM_UPSERT_MASTER_SQL,
+        ),
+        (
+            lambda spark, feed, d, sink, ck: S.large_donation_alerts(spark, feed, sink, ck),
+            streams.STREAM_LARGE_DONATION_ALERTS_SQL,
+        ),
+        (
+            lambda spark, feed, d, sink, ck: S.feed_to_master(
+                spark,
+                feed,
+                spark.read.parquet(os.path.join(d, "committee_master.parquet")),
+                spark.read.parquet(os.path.join(d, "candidate_master.parquet")),
+                sink,
+                ck,
+            ),
+            streams.STREAM_FEED_TO_MASTER_SQL,
+        ),
+    ],
+    ids=["dedup", "daily_receipts", "upsert", "alerts", "feed_to_master"],
+)
+def test_streams_over_several_batches(spark, sf001, feed_in_batches, run, sql):
+    root = tempfile.mkdtemp(prefix="donorlens-batches-")
+    feed = S.read_feed(spark, feed_in_batches, max_files_per_trigger=1)
+    out = run(spark, feed, sf001, os.path.join(root, "sink"), os.path.join(root, "ckpt"))
+    assert_same_rows(out, duck(sf001), sql)
