@@ -234,3 +234,20 @@ def test_master_plan_has_no_python_and_no_fact_shuffle(spark, sf001):
     assert "Python" not in plan and "BroadcastHashJoin" in plan
     # The only exchanges belong to the two dimension reductions; the fact side is one stage.
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_master_does_not_depend_on_partitioning_or_ansi(spark, sf001):
+    from donorlens.plans.master import master_frame
+
+    base = master_frame(spark, sf001)
+    expected = base.collect()
+    old = {k: spark.conf.get(k) for k in ("spark.sql.ansi.enabled", "spark.sql.shuffle.partitions")}
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        other = master_frame(spark, sf001).repartition(5)
+        assert other.exceptAll(spark.createDataFrame(expected, base.schema)).count() == 0
+        assert other.count() == len(expected)
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
