@@ -151,12 +151,14 @@ def upsert_contributions(
 
 
 def hourly_totals(
-    spark: SparkSession, feed: DataFrame, sink: str, checkpoint: str, lateness: str = "6 hours"
+    spark: SparkSession, feed: DataFrame, target: str, checkpoint: str, lateness: str = "6 hours", buckets: int = 16
 ) -> DataFrame:
     """Hourly event-time totals of received donations with a watermark.
 
     Rows more than `lateness` behind the latest event time seen are dropped, which bounds the
-    state to the open hours. Deliveries re-sent within the watermark are removed first.
+    state to the hours still open. Deliveries re-sent within the watermark are removed first.
+    Each micro-batch emits the hours it changed (update mode) and merges them into the result
+    table, so the final table also holds the hours still open when the stream stops.
     """
     donations = (
         feed.withWatermark("received_at", lateness)
@@ -169,8 +171,19 @@ def hourly_totals(
     )
     out = hourly.select(F.col("w.start").alias("hour_start"), F.col("w.end").alias("hour_end"), "donations",
                         "donation_amount")
-    _run_append(out, sink, checkpoint)
-    return spark.read.parquet(sink)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        merge_into(spark, batch.withColumn("_batch", F.lit(batch_id)), target, ["hour_start"], F.col("_batch"), buckets)
+
+    (
+        out.writeStream.outputMode("update")
+        .foreachBatch(upsert)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    return spark.read.parquet(target).select("hour_start", "hour_end", "donations", "donation_amount")
 
 
 __all__ = [

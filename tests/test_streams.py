@@ -87,3 +87,21 @@ def test_streams_over_several_batches(spark, sf001, feed_in_batches, run, sql):
     feed = S.read_feed(spark, feed_in_batches, max_files_per_trigger=1)
     out = run(spark, feed, sf001, os.path.join(root, "sink"), os.path.join(root, "ckpt"))
     assert_same_rows(out, duck(sf001), sql)
+
+
+def test_hourly_totals_over_batches_drop_only_late_rows(spark, sf001, feed_in_batches):
+    root = tempfile.mkdtemp(prefix="donorlens-hourly-")
+    feed = S.read_feed(spark, feed_in_batches, max_files_per_trigger=1)
+    got = {r.hour_start: r.donations for r in S.hourly_totals(spark, feed, f"{root}/sink", f"{root}/ckpt").collect()}
+    con = duck(sf001)
+    full = dict(
+        con.execute(
+            "SELECT CAST(timezone('UTC', time_bucket(INTERVAL 1 HOUR, received_at)) AS TIMESTAMP), COUNT(*) "
+            "FROM (SELECT DISTINCT ON (delivery_id) * FROM filing_feed) "
+            "WHERE transaction_amt > 0 AND NOT isnan(transaction_amt) GROUP BY 1"
+        ).fetchall()
+    )
+    assert got and set(got) <= set(full)
+    assert all(got[h] <= full[h] for h in got)
+    # Only rows arriving out of order can be dropped; about 2% of the feed is.
+    assert sum(got.values()) >= 0.9 * sum(full.values())
