@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from donorlens import codes, schemas
 from donorlens.functions import clean as C
 from donorlens.operators.master import build_master_frame
-from donorlens.streaming.merge import BUCKET, merge_into, write_bucketed
+from donorlens.streaming.merge import BUCKET, merge_into, read_if_exists, write_bucketed
 
 FEED_COLUMNS = [f.name for f in schemas.FEED_SCHEMA.fields]
 
@@ -132,7 +132,12 @@ def upsert_contributions(
         F.lit(None).cast("timestamp").alias("received_at"),
         F.lit(None).cast("bigint").alias("delivery_id"),
     )
-    write_bucketed(base, target, keys, buckets)
+    # The starting table is loaded once; a marker in the checkpoint folder records it, so a
+    # restart resumes merging into the table instead of resetting it.
+    marker = f"{checkpoint}/base_loaded"
+    if read_if_exists(spark, marker) is None:
+        write_bucketed(base, target, keys, buckets)
+        spark.range(1).write.mode("overwrite").parquet(marker)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         latest = batch.groupBy("sub_id").agg(

@@ -21,7 +21,8 @@ def bucket_of(keys: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -46,7 +47,7 @@ def merge_into(
     `order` (evaluated on both table and batch rows) wins."""
     ensure_checkpoint_dir(spark)
     staged = batch.withColumn(BUCKET, bucket_of(keys, buckets))
-    table = _read_if_exists(spark, path)
+    table = read_if_exists(spark, path)
     if table is not None:
         touched = staged.select(BUCKET).distinct()
         current = table.join(touched, BUCKET, "left_semi")

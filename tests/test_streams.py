@@ -105,3 +105,20 @@ def test_hourly_totals_over_batches_drop_only_late_rows(spark, sf001, feed_in_ba
     assert all(got[h] <= full[h] for h in got)
     # Only rows arriving out of order can be dropped; about 2% of the feed is.
     assert sum(got.values()) >= 0.9 * sum(full.values())
+
+
+def test_upsert_restart_keeps_merged_updates(spark, sf001, feed_in_batches):
+    import shutil
+
+    root = tempfile.mkdtemp(prefix="donorlens-restart-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    names = sorted(os.listdir(feed_in_batches))
+    contributions = spark.read.parquet(os.path.join(sf001, "contributions.parquet"))
+    args = (os.path.join(root, "sink"), os.path.join(root, "ckpt"))
+    for phase in (names[:2], names[2:]):
+        for n in phase:
+            shutil.copy2(os.path.join(feed_in_batches, n), landing)
+        feed = S.read_feed(spark, landing, max_files_per_trigger=1)
+        out = S.upsert_contributions(spark, contributions, feed, *args)
+    assert_same_rows(out, duck(sf001), streams.STREAM_UPSERT_MASTER_SQL)
