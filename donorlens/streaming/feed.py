@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from donorlens import codes, schemas
 from donorlens.functions import clean as C
 from donorlens.operators.master import build_master_frame
-from donorlens.streaming.merge import BUCKET, merge_into, read_if_exists, write_bucketed
+from donorlens.streaming.merge import merge_into, read_if_exists, write_bucketed
 
 FEED_COLUMNS = [f.name for f in schemas.FEED_SCHEMA.fields]
 
@@ -200,5 +200,4 @@ __all__ = [
     "daily_receipts",
     "upsert_contributions",
     "hourly_totals",
-    "BUCKET",
 ]

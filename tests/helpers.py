@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -30,7 +31,7 @@ def _norm(v):
         return v
     if hasattr(v, "isoformat"):
         if hasattr(v, "tzinfo") and v.tzinfo is not None:
-            v = v.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     if isinstance(v, (bool,)):
         return v

@@ -1,5 +1,6 @@
 """Cleaning rules on hand-written rows: every code list, sentinel and edge case."""
 
+import datetime
 import math
 
 import pytest
@@ -177,7 +178,7 @@ def test_base_case_master_row(spark):
         "cmte_id": "C00000001", "amndt_ind": "NEW", "rpt_tp": "PRE-ELECTION", "image_num": "IMG1",
         "transaction_tp": "15", "entity_tp": "INDIVIDUAL", "name": "DOE, ALEX", "city": "AUSTIN", "state": "TEXAS",
         "zip_code": "73301", "employer": "ACME", "occupation": "ENGINEER",
-        "transaction_dt": __import__("datetime").date(2020, 3, 15), "other_id": "Individual", "tran_id": "T1",
+        "transaction_dt": datetime.date(2020, 3, 15), "other_id": "Individual", "tran_id": "T1",
         "file_num": 1001, "memo_cd": "I", "sub_id": 1, "committee_party_affiliation": "DEM",
         "cand_party_affiliation": "DEM", "election_tp": "Primary", "election_year": "2020",
         "contribution_amt": 250.0, "refund_amt": 0.0,
