@@ -65,12 +65,21 @@ def valid_contributions(
     Adds the parsed date as `_dt`. With `keep_unknown_years`, rows whose election year is
     missing or out of range stay, labelled 'UNKNOWN'.
     """
-    dt = C.parse_mmddyyyy("transaction_dt")
-    lo = F.make_date(F.lit(first_year), F.lit(1), F.lit(1))
-    hi = F.make_date(F.lit(last_year), F.lit(12), F.lit(31))
-    df = contributions.withColumn("_dt", dt).where(F.col("_dt").between(lo, hi))
+    raw = F.col("transaction_dt")
+    # Cheapest tests first: eight digits, then the year's four characters compared as text
+    # (the same as comparing numbers for four digits), and only then one full date parse to
+    # reject impossible days. The parsed date is computed again only for surviving rows.
+    in_range = (
+        raw.rlike(r"^[0-9]{8}$")
+        & F.substring(raw, 5, 4).between(f"{first_year:04d}", f"{last_year:04d}")
+        & F.try_to_date(raw, "MMddyyyy").isNotNull()
+    )
+    df = contributions.where(in_range).withColumn("_dt", F.try_to_date(raw, "MMddyyyy"))
     if not keep_unknown_years:
-        df = df.where(C.year_in_range(F.substring("transaction_pgi", 2, 4), first_year, last_year))
+        # Characters 2-5 can only read as a year in range when they are exactly four digits,
+        # so the same text comparison applies (no integer parse per row).
+        year = F.substring("transaction_pgi", 2, 4)
+        df = df.where(year.rlike(r"^[0-9]{4}$") & year.between(f"{first_year:04d}", f"{last_year:04d}"))
     return df
 
 
