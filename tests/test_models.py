@@ -156,3 +156,21 @@ def test_segments_forecast_and_scores_are_well_formed(spark, sf001):
     sc = models.amount_anomaly_score(spark, sf001)
     assert sc.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
     assert sc.count() == master_frame(spark, sf001).where("contribution_amt > 0").count()
+
+
+def test_anomaly_score_ranks_rule_flags_higher(spark, sf001):
+    scores = models.amount_anomaly_score(spark, sf001)
+    flagged = anomalies.flag_unusual_amounts(spark, sf001).select("sub_id").distinct().withColumn("flag", F.lit(1))
+    avg = dict(
+        scores.join(flagged, "sub_id", "left")
+        .groupBy(F.coalesce("flag", F.lit(0)).alias("flag"))
+        .agg(F.avg("score"))
+        .collect()
+    )
+    assert avg[1] > avg[0]
+
+
+def test_segments_are_deterministic(spark, sf001):
+    a = models.donor_segments_kmeans(spark, sf001).select("name", "zip_code", "segment")
+    b = models.donor_segments_kmeans(spark, sf001).select("name", "zip_code", "segment")
+    assert a.exceptAll(b).count() == 0
