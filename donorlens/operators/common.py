@@ -42,3 +42,8 @@ def donor_rows(master: DataFrame) -> DataFrame:
 
 def donor_donations(master: DataFrame) -> DataFrame:
     return master.where(is_donation() & has_donor())
+
+
+def count_if(cond: Column) -> Column:
+    """Number of rows where `cond` holds, as bigint."""
+    return F.count_if(cond).cast("bigint")

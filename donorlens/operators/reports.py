@@ -14,16 +14,12 @@ from pyspark.sql import functions as F
 
 from donorlens import codes
 from donorlens.functions.money import money, money_sum, ratio
-from donorlens.operators.common import DONOR, donations, donor_donations, has_donor, is_donation, is_refund
+from donorlens.operators.common import DONOR, count_if, donations, donor_donations, has_donor, is_donation, is_refund
 
 PARTY = "committee_party_affiliation"
 OVERVIEW_DIMENSIONS = ["election_year", "election_tp", "entity_tp", "rpt_tp", "transaction_tp"]
 
 
-def _count_if(cond) -> F.Column:
-    return F.count_if(cond).cast("bigint")
-
-
 def overview_summary(master: DataFrame, dimensions: Sequence[str] = OVERVIEW_DIMENSIONS) -> DataFrame:
     """Totals overall and per value of each dimension, as (dimension, value) rows.
 
@@ -34,9 +30,9 @@ def overview_summary(master: DataFrame, dimensions: Sequence[str] = OVERVIEW_DIM
     dims = list(dimensions)
     pre = master.groupBy(*dims).agg(
         F.count(F.lit(1)).alias("rows"),
-        _count_if(is_donation()).alias("donations"),
+        count_if(is_donation()).alias("donations"),
         F.sum(money("contribution_amt")).alias("donation_amount"),
-        _count_if(is_refund()).alias("refunds"),
+        count_if(is_refund()).alias("refunds"),
         F.sum(money("refund_amt")).alias("refund_amount"),
     )
     pairs = [F.struct(F.lit("all").alias("d"), F.lit(None).cast("string").alias("v"))] + [
@@ -71,7 +67,7 @@ def party_comparison(master: DataFrame, parties: Sequence[str] = ("DEM", "REP"))
         donor_donations(master).where(F.col(PARTY).isin(parties)).select("election_year", PARTY, *DONOR).distinct()
     )
     donors = per_donor.groupBy("election_year").agg(
-        *[_count_if(F.col(PARTY) == p).alias(f"{p.lower()}_donors") for p in parties]
+        *[count_if(F.col(PARTY) == p).alias(f"{p.lower()}_donors") for p in parties]
     )
     out = amounts.join(donors, "election_year", "left")
     total = None
@@ -128,7 +124,7 @@ def committee_fundraising_summary(master: DataFrame, committee_snapshot: DataFra
     # The party bucket depends on the committee alone, so grouping by it adds no groups and
     # keeps every aggregate a hash aggregation.
     per = master.groupBy("cmte_id", PARTY, donor_key.alias("_donor")).agg(
-        _count_if(is_donation()).alias("_n"),
+        count_if(is_donation()).alias("_n"),
         F.sum(money("contribution_amt")).alias("_amt"),
         F.sum(money("refund_amt")).alias("_ref"),
         F.min("transaction_dt").alias("_first"),
@@ -165,7 +161,7 @@ def candidate_fundraising_totals(master: DataFrame, links: DataFrame) -> DataFra
     (small) committee-candidate links.
     """
     per_cmte = master.groupBy("cmte_id").agg(
-        _count_if(is_donation()).alias("_n"),
+        count_if(is_donation()).alias("_n"),
         F.sum(money("contribution_amt")).alias("_amt"),
         F.sum(money("refund_amt")).alias("_ref"),
     )
@@ -281,7 +277,7 @@ def small_dollar_share(master: DataFrame, threshold: float = 200.00) -> DataFram
     small = F.col("contribution_amt") <= F.lit(threshold)
     agg = donations(master).groupBy("cmte_id").agg(
         F.count(F.lit(1)).alias("donations"),
-        _count_if(small).alias("small_donations"),
+        count_if(small).alias("small_donations"),
         F.sum(money("contribution_amt")).alias("_amt"),
         F.sum(F.when(small, money("contribution_amt")).otherwise(F.lit(0).cast("decimal(18,2)"))).alias("_small"),
     )
@@ -343,7 +339,7 @@ def committee_type_totals(master: DataFrame, committee_snapshot: DataFrame) -> D
     committee types.
     """
     per = master.groupBy("cmte_id", "election_year").agg(
-        _count_if(is_donation()).alias("_n"),
+        count_if(is_donation()).alias("_n"),
         F.sum(money("contribution_amt")).alias("_amt"),
         F.sum(money("refund_amt")).alias("_ref"),
     )
