@@ -26,9 +26,9 @@ def resolve_amendments(contributions: DataFrame) -> DataFrame:
         F.when(alone, F.col("sub_id")).alias("_k3"),
     )
     keys = ["_k1", "_k2", "_k3"]
-    # Copies share their sub_id and so their transaction key: one shuffle by the key serves
-    # both the removal of copies and the choice of the latest version.
-    records = keyed.repartition(*keys).distinct()
+    # Copies are removed first, combined map-side, so a record repeated many times never
+    # reaches one task in full; the choice of the latest version then groups by transaction.
+    records = keyed.distinct()
     order = F.struct(F.col("file_num").isNotNull(), F.coalesce("file_num", F.lit(0)), F.col("sub_id"))
     row = F.struct(*[F.col(c) for c in schemas.CONTRIBUTION_COLUMNS])
     agg = records.groupBy(*keys).agg(
