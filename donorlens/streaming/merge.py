@@ -4,6 +4,10 @@ The table is partitioned by a hash bucket of its key. A batch touches some bucke
 those are read, merged with the batch (one winner per key by an ordering), materialized with
 checkpoint() so the plan no longer reads the files it replaces, and written back with dynamic
 partition overwrite. Replaying a batch picks the same winners, so it changes nothing.
+
+The bucket count sets the rewrite granularity: a batch rewrites every bucket it touches, so
+large tables fed by small batches want many buckets. Writes use the rebalance hint, so a big
+bucket is still written by as many tasks as its size needs.
 """
 
 from __future__ import annotations
@@ -33,7 +37,7 @@ def write_bucketed(df: DataFrame, path: str, keys: list[str], buckets: int) -> N
     """Writes `df` as a table partitioned by the hash bucket of `keys` (replacing the table)."""
     (
         df.withColumn(BUCKET, bucket_of(keys, buckets))
-        .repartition(BUCKET)
+        .hint("rebalance", BUCKET)
         .write.mode("overwrite")
         .partitionBy(BUCKET)
         .parquet(path)
@@ -58,7 +62,7 @@ def merge_into(
     winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), order).alias("_w")).select(*keys, "_w.*")
     winners = winners.checkpoint(eager=True)
     (
-        winners.repartition(BUCKET)
+        winners.hint("rebalance", BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
