@@ -66,15 +66,13 @@ def valid_contributions(
     missing or out of range stay, labelled 'UNKNOWN'.
     """
     raw = F.col("transaction_dt")
-    # Cheapest tests first: eight digits, then the year's four characters compared as text
-    # (the same as comparing numbers for four digits), and only then one full date parse to
-    # reject impossible days. The parsed date is computed again only for surviving rows.
-    in_range = (
-        raw.rlike(r"^[0-9]{8}$")
-        & F.substring(raw, 5, 4).between(f"{first_year:04d}", f"{last_year:04d}")
-        & F.try_to_date(raw, "MMddyyyy").isNotNull()
+    # Cheapest test first: the year's four characters compared as text (the same as comparing
+    # numbers for four digits); then the full check that the eight digits form a real date.
+    # The date is computed again only for surviving rows.
+    in_range = F.substring(raw, 5, 4).between(f"{first_year:04d}", f"{last_year:04d}") & (
+        C.parse_mmddyyyy(raw).isNotNull()
     )
-    df = contributions.where(in_range).withColumn("_dt", F.try_to_date(raw, "MMddyyyy"))
+    df = contributions.where(in_range).withColumn("_dt", C.parse_mmddyyyy(raw))
     if not keep_unknown_years:
         # Characters 2-5 can only read as a year in range when they are exactly four digits,
         # so the same text comparison applies (no integer parse per row).

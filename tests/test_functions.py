@@ -252,3 +252,20 @@ def test_master_does_not_depend_on_partitioning_or_ansi(spark, sf001):
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("policy", ["CORRECTED", "LEGACY", "EXCEPTION"])
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_date_parsing_ignores_session_settings(spark, policy, ansi):
+    values = ["02302020", "03152020", "3152020", "00002020", "02292024", "02292023", "13012020", "abcdefgh", None]
+    expected = [None, "2020-03-15", None, None, "2024-02-29", None, None, None, None]
+    old = {k: spark.conf.get(k) for k in ("spark.sql.legacy.timeParserPolicy", "spark.sql.ansi.enabled")}
+    try:
+        spark.conf.set("spark.sql.legacy.timeParserPolicy", policy)
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        df = spark.createDataFrame([(v,) for v in values], "v string")
+        got = [r[0].isoformat() if r[0] else None for r in df.select(C.parse_mmddyyyy("v")).collect()]
+        assert got == expected
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
