@@ -91,3 +91,24 @@ def donor_entity_resolution(contributions: DataFrame) -> DataFrame:
         .join(sized, "label")
         .select("sub_id", "norm_name", F.col("label").alias("donor_id"), "cluster_size")
     )
+
+
+def donor_entity_totals(master: DataFrame, resolution: DataFrame) -> DataFrame:
+    """Lifetime giving per resolved donor: the master rows of every record in a cluster.
+
+    `resolution` is the output of `donor_entity_resolution` (sub_id, donor_id). Master rows
+    carry their record's sub_id, so they join on it; per donor the result counts name
+    spellings, ZIP codes and committees, and sums donations and refunds exactly.
+    """
+    rows = master.join(resolution.select("sub_id", "donor_id"), "sub_id")
+    donation = F.col("contribution_amt") > 0
+    return rows.groupBy("donor_id").agg(
+        F.count_distinct("name").alias("name_variants"),
+        F.count_distinct("zip_code").alias("zip_codes"),
+        F.count_if(donation).cast("bigint").alias("donations"),
+        F.sum(F.col("contribution_amt").cast("decimal(18,2)")).cast("double").alias("donation_amount"),
+        F.sum(F.col("refund_amt").cast("decimal(18,2)")).cast("double").alias("refund_amount"),
+        F.count_distinct(F.when(donation, F.col("cmte_id"))).alias("committees"),
+        F.min(F.when(donation, F.col("transaction_dt"))).alias("first_date"),
+        F.max(F.when(donation, F.col("transaction_dt"))).alias("last_date"),
+    )

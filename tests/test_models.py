@@ -174,3 +174,13 @@ def test_segments_are_deterministic(spark, sf001):
     a = models.donor_segments_kmeans(spark, sf001).select("name", "zip_code", "segment")
     b = models.donor_segments_kmeans(spark, sf001).select("name", "zip_code", "segment")
     assert a.exceptAll(b).count() == 0
+
+
+def test_entity_totals_add_up_to_master(spark, sf001):
+    totals = models.donor_entity_totals(spark, sf001)
+    master = master_frame(spark, sf001)
+    got = totals.agg(F.sum("donations"), F.sum("donation_amount")).first()
+    want = master.agg(F.count_if(F.col("contribution_amt") > 0), F.sum("contribution_amt")).first()
+    assert got[0] == want[0] and math.isclose(got[1], want[1], rel_tol=1e-9)
+    assert totals.count() == totals.select("donor_id").distinct().count()
+    assert totals.where("name_variants > 1").count() > 0
