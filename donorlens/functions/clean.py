@@ -122,38 +122,45 @@ def year_in_range(year: Column | str, first: int = codes.FIRST_YEAR, last: int =
     return F.coalesce(n.between(first, last), F.lit(False))
 
 
-def _digits_date(c: Column, year_at: int, month_at: int, day_at: int) -> Column:
-    """A date from eight digits with the year, month and day at the given 1-based positions.
-
-    The date is built from integers after checking the month and the day against that month's
-    length, so impossible dates give NULL and the result does not depend on the session's
-    datetime-parser settings. Every sub-expression is safe on any input (Spark may evaluate
-    shared sub-expressions ahead of the checks): the fields use try_cast and make_date only
-    ever sees a clamped, valid year and month.
+def _days_in_month(y: Column, m: Column) -> Column:
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    return (
+        F.when(m == 2, F.when(leap, 29).otherwise(28))
+        .when(m.isin(4, 6, 9, 11), 30)
+        .otherwise(31)
+    )
+
+
+def _digits_date(c: Column, year_first: bool) -> Column:
+    """A date from eight digits, YYYYMMDD when `year_first` else MMDDYYYY; NULL if the digits
+    do not form a real calendar date.
+
+    The eight digits are read once as an integer and split with integer arithmetic; the month
+    and day are checked against the month's length (leap years included), so the result does
+    not depend on the session's datetime-parser settings. Every sub-expression is safe on any
+    input (Spark may evaluate shared sub-expressions ahead of the checks): the integer read is
+    a try_cast and make_date only ever sees a clamped, valid year and month.
     """
-    y = F.substring(c, year_at, 4).try_cast("int")
-    m = F.substring(c, month_at, 2).try_cast("int")
-    d = F.substring(c, day_at, 2).try_cast("int")
+    n = c.try_cast("int")
+    if year_first:
+        y, m, d = (n / 10000).cast("int"), ((n / 100) % 100).cast("int"), (n % 100).cast("int")
+    else:
+        m, d, y = (n / 1000000).cast("int"), ((n / 10000) % 100).cast("int"), (n % 10000).cast("int")
+    ok = c.rlike(r"^[0-9]{8}$") & (y >= 1) & m.between(1, 12) & d.between(F.lit(1), _days_in_month(y, m))
     month_start = F.make_date(
         F.when(y >= 1, y).otherwise(F.lit(2000)), F.when(m.between(1, 12), m).otherwise(F.lit(1)), F.lit(1)
     )
-    ok = (
-        c.rlike(r"^[0-9]{8}$")
-        & (y >= 1)
-        & m.between(1, 12)
-        & d.between(F.lit(1), F.dayofmonth(F.last_day(month_start)))
-    )
     return F.when(ok, F.date_add(month_start, d - 1))
 
 
 def parse_mmddyyyy(c: Column | str) -> Column:
     """A date from exactly eight digits MMDDYYYY forming a real calendar date, else NULL."""
-    return _digits_date(col_of(c), year_at=5, month_at=1, day_at=3)
+    return _digits_date(col_of(c), year_first=False)
 
 
 def parse_yyyymmdd(c: Column | str) -> Column:
     """A date from exactly eight digits YYYYMMDD forming a real calendar date, else NULL."""
-    return _digits_date(col_of(c), year_at=1, month_at=5, day_at=7)
+    return _digits_date(col_of(c), year_first=True)
 
 
 def scrub_party(
