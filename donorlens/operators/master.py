@@ -37,7 +37,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound:
     rows as `df` (for a dimension reduced from a raw master file, the raw file, whose Parquet
     row count comes from file footers without reading data).
     """
-    n = (bound if bound is not None else df).limit(max_rows + 1).count()
+    # A raw Parquet table counts from its row-group metadata; anything else stops early.
+    n = bound.count() if bound is not None else df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
