@@ -62,30 +62,37 @@ SELECT 'over_limit', COUNT(*), CAST(COALESCE(SUM(CAST(net_amount AS DECIMAL(18,2
 
 
 def median_donation_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median and 90th percentile of donation size per contributor state."""
     return A.median_donation_by_state(master_frame(spark, tables_dir))
 
 
 def approx_donation_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate deciles of donation size per election year."""
     return A.approx_donation_quantiles(master_frame(spark, tables_dir))
 
 
 def flag_unusual_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Donations above their committee's upper quartile plus 1.5 interquartile ranges (exact quartiles)."""
     return A.flag_unusual_amounts(master_frame(spark, tables_dir))
 
 
 def flag_unusual_amounts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The unusual-amount rule with approximate quartiles, for the full data set."""
     return A.flag_unusual_amounts_approx(master_frame(spark, tables_dir))
 
 
 def flag_duplicate_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Same donor, committee, day and amount more than once."""
     return A.flag_duplicate_donations(master_frame(spark, tables_dir))
 
 
 def flag_over_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Donors whose net giving to one committee for one election exceeds the per-election limit."""
     return A.flag_over_limit(master_frame(spark, tables_dir))
 
 
 def anomaly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per anomaly rule: number of flags and money involved."""
     master = master_frame(spark, tables_dir)
     return A.anomaly_summary(
         A.flag_unusual_amounts(master), A.flag_duplicate_donations(master), A.flag_over_limit(master)
@@ -93,4 +100,5 @@ def anomaly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of distinct donors per committee (HyperLogLog++ sketch)."""
     return A.approx_distinct_donors(master_frame(spark, tables_dir))

@@ -146,56 +146,69 @@ def _snapshots(spark, tables_dir):
 
 
 def clean_contribution_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contributor fields with missing values filled and amendment and entity codes decoded, per record."""
     return FL.clean_contribution_fields(_contributions(spark, tables_dir))
 
 
 def decode_state_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contributor state codes with their upper-case state or territory names."""
     return FL.decode_state_names(_contributions(spark, tables_dir))
 
 
 def derive_election_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report timing class, election type, election year and whether the year is in range, per record."""
     return FL.derive_election_fields(_contributions(spark, tables_dir))
 
 
 def split_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each signed amount split into a contribution amount and a refund amount."""
     return FL.split_amounts(_contributions(spark, tables_dir))
 
 
 def scrub_committee_party(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw committee party value with its scrubbed value and party bucket."""
     return FL.scrub_committee_party(read_table(spark, tables_dir, "committee_master"))
 
 
 def latest_committee_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per committee from the per-cycle committee files."""
     return S.latest_committee_snapshot(read_table(spark, tables_dir, "committee_master"))
 
 
 def latest_candidate_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per candidate from the per-cycle candidate files."""
     return S.latest_candidate_snapshot(read_table(spark, tables_dir, "candidate_master"))
 
 
 def committee_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity ranges of each committee's name, type, party and candidate across cycle files."""
     return S.committee_history_scd2(read_table(spark, tables_dir, "committee_master"))
 
 
 def committee_candidate_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current committee with the current candidate it names."""
     return Q.committee_candidate_links(*_snapshots(spark, tables_dir))
 
 
 def resolve_amendments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest reported version of each transaction, with its number of versions."""
     return Q.resolve_amendments(_contributions(spark, tables_dir))
 
 
 def unmatched_committee_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contributions whose committee id matches no committee row, with the money they carry."""
     return Q.unmatched_committee_report(
         _contributions(spark, tables_dir), read_table(spark, tables_dir, "committee_master")
     )
 
 
 def committees_without_candidate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current committees with no matching candidate, and the receipts the master table loses."""
     return Q.committees_without_candidate(_contributions(spark, tables_dir), *_snapshots(spark, tables_dir))
 
 
 def late_reported_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records filed more than a year after their transaction date."""
     return Q.late_reported_contributions(_contributions(spark, tables_dir))
 
 

@@ -178,63 +178,78 @@ def _links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def overview_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard totals overall and per value of election year, election type, entity type, report type and transaction type."""
     return R.overview_summary(master_frame(spark, tables_dir))
 
 
 def party_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Democratic and Republican committees side by side per election year: amounts, donors and share."""
     return R.party_comparison(master_frame(spark, tables_dir))
 
 
 def contribution_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly donations per party bucket with running total and change on the previous month with data."""
     return R.contribution_trend(master_frame(spark, tables_dir))
 
 
 def daily_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily donation amount with a trailing seven-calendar-day total and average."""
     return R.daily_moving_average(master_frame(spark, tables_dir))
 
 
 def committee_fundraising_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per committee: receipts, refunds, donors, active period, current name and party bucket."""
     snapshot = latest_committee_snapshot(read_table(spark, tables_dir, "committee_master"))
     return R.committee_fundraising_summary(master_frame(spark, tables_dir), snapshot)
 
 
 def candidate_fundraising_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals per candidate through all of the candidate's committees, with office and state."""
     return R.candidate_fundraising_totals(master_frame(spark, tables_dir), _links(spark, tables_dir))
 
 
 def top_donors_per_committee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest donors of each committee by total donated."""
     return R.top_donors_per_committee(master_frame(spark, tables_dir))
 
 
 def committee_donor_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each committee's donor receipts coming from its ten biggest donors."""
     return R.committee_donor_concentration(master_frame(spark, tables_dir))
 
 
 def committee_rank_within_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Committees dense-ranked by donations received from each contributor state."""
     return R.committee_rank_within_state(master_frame(spark, tables_dir))
 
 
 def occupation_employer_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Donation totals over every combination of occupation and employer, subtotals included."""
     return R.occupation_employer_cube(master_frame(spark, tables_dir))
 
 
 def transaction_type_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Donation amount per election year, one column per main transaction type code."""
     return R.transaction_type_pivot(master_frame(spark, tables_dir))
 
 
 def small_dollar_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each committee's donation amount from donations of 200 dollars or less."""
     return R.small_dollar_share(master_frame(spark, tables_dir))
 
 
 def earmark_conduit_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earmarked donations per conduit, recipient committee and election year."""
     return R.earmark_conduit_flows(master_frame(spark, tables_dir))
 
 
 def cycle_totals_by_party(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Donations per two-year cycle of the contribution date and party bucket, with share of the cycle."""
     return R.cycle_totals_by_party(master_frame(spark, tables_dir))
 
 
 def donations_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Donation counts and amounts by ISO weekday, per election type."""
     return R.donations_by_weekday(master_frame(spark, tables_dir))
 
 
@@ -256,9 +271,11 @@ FROM s
 
 
 def committee_type_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Donations, refunds and committees per current committee type and election year."""
     snapshot = latest_committee_snapshot(read_table(spark, tables_dir, "committee_master"))
     return R.committee_type_totals(master_frame(spark, tables_dir), snapshot)
 
 
 def state_party_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Donations from each contributor state to each party bucket, with the party's share of the state."""
     return R.state_party_flows(master_frame(spark, tables_dir))

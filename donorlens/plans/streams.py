@@ -22,16 +22,19 @@ def _run(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_dedup_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct deliveries of the filing feed, written once each to a sink."""
     sink, ckpt = _run(spark, "dedup_deliveries")
     return S.dedup_deliveries(spark, S.read_feed(spark, tables_dir), sink, ckpt)
 
 
 def stream_large_donation_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per received donation above the per-election limit."""
     sink, ckpt = _run(spark, "large_donation_alerts")
     return S.large_donation_alerts(spark, S.read_feed(spark, tables_dir), sink, ckpt)
 
 
 def stream_feed_to_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Received filings cleaned with the master rules and appended to a master table."""
     sink, ckpt = _run(spark, "feed_to_master")
     return S.feed_to_master(
         spark,
@@ -44,11 +47,13 @@ def stream_feed_to_master(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_daily_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-committee daily totals of received filings, kept up to date from the stream."""
     sink, ckpt = _run(spark, "daily_receipts")
     return S.daily_receipts(spark, S.read_feed(spark, tables_dir), sink, ckpt)
 
 
 def stream_upsert_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The contribution table with feed versions merged in by sub_id, latest version winning."""
     sink, ckpt = _run(spark, "upsert_master")
     return S.upsert_contributions(
         spark, read_table(spark, tables_dir, "contributions"), S.read_feed(spark, tables_dir), sink, ckpt
@@ -56,6 +61,7 @@ def stream_upsert_master(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_hourly_totals_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly event-time donation totals of the feed with a six-hour watermark."""
     sink, ckpt = _run(spark, "hourly_totals")
     return S.hourly_totals(spark, S.read_feed(spark, tables_dir), sink, ckpt)
 
