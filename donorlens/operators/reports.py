@@ -365,3 +365,25 @@ def state_party_flows(master: DataFrame) -> DataFrame:
         F.col("_amt").cast("double").alias("donation_amount"),
         ratio(F.col("_amt"), F.sum("_amt").over(Window.partitionBy("state"))).alias("state_share"),
     )
+
+
+def committee_cycle_growth(master: DataFrame) -> DataFrame:
+    """Per committee and two-year cycle of the contribution date: donations, amount, and the
+    change on the committee's previous cycle with donations (NULL for its first).
+
+    The window runs per committee over at most one row per cycle.
+    """
+    y = F.year("transaction_dt")
+    cycle = F.when(y % 2 == 0, y).otherwise(y + 1)
+    per = donations(master).groupBy("cmte_id", cycle.alias("cycle")).agg(
+        F.count(F.lit(1)).alias("donations"), F.sum(money("contribution_amt")).alias("_amt")
+    )
+    prev = F.lag("_amt").over(Window.partitionBy("cmte_id").orderBy("cycle"))
+    return per.select(
+        "cmte_id",
+        "cycle",
+        "donations",
+        F.col("_amt").cast("double").alias("donation_amount"),
+        prev.cast("double").alias("prev_amount"),
+        ratio(F.col("_amt") - prev, prev, 100.0).alias("change_pct"),
+    )

@@ -279,3 +279,22 @@ def committee_type_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def state_party_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Donations from each contributor state to each party bucket, with the party's share of the state."""
     return R.state_party_flows(master_frame(spark, tables_dir))
+
+
+COMMITTEE_CYCLE_GROWTH_SQL = with_master(f"""
+, c AS (SELECT cmte_id,
+               CAST(CASE WHEN year(transaction_dt) % 2 = 0 THEN year(transaction_dt) ELSE year(transaction_dt) + 1 END
+                    AS INTEGER) AS cycle,
+               COUNT(*) AS donations, SUM({_D}) AS amt
+        FROM master WHERE contribution_amt > 0 GROUP BY 1, 2)
+SELECT cmte_id, cycle, donations, CAST(amt AS DOUBLE) AS donation_amount,
+       CAST(lag(amt) OVER (PARTITION BY cmte_id ORDER BY cycle) AS DOUBLE) AS prev_amount,
+       100.0 * CAST(amt - lag(amt) OVER (PARTITION BY cmte_id ORDER BY cycle) AS DOUBLE)
+         / NULLIF(CAST(lag(amt) OVER (PARTITION BY cmte_id ORDER BY cycle) AS DOUBLE), 0) AS change_pct
+FROM c
+""")
+
+
+def committee_cycle_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per committee and two-year cycle: donations and the change on its previous cycle."""
+    return R.committee_cycle_growth(master_frame(spark, tables_dir))
