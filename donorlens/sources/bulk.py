@@ -42,13 +42,21 @@ def strip_line(line: Column) -> Column:
     return F.regexp_replace(line, r"\r$", "")
 
 
-def split_fields(line: Column) -> Column:
-    """Quote-aware split of a stripped line into an array of raw field texts (NULL if empty)."""
-    raw = F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(_FIELD), 1)
-    unquoted = F.transform(
-        raw, lambda f: F.when(f.startswith('"'), F.regexp_replace(f, r'^"([^"]*)"?', "$1")).otherwise(f)
-    )
-    return F.transform(unquoted, lambda f: F.when(f != "", f))
+def split_fields(line: Column, quoted: bool = True) -> Column:
+    """Split of a stripped line into an array of raw field texts (NULL where empty).
+
+    With `quoted`, a field opening with a double quote runs to the closing quote (or the end
+    of the line) and loses its quotes; without it, every '|' separates fields and quotes are
+    ordinary characters.
+    """
+    if quoted:
+        raw = F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(_FIELD), 1)
+        raw = F.transform(
+            raw, lambda f: F.when(f.startswith('"'), F.regexp_replace(f, r'^"([^"]*)"?', "$1")).otherwise(f)
+        )
+    else:
+        raw = F.split(line, r"\|", -1)
+    return F.transform(raw, lambda f: F.when(f != "", f))
 
 
 def typed_field(field: Column, dtype: T.DataType) -> Column:
@@ -65,7 +73,9 @@ def cycle_from_file_name(file_name: Column) -> Column:
     return F.regexp_extract(F.regexp_extract(file_name, r"[^/]*$", 0), r"([0-9]{4})", 1).try_cast("int")
 
 
-def parse_dataset(lines: DataFrame, dataset: str, line_col: str = "line", file_col: str = "file_name") -> DataFrame:
+def parse_dataset(
+    lines: DataFrame, dataset: str, line_col: str = "line", file_col: str = "file_name", quoted: bool = True
+) -> DataFrame:
     """Typed rows of one dataset from a DataFrame of its raw lines.
 
     Blank lines (after dropping a trailing carriage return) give no row; every other line,
@@ -76,17 +86,17 @@ def parse_dataset(lines: DataFrame, dataset: str, line_col: str = "line", file_c
     stripped = lines.select(strip_line(F.col(line_col)).alias("_line"), F.col(file_col).alias("_file")).where(
         F.col("_line") != ""
     )
-    parts = stripped.select(split_fields(F.col("_line")).alias("_f"), "_file")
+    parts = stripped.select(split_fields(F.col("_line"), quoted).alias("_f"), "_file")
     cols = [typed_field(F.try_element_at("_f", F.lit(i + 1)), t).alias(n) for i, (n, t) in enumerate(fields)]
     if dataset != "indiv":
         cols.append(cycle_from_file_name(F.col("_file")).alias("cycle"))
     return parts.select(*cols)
 
 
-def parse_bulk_lines(bulk_lines: DataFrame) -> dict[str, DataFrame]:
+def parse_bulk_lines(bulk_lines: DataFrame, quoted: bool = True) -> dict[str, DataFrame]:
     """The contribution, committee and candidate tables parsed from `bulk_lines`."""
     return {
-        name: parse_dataset(bulk_lines.where(F.col("dataset") == ds), ds)
+        name: parse_dataset(bulk_lines.where(F.col("dataset") == ds), ds, quoted=quoted)
         for name, ds in (("contributions", "indiv"), ("committee_master", "cm"), ("candidate_master", "cn"))
     }
 

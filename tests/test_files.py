@@ -116,3 +116,12 @@ def test_read_raw_text_files_matches_line_parse(spark, tmp_path):
     assert cm == [("C1", "ONE", 2022), ("C1", "ONE AGAIN", 2024), ("C2", "TWO", 2022)]
     c = out["contributions"].collect()
     assert len(c) == 1 and c[0].transaction_amt == 250.0 and c[0].sub_id == 1
+
+
+def test_unquoted_parse_splits_on_every_delimiter(spark):
+    # Made-up line with an unclosed quote.
+    df = spark.createDataFrame([("indiv", "f.txt", 1, 'C1|"N|30G|x')], "dataset string, file_name string, line_no long, line string")
+    quoted = bulk.parse_bulk_lines(df)["contributions"].first()
+    plain = bulk.parse_bulk_lines(df, quoted=False)["contributions"].first()
+    assert (quoted.amndt_ind, quoted.rpt_tp) == ("N|30G|x", None)
+    assert (plain.amndt_ind, plain.rpt_tp, plain.transaction_pgi) == ('"N', "30G", "x")
