@@ -125,3 +125,24 @@ def test_unquoted_parse_splits_on_every_delimiter(spark):
     plain = bulk.parse_bulk_lines(df, quoted=False)["contributions"].first()
     assert (quoted.amndt_ind, quoted.rpt_tp) == ("N|30G|x", None)
     assert (plain.amndt_ind, plain.rpt_tp, plain.transaction_pgi) == ('"N', "30G", "x")
+
+
+def test_parameterized_sql_equals_dataframe_result(spark, sf001):
+    from pyspark.sql import functions as F
+
+    sql = (
+        "SELECT election_year, COUNT(*) AS n, SUM(contribution_amt) AS amt FROM {database}.master "
+        "WHERE election_year >= :first AND committee_party_affiliation = :party GROUP BY election_year"
+    )
+    got = master.query_master_sql(spark, sf001, sql, {"first": "2016", "party": "DEM"})
+    want = (
+        master.master_frame(spark, sf001)
+        .where("election_year >= '2016' AND committee_party_affiliation = 'DEM'")
+        .groupBy("election_year")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("contribution_amt").alias("amt"))
+    )
+    g = {r.election_year: (r.n, round(r.amt, 2)) for r in got.collect()}
+    w = {r.election_year: (r.n, round(r.amt, 2)) for r in want.collect()}
+    assert g == w and g
+    default = master.query_master_sql(spark, sf001)
+    assert default.count() > 0 and "raised" in default.columns
