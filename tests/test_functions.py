@@ -269,3 +269,14 @@ def test_date_parsing_ignores_session_settings(spark, policy, ansi):
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
+
+
+def test_keep_unknown_years_option_relabels_instead_of_dropping(spark):
+    rows = [{**BASE, "sub_id": 1}, {**BASE, "sub_id": 2, "transaction_pgi": "P2026"},
+            {**BASE, "sub_id": 3, "transaction_pgi": None}, {**BASE, "sub_id": 4, "transaction_pgi": "PABCD"}]
+    c = spark.createDataFrame([Row(**r) for r in rows], schemas.CONTRIBUTION_SCHEMA)
+    cm = spark.createDataFrame([Row(**COMMITTEE)], schemas.COMMITTEE_SCHEMA)
+    cn = spark.createDataFrame([Row(**CANDIDATE)], schemas.CANDIDATE_SCHEMA)
+    assert build_master_frame(c, cm, cn).count() == 1
+    kept = {r.sub_id: r.election_year for r in build_master_frame(c, cm, cn, keep_unknown_years=True).collect()}
+    assert kept == {1: "2020", 2: "UNKNOWN", 3: "UNKNOWN", 4: "UNKNOWN"}
