@@ -213,8 +213,9 @@ def late_reported_contributions(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def validate_contributions(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Checks every contribution; writes failing records with their reasons to a quarantine
-    table and passing records to a clean table, and returns the (sub_id, reason) rows."""
+    """Checks every contribution; writes the (sub_id, reason) rows, and the records split in
+    one pass into `status=quarantined` (with their sorted reasons) and `status=passed`
+    folders; returns the (sub_id, reason) rows."""
     target = target or work_path(spark, "tables", "validation")
     contributions = _contributions(spark, tables_dir)
     reasons = Q.validate_contributions(
@@ -222,14 +223,11 @@ def validate_contributions(spark: SparkSession, tables_dir: str, target: str | N
     )
     writers.overwrite_parquet(reasons, f"{target}/reasons")
     stored = spark.read.parquet(f"{target}/reasons")
-    failing = stored.select("sub_id").distinct()
-    writers.overwrite_parquet(
-        contributions.join(failing, "sub_id", "left_semi").join(
-            stored.groupBy("sub_id").agg(F.sort_array(F.collect_set("reason")).alias("reasons")), "sub_id"
-        ),
-        f"{target}/quarantine",
+    per_record = stored.groupBy("sub_id").agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
+    records = contributions.join(per_record, "sub_id", "left").withColumn(
+        "status", F.when(F.col("reasons").isNull(), F.lit("passed")).otherwise(F.lit("quarantined"))
     )
-    writers.overwrite_parquet(contributions.join(failing, "sub_id", "left_anti"), f"{target}/clean")
+    records.write.mode("overwrite").partitionBy("status").parquet(f"{target}/records")
     return stored
 
 

@@ -146,3 +146,18 @@ def test_parameterized_sql_equals_dataframe_result(spark, sf001):
     assert g == w and g
     default = master.query_master_sql(spark, sf001)
     assert default.count() > 0 and "raised" in default.columns
+
+
+def test_validation_splits_records_once(spark, sf001):
+    from donorlens.plans import quality
+
+    root = tempfile.mkdtemp(prefix="donorlens-validate-")
+    reasons = quality.validate_contributions(spark, sf001, root)
+    records = spark.read.parquet(f"{root}/records")
+    total = spark.read.parquet(os.path.join(sf001, "contributions.parquet")).count()
+    assert records.count() == total
+    failing = reasons.select("sub_id").distinct().count()
+    quarantined = records.where("status = 'quarantined'")
+    assert quarantined.select("sub_id").distinct().count() == failing
+    assert quarantined.where("size(reasons) = 0").count() == 0
+    assert records.where("status = 'passed' AND reasons IS NOT NULL").count() == 0
