@@ -79,11 +79,25 @@ def connected_labels(nodes: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
 
 
+def _shared(nodes: DataFrame, key: str) -> DataFrame:
+    return nodes.where(F.col(key).isNotNull()).groupBy(key).agg((F.count(F.lit(1)) > 1).alias(f"{key}_shared"))
+
+
 def donor_entity_resolution(contributions: DataFrame) -> DataFrame:
-    """One row per distinct record: sub_id, norm_name, donor_id, cluster_size."""
+    """One row per distinct record: sub_id, norm_name, donor_id, cluster_size.
+
+    Records whose link keys no other record shares are clusters of their own; only records
+    with a shared key take part in the label propagation, so its rounds (and checkpoints)
+    cover the linkable part of the data only.
+    """
     # Rows sharing a sub_id are exact copies: distinct() over the used columns keeps one.
-    keys = link_keys(contributions.select("sub_id", "name", "zip_code", "city", "state").distinct())
-    labels = connected_labels(keys.select("sub_id", "_kz", "_kc"))
+    keys = link_keys(contributions.select("sub_id", "name", "zip_code", "city", "state").distinct()).checkpoint()
+    nodes = keys.select("sub_id", "_kz", "_kc")
+    flagged = nodes.join(_shared(nodes, "_kz"), "_kz", "left").join(_shared(nodes, "_kc"), "_kc", "left")
+    linkable = F.coalesce("_kz_shared", F.lit(False)) | F.coalesce("_kc_shared", F.lit(False))
+    active = flagged.where(linkable).select("sub_id", "_kz", "_kc")
+    alone = flagged.where(~linkable).select("sub_id", F.col("sub_id").alias("label"))
+    labels = connected_labels(active).select("sub_id", "label").unionByName(alone)
     sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (
         keys.select("sub_id", "norm_name")
