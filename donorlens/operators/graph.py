@@ -59,6 +59,8 @@ def pagerank(
     )
     nodes = nodes.join(out_w, "node", "left").select("node", F.col("out_w").isNull().alias("dangling")).checkpoint()
     n = nodes.count()
+    if n == 0:
+        return nodes.select("node", F.lit(None).cast("double").alias("rank"))
     ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("_old"))
     ranks = ranks.checkpoint()
     everyone = Window.partitionBy()

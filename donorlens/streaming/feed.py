@@ -31,6 +31,12 @@ def distinct_deliveries(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["delivery_id"])
 
 
+def _schema_of(df: DataFrame, cols: list[str]):
+    from pyspark.sql.types import StructType
+
+    return StructType([df.schema[c] for c in cols])
+
+
 def _run_append(df: DataFrame, sink: str, checkpoint: str, once: bool = True):
     writer = (
         df.writeStream.format("parquet")
@@ -60,7 +66,7 @@ def large_donation_alerts(
         .select("delivery_id", "received_at", "sub_id", "cmte_id", "name", "transaction_amt")
     )
     _run_append(alerts, sink, checkpoint)
-    return spark.read.parquet(sink)
+    return spark.read.schema(alerts.schema).parquet(sink)
 
 
 def feed_to_master(
@@ -75,7 +81,7 @@ def feed_to_master(
         distinct_deliveries(feed), committee, candidate, extra_columns=["delivery_id", "received_at"]
     )
     _run_append(rows, sink, checkpoint)
-    return spark.read.parquet(sink).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(sink).select(*rows.columns)
 
 
 def daily_receipts(spark: SparkSession, feed: DataFrame, target: str, checkpoint: str, buckets: int = 16) -> DataFrame:
@@ -110,7 +116,10 @@ def daily_receipts(spark: SparkSession, feed: DataFrame, target: str, checkpoint
         .start()
         .awaitTermination()
     )
-    return spark.read.parquet(target).select(*keys, "deliveries", "amount", "max_received_at")
+    cols = [*keys, "deliveries", "amount", "max_received_at"]
+    result = read_if_exists(spark, target)
+    # No micro-batch ran (an empty feed): the result is an empty table of the same columns.
+    return result.select(*cols) if result is not None else agg.sparkSession.createDataFrame([], _schema_of(agg, cols))
 
 
 def upsert_contributions(
@@ -152,7 +161,10 @@ def upsert_contributions(
         .start()
         .awaitTermination()
     )
-    return spark.read.parquet(target).select(*schemas.CONTRIBUTION_COLUMNS, "received_at")
+    cols = [*schemas.CONTRIBUTION_COLUMNS, "received_at"]
+    result = read_if_exists(spark, target)
+    # An empty starting table with an empty feed leaves no data files to read.
+    return result.select(*cols) if result is not None else spark.createDataFrame([], _schema_of(base, cols))
 
 
 def hourly_totals(
@@ -188,7 +200,9 @@ def hourly_totals(
         .start()
         .awaitTermination()
     )
-    return spark.read.parquet(target).select("hour_start", "hour_end", "donations", "donation_amount")
+    cols = ["hour_start", "hour_end", "donations", "donation_amount"]
+    result = read_if_exists(spark, target)
+    return result.select(*cols) if result is not None else spark.createDataFrame([], _schema_of(out, cols))
 
 
 __all__ = [

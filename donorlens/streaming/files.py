@@ -44,5 +44,5 @@ def stream_bulk_folders(
             .start()
             .awaitTermination()
         )
-        out[table] = spark.read.parquet(f"{target}/{table}")
+        out[table] = spark.read.schema(rows.schema).parquet(f"{target}/{table}")
     return out
