@@ -280,3 +280,21 @@ def test_keep_unknown_years_option_relabels_instead_of_dropping(spark):
     assert build_master_frame(c, cm, cn).count() == 1
     kept = {r.sub_id: r.election_year for r in build_master_frame(c, cm, cn, keep_unknown_years=True).collect()}
     assert kept == {1: "2020", 2: "UNKNOWN", 3: "UNKNOWN", 4: "UNKNOWN"}
+
+
+def test_committee_history_runs(spark):
+    from donorlens.operators.snapshots import committee_history_scd2
+
+    def row(cycle, name, party, cand=None, treasurer="T"):
+        return Row(**{**COMMITTEE, "cycle": cycle, "cmte_name": name, "cmte_pty_affiliation": party,
+                      "cand_id": cand, "cmte_tres_nm": treasurer})
+
+    rows = [
+        row(2014, "A", None), row(2016, "A", None, treasurer="U"),  # same attributes, other treasurer
+        row(2020, "A", "DEM"),  # gap 2018 does not matter; party changes
+        row(2022, "A", None), row(2022, "A", None),  # back to NULL party; exact repeat in one cycle
+    ]
+    df = spark.createDataFrame(rows, schemas.COMMITTEE_SCHEMA)
+    got = sorted((r.valid_from_cycle, r.valid_to_cycle, r.cmte_pty_affiliation, r.is_current)
+                 for r in committee_history_scd2(df).collect())
+    assert got == [(2014, 2016, None, False), (2020, 2020, "DEM", False), (2022, 2022, None, True)]
