@@ -298,3 +298,26 @@ def test_committee_history_runs(spark):
     got = sorted((r.valid_from_cycle, r.valid_to_cycle, r.cmte_pty_affiliation, r.is_current)
                  for r in committee_history_scd2(df).collect())
     assert got == [(2014, 2016, None, False), (2020, 2020, "DEM", False), (2022, 2022, None, True)]
+
+
+def test_refund_matching_as_of_rules(spark):
+    from donorlens.operators.donors import flag_refund_without_donation, refund_matching
+
+    def gift(sub_id, dt, amt, cmte="C00000001", name="DOE, ALEX"):
+        return {**BASE, "sub_id": sub_id, "transaction_dt": dt, "transaction_amt": amt, "cmte_id": cmte, "name": name}
+
+    rows = [
+        gift(1, "03012020", 100.0),
+        gift(2, "03052020", 50.0),
+        gift(3, "03052020", 60.0),  # same day as 2: the greater sub_id wins
+        gift(4, "03052020", -20.0),  # refund on that day
+        gift(4, "03052020", -20.0),  # an exact copy counts once
+        gift(5, "03102020", 70.0),  # after the refund: never its match
+        gift(6, "02012020", -10.0),  # refund before any donation
+        gift(7, "03052020", -5.0, name="ROE, SAM"),  # another donor, no donations
+    ]
+    m = master_of(spark, rows)
+    got = {r.refund_sub_id: (r.donation_sub_id, r.days_between) for r in refund_matching(m).collect()}
+    assert got == {4: (3, 0), 6: (None, None), 7: (None, None)}
+    flagged = sorted(r.sub_id for r in flag_refund_without_donation(m).collect())
+    assert flagged == [6, 7]
