@@ -122,3 +122,19 @@ def test_upsert_restart_keeps_merged_updates(spark, sf001, feed_in_batches):
         feed = S.read_feed(spark, landing, max_files_per_trigger=1)
         out = S.upsert_contributions(spark, contributions, feed, *args)
     assert_same_rows(out, duck(sf001), streams.STREAM_UPSERT_MASTER_SQL)
+
+
+def test_replaying_a_merge_batch_changes_nothing(spark):
+    from pyspark.sql import functions as F
+
+    from donorlens.streaming.merge import merge_into, write_bucketed
+
+    root = tempfile.mkdtemp(prefix="donorlens-merge-")
+    base = spark.createDataFrame([(1, "a", 0), (2, "b", 0), (3, "c", 0)], "k long, v string, version int")
+    write_bucketed(base, root, ["k"], 4)
+    batch = spark.createDataFrame([(2, "B", 5), (4, "D", 1), (3, "old", -1)], "k long, v string, version int")
+    merge_into(spark, batch, root, ["k"], F.col("version"), 4)
+    once = sorted(tuple(r) for r in spark.read.parquet(root).select("k", "v", "version").collect())
+    merge_into(spark, batch, root, ["k"], F.col("version"), 4)
+    twice = sorted(tuple(r) for r in spark.read.parquet(root).select("k", "v", "version").collect())
+    assert once == twice == [(1, "a", 0), (2, "B", 5), (3, "c", 0), (4, "D", 1)]
