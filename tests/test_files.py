@@ -161,3 +161,26 @@ def test_validation_splits_records_once(spark, sf001):
     assert quarantined.select("sub_id").distinct().count() == failing
     assert quarantined.where("size(reasons) = 0").count() == 0
     assert records.where("status = 'passed' AND reasons IS NOT NULL").count() == 0
+
+
+def test_malformed_reasons_in_order(spark):
+    good = "|".join(["C1", "N", "Q1", "P2020", "IMG", "15", "IND", "DOE, A", "X", "TX", "73301", "E", "O",
+                     "03152020", "250", "", "T1", "1", "", "", "9"])
+    cn_good = "|".join(["H1", "ROE", "DEM", "2020"] + [""] * 11)
+    # Made-up lines, one per reason, plus clean lines that produce nothing.
+    lines = [
+        ("indiv", "f", 1, good),
+        ("indiv", "f", 2, "\r"),
+        ("indiv", "f", 3, "cmte_id|x"),
+        ("indiv", "f", 4, "C1|N"),
+        ("indiv", "f", 5, good + "|extra"),
+        ("indiv", "f", 6, good.replace("|IND|", '|"IND|')),
+        ("indiv", "f", 7, good.replace("|250|", "|nan|")),
+        ("cn", "candidates_2020.txt", 8, cn_good),
+        ("cn", "candidates_2020.txt", 9, cn_good.replace("|2020|", "|20x0|")),
+        ("cm", "committees_2020.txt", 10, "CAND_ID" + "|" * 14),
+    ]
+    df = spark.createDataFrame(lines, "dataset string, file_name string, line_no long, line string")
+    got = {r.line_no: (r.reason, r.field_count) for r in bulk.malformed_lines(df).collect()}
+    assert got == {2: ("blank", 1), 3: ("header", 2), 4: ("short", 2), 5: ("long", 22), 6: ("quote", 21),
+                   7: ("bad_number", 21), 9: ("bad_number", 15)}
