@@ -321,3 +321,19 @@ def test_refund_matching_as_of_rules(spark):
     assert got == {4: (3, 0), 6: (None, None), 7: (None, None)}
     flagged = sorted(r.sub_id for r in flag_refund_without_donation(m).collect())
     assert flagged == [6, 7]
+
+
+def test_over_limit_nets_refunds_per_election(spark):
+    from donorlens.operators.anomalies import flag_over_limit
+
+    def gift(sub_id, amt, pgi="P2020", name="DOE, ALEX"):
+        return {**BASE, "sub_id": sub_id, "transaction_amt": amt, "transaction_pgi": pgi, "name": name}
+
+    rows = [
+        gift(1, 3000.0), gift(2, 500.0),  # primary: 3500 given ...
+        gift(3, -300.0),  # ... less a 300 refund is 3200: not over
+        gift(4, 3300.0, "G2020"), gift(5, 0.01, "G2020"),  # general: 3300.01 is over
+        gift(6, 5000.0, name=None),  # unidentified rows belong to no donor
+    ]
+    got = [(r.election_tp, r.net_amount, r.donations) for r in flag_over_limit(master_of(spark, rows)).collect()]
+    assert got == [("General", 3300.01, 2)]
