@@ -337,3 +337,18 @@ def test_over_limit_nets_refunds_per_election(spark):
     ]
     got = [(r.election_tp, r.net_amount, r.donations) for r in flag_over_limit(master_of(spark, rows)).collect()]
     assert got == [("General", 3300.01, 2)]
+
+
+def test_occupation_ranking_ties_and_unidentified(spark):
+    from donorlens.operators.kpis import donors_by_occupation
+
+    def gift(sub_id, occupation, name, amt=10.0):
+        return {**BASE, "sub_id": sub_id, "occupation": occupation, "name": name, "transaction_amt": amt}
+
+    rows = [
+        gift(1, "TEACHER", "A"), gift(2, "TEACHER", "B"),
+        gift(3, "NURSE", "C"), gift(4, "NURSE", "D"), gift(5, "NURSE", None),  # unidentified: a donation, no donor
+        gift(6, "nurse", "E"), gift(7, None, "F"),
+    ]
+    got = [tuple(r) for r in donors_by_occupation(master_of(spark, rows), k=3).collect()]
+    assert got == [(1, "NURSE", 2, 3, 30.0), (2, "TEACHER", 2, 2, 20.0), (3, "Unknown", 1, 1, 10.0)]
