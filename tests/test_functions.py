@@ -352,3 +352,15 @@ def test_occupation_ranking_ties_and_unidentified(spark):
     ]
     got = [tuple(r) for r in donors_by_occupation(master_of(spark, rows), k=3).collect()]
     assert got == [(1, "NURSE", 2, 3, 30.0), (2, "TEACHER", 2, 2, 20.0), (3, "Unknown", 1, 1, 10.0)]
+
+
+def test_zip_folding_and_state_shares(spark):
+    from donorlens.operators.kpis import regional_distribution_zip
+
+    def gift(sub_id, zip_code, amt):
+        return {**BASE, "sub_id": sub_id, "zip_code": zip_code, "transaction_amt": amt}
+
+    rows = [gift(1, "733011234", 30.0), gift(2, "73301", 10.0), gift(3, None, 40.0), gift(4, "K1A0B1", 20.0)]
+    got = {(r.zip5): (r.donations, r.donation_amount, r.state_share)
+           for r in regional_distribution_zip(master_of(spark, rows)).collect()}
+    assert got == {"73301": (2, 40.0, 0.4), "OTHER": (2, 60.0, 0.6)}
