@@ -364,3 +364,15 @@ def test_zip_folding_and_state_shares(spark):
     got = {(r.zip5): (r.donations, r.donation_amount, r.state_share)
            for r in regional_distribution_zip(master_of(spark, rows)).collect()}
     assert got == {"73301": (2, 40.0, 0.4), "OTHER": (2, 60.0, 0.6)}
+
+
+def test_cycle_and_iso_weekday(spark):
+    from donorlens.operators.reports import cycle_totals_by_party, donations_by_weekday
+
+    rows = [{**BASE, "sub_id": 1, "transaction_dt": "03152020"},  # a Sunday in an even year
+            {**BASE, "sub_id": 2, "transaction_dt": "03162021"},  # a Tuesday in an odd year
+            {**BASE, "sub_id": 3, "transaction_dt": "03162021", "transaction_amt": -5.0}]  # refunds do not count
+    m = master_of(spark, rows)
+    assert sorted((r.cycle, r.donations) for r in cycle_totals_by_party(m).collect()) == [(2020, 1), (2022, 1)]
+    assert sorted((r.weekday, r.donations, r.share) for r in donations_by_weekday(m).collect()) == [
+        (2, 1, 0.5), (7, 1, 0.5)]
