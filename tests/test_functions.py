@@ -376,3 +376,14 @@ def test_cycle_and_iso_weekday(spark):
     assert sorted((r.cycle, r.donations) for r in cycle_totals_by_party(m).collect()) == [(2020, 1), (2022, 1)]
     assert sorted((r.weekday, r.donations, r.share) for r in donations_by_weekday(m).collect()) == [
         (2, 1, 0.5), (7, 1, 0.5)]
+
+
+def test_moving_average_counts_calendar_days(spark):
+    from donorlens.operators.reports import daily_moving_average
+
+    rows = [{**BASE, "sub_id": 1, "transaction_dt": "03012020", "transaction_amt": 100.0},
+            {**BASE, "sub_id": 2, "transaction_dt": "03042020", "transaction_amt": 50.0},
+            {**BASE, "sub_id": 3, "transaction_dt": "03112020", "transaction_amt": 20.0}]
+    got = [(r.day.day, r.amount_7d) for r in daily_moving_average(master_of(spark, rows)).orderBy("day").collect()]
+    # 4 March sees 1 March (three days back); 11 March no longer sees 4 March (seven days back).
+    assert got == [(1, 100.0), (4, 150.0), (11, 20.0)]
