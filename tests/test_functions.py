@@ -387,3 +387,13 @@ def test_moving_average_counts_calendar_days(spark):
     got = [(r.day.day, r.amount_7d) for r in daily_moving_average(master_of(spark, rows)).orderBy("day").collect()]
     # 4 March sees 1 March (three days back); 11 March no longer sees 4 March (seven days back).
     assert got == [(1, 100.0), (4, 150.0), (11, 20.0)]
+
+
+def test_party_comparison_defaults(spark):
+    from donorlens.operators.reports import party_comparison
+
+    lib = {**COMMITTEE, "cmte_pty_affiliation": "LIB"}
+    got = [tuple(r) for r in party_comparison(master_of(spark, [BASE], committees=[lib])).collect()]
+    assert got == [("2020", 0.0, 0.0, 0, 0, None)]
+    both = party_comparison(master_of(spark, [BASE])).first()
+    assert (both.dem_amount, both.dem_donors, both.dem_share) == (250.0, 1, 1.0)
