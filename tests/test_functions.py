@@ -397,3 +397,13 @@ def test_party_comparison_defaults(spark):
     assert got == [("2020", 0.0, 0.0, 0, 0, None)]
     both = party_comparison(master_of(spark, [BASE])).first()
     assert (both.dem_amount, both.dem_donors, both.dem_share) == (250.0, 1, 1.0)
+
+
+def test_trend_uses_previous_month_with_data(spark):
+    from donorlens.operators.reports import contribution_trend
+
+    rows = [{**BASE, "sub_id": 1, "transaction_dt": "01102020", "transaction_amt": 100.0},
+            {**BASE, "sub_id": 2, "transaction_dt": "03102020", "transaction_amt": 50.0}]
+    got = [(r.month.month, r.running_amount, r.prev_amount, r.change_pct)
+           for r in contribution_trend(master_of(spark, rows)).orderBy("month").collect()]
+    assert got == [(1, 100.0, None, None), (3, 150.0, 100.0, -50.0)]
