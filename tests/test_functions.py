@@ -407,3 +407,13 @@ def test_trend_uses_previous_month_with_data(spark):
     got = [(r.month.month, r.running_amount, r.prev_amount, r.change_pct)
            for r in contribution_trend(master_of(spark, rows)).orderBy("month").collect()]
     assert got == [(1, 100.0, None, None), (3, 150.0, 100.0, -50.0)]
+
+
+def test_new_and_returning_donors(spark):
+    from donorlens.operators.donors import new_vs_returning_donors
+
+    rows = [{**BASE, "sub_id": 1, "transaction_pgi": "P2018", "name": "A", "transaction_amt": 10.0},
+            {**BASE, "sub_id": 2, "transaction_pgi": "P2020", "name": "A", "transaction_amt": 20.0},
+            {**BASE, "sub_id": 3, "transaction_pgi": "G2020", "name": "B", "transaction_amt": 30.0}]
+    got = sorted(tuple(r) for r in new_vs_returning_donors(master_of(spark, rows)).collect())
+    assert got == [("2018", 1, 1, 0, 10.0, 0.0), ("2020", 2, 1, 1, 30.0, 20.0)]
