@@ -417,3 +417,14 @@ def test_new_and_returning_donors(spark):
             {**BASE, "sub_id": 3, "transaction_pgi": "G2020", "name": "B", "transaction_amt": 30.0}]
     got = sorted(tuple(r) for r in new_vs_returning_donors(master_of(spark, rows)).collect())
     assert got == [("2018", 1, 1, 0, 10.0, 0.0), ("2020", 2, 1, 1, 30.0, 20.0)]
+
+
+def test_cohort_retention(spark):
+    from donorlens.operators.donors import donor_cohort_retention
+
+    rows = [{**BASE, "sub_id": 1, "name": "A", "transaction_dt": "05012019"},
+            {**BASE, "sub_id": 2, "name": "A", "transaction_dt": "05012020"},
+            {**BASE, "sub_id": 3, "name": "B", "transaction_dt": "06012020"},
+            {**BASE, "sub_id": 4, "name": "C", "transaction_dt": "07012019"}]
+    got = sorted(tuple(r) for r in donor_cohort_retention(master_of(spark, rows)).collect())
+    assert got == [(2019, 2019, 2, 2, 1.0), (2019, 2020, 2, 1, 0.5), (2020, 2020, 1, 1, 1.0)]
