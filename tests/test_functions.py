@@ -428,3 +428,15 @@ def test_cohort_retention(spark):
             {**BASE, "sub_id": 4, "name": "C", "transaction_dt": "07012019"}]
     got = sorted(tuple(r) for r in donor_cohort_retention(master_of(spark, rows)).collect())
     assert got == [(2019, 2019, 2, 2, 1.0), (2019, 2020, 2, 1, 0.5), (2020, 2020, 1, 1, 1.0)]
+
+
+def test_top_donors_tie_break(spark):
+    from donorlens.operators.reports import top_donors_per_committee
+
+    rows = [{**BASE, "sub_id": 1, "name": "B", "zip_code": "00002", "transaction_amt": 50.0},
+            {**BASE, "sub_id": 2, "name": "B", "zip_code": "00001", "transaction_amt": 50.0},
+            {**BASE, "sub_id": 3, "name": "A", "zip_code": "00009", "transaction_amt": 50.0},
+            {**BASE, "sub_id": 4, "name": "Z", "zip_code": "00001", "transaction_amt": 70.0}]
+    got = [(r.rank, r.name, r.zip_code) for r in
+           top_donors_per_committee(master_of(spark, rows), k=3).orderBy("rank").collect()]
+    assert got == [(1, "Z", "00001"), (2, "A", "00009"), (3, "B", "00001")]
