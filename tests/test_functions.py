@@ -440,3 +440,19 @@ def test_top_donors_tie_break(spark):
     got = [(r.rank, r.name, r.zip_code) for r in
            top_donors_per_committee(master_of(spark, rows), k=3).orderBy("rank").collect()]
     assert got == [(1, "Z", "00001"), (2, "A", "00009"), (3, "B", "00001")]
+
+
+def test_resolve_amendments_rules(spark):
+    from donorlens.operators.quality import resolve_amendments
+
+    def rec(sub_id, file_num, tran_id="T1", amt=10.0):
+        return Row(**{**BASE, "sub_id": sub_id, "file_num": file_num, "tran_id": tran_id, "transaction_amt": amt})
+
+    rows = [
+        rec(10, 5, amt=1.0), rec(11, 7, amt=2.0), rec(12, 7, amt=3.0), rec(12, 7, amt=3.0),  # copy of 12
+        rec(13, None, amt=4.0),  # NULL file_num is lowest
+        rec(20, 1, tran_id=None), rec(21, 9, tran_id=None),  # no tran_id: each its own transaction
+    ]
+    c = spark.createDataFrame(rows, schemas.CONTRIBUTION_SCHEMA)
+    got = sorted((r.sub_id, r.transaction_amt, r.versions) for r in resolve_amendments(c).collect())
+    assert got == [(12, 3.0, 4), (20, 10.0, 1), (21, 10.0, 1)]
