@@ -456,3 +456,26 @@ def test_resolve_amendments_rules(spark):
     c = spark.createDataFrame(rows, schemas.CONTRIBUTION_SCHEMA)
     got = sorted((r.sub_id, r.transaction_amt, r.versions) for r in resolve_amendments(c).collect())
     assert got == [(12, 3.0, 4), (20, 10.0, 1), (21, 10.0, 1)]
+
+
+def test_validation_reasons(spark):
+    from donorlens.operators.quality import validate_contributions
+
+    rows = [
+        {**BASE, "sub_id": 1},  # clean
+        {**BASE, "sub_id": 2}, {**BASE, "sub_id": 2},  # repeated
+        {**BASE, "sub_id": 3, "transaction_dt": "02302020", "transaction_amt": None, "cmte_id": "C9"},
+        {**BASE, "sub_id": 4, "transaction_dt": "01012012", "transaction_pgi": "P"},
+        {**BASE, "sub_id": 5, "cmte_id": "C00000002"},  # committee without a candidate
+    ]
+    c = spark.createDataFrame([Row(**r) for r in rows], schemas.CONTRIBUTION_SCHEMA)
+    cm = spark.createDataFrame([Row(**COMMITTEE), Row(**{**COMMITTEE, "cmte_id": "C00000002", "cand_id": "H9"})],
+                               schemas.COMMITTEE_SCHEMA)
+    cn = spark.createDataFrame([Row(**CANDIDATE)], schemas.CANDIDATE_SCHEMA)
+    got = sorted((r.sub_id, r.reason) for r in validate_contributions(c, cm, cn).collect())
+    assert got == [
+        (2, "repeated_sub_id"),
+        (3, "bad_date"), (3, "missing_amount"), (3, "unknown_committee"),
+        (4, "bad_election_year"), (4, "date_out_of_range"),
+        (5, "no_candidate"),
+    ]
