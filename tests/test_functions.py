@@ -479,3 +479,22 @@ def test_validation_reasons(spark):
         (4, "bad_election_year"), (4, "date_out_of_range"),
         (5, "no_candidate"),
     ]
+
+
+def test_late_reports_and_unmatched_committees(spark):
+    from donorlens.operators.quality import late_reported_contributions, unmatched_committee_report
+
+    rows = [
+        {**BASE, "sub_id": 1, "image_num": "202103160000", "transaction_dt": "03152020"},  # 366 days: late
+        {**BASE, "sub_id": 2, "image_num": "202103150000", "transaction_dt": "03152020"},  # 365 days: not late
+        {**BASE, "sub_id": 3, "image_num": "IMG", "transaction_dt": "03152010"},  # no filing date: skipped
+        {**BASE, "sub_id": 4, "cmte_id": None, "transaction_amt": float("nan")},
+        {**BASE, "sub_id": 5, "cmte_id": None, "transaction_amt": 5.0},
+        {**BASE, "sub_id": 6, "cmte_id": "C7", "transaction_amt": None},
+    ]
+    c = spark.createDataFrame([Row(**r) for r in rows], schemas.CONTRIBUTION_SCHEMA)
+    late = [(r.sub_id, r.days_late) for r in late_reported_contributions(c).collect()]
+    assert late == [(1, 366)]
+    cm = spark.createDataFrame([Row(**COMMITTEE)], schemas.COMMITTEE_SCHEMA)
+    lost = sorted((r.cmte_id or "", r.rows, r.distinct_records, r.amount) for r in unmatched_committee_report(c, cm).collect())
+    assert lost == [("", 2, 2, 5.0), ("C7", 1, 1, None)]
