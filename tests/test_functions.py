@@ -498,3 +498,19 @@ def test_late_reports_and_unmatched_committees(spark):
     cm = spark.createDataFrame([Row(**COMMITTEE)], schemas.COMMITTEE_SCHEMA)
     lost = sorted((r.cmte_id or "", r.rows, r.distinct_records, r.amount) for r in unmatched_committee_report(c, cm).collect())
     assert lost == [("", 2, 2, 5.0), ("C7", 1, 1, None)]
+
+
+def test_committees_without_candidate(spark):
+    from donorlens.operators.quality import committees_without_candidate
+    from donorlens.operators.snapshots import latest_candidate_snapshot, latest_committee_snapshot
+
+    c = spark.createDataFrame([Row(**{**BASE, "cmte_id": "C2", "transaction_amt": 7.0})], schemas.CONTRIBUTION_SCHEMA)
+    cm = spark.createDataFrame(
+        [Row(**COMMITTEE), Row(**{**COMMITTEE, "cmte_id": "C2", "cand_id": None}),
+         Row(**{**COMMITTEE, "cmte_id": "C3", "cand_id": "H404"})],
+        schemas.COMMITTEE_SCHEMA,
+    )
+    cn = spark.createDataFrame([Row(**CANDIDATE)], schemas.CANDIDATE_SCHEMA)
+    got = sorted(tuple(r) for r in committees_without_candidate(
+        c, latest_committee_snapshot(cm), latest_candidate_snapshot(cn)).collect())
+    assert got == [("C2", "H", None, 1, 7.0), ("C3", "H", "H404", 0, 0.0)]
