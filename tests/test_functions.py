@@ -514,3 +514,17 @@ def test_committees_without_candidate(spark):
     got = sorted(tuple(r) for r in committees_without_candidate(
         c, latest_committee_snapshot(cm), latest_candidate_snapshot(cn)).collect())
     assert got == [("C2", "H", None, 1, 7.0), ("C3", "H", "H404", 0, 0.0)]
+
+
+def test_small_dollar_threshold_and_earmarks(spark):
+    from donorlens.operators.kpis import earmarked_ratio
+    from donorlens.operators.reports import small_dollar_share
+
+    rows = [{**BASE, "sub_id": 1, "transaction_amt": 200.0, "transaction_tp": "15E"},
+            {**BASE, "sub_id": 2, "transaction_amt": 200.01},
+            {**BASE, "sub_id": 3, "transaction_amt": -50.0, "transaction_tp": "15E"}]
+    m = master_of(spark, rows)
+    s = small_dollar_share(m).first()
+    assert (s.donations, s.small_donations, s.small_amount, s.donation_amount) == (2, 1, 200.0, 400.01)
+    e = earmarked_ratio(m).first()
+    assert (e.donations, e.earmarked, e.earmarked_ratio, e.earmarked_amount) == (2, 1, 0.5, 200.0)
