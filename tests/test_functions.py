@@ -528,3 +528,12 @@ def test_small_dollar_threshold_and_earmarks(spark):
     assert (s.donations, s.small_donations, s.small_amount, s.donation_amount) == (2, 1, 200.0, 400.01)
     e = earmarked_ratio(m).first()
     assert (e.donations, e.earmarked, e.earmarked_ratio, e.earmarked_amount) == (2, 1, 0.5, 200.0)
+
+
+def test_gift_intervals_use_distinct_dates(spark):
+    from donorlens.operators.donors import donor_gift_intervals
+
+    rows = [{**BASE, "sub_id": 1, "transaction_dt": "03012020"}, {**BASE, "sub_id": 2, "transaction_dt": "03012020"},
+            {**BASE, "sub_id": 3, "transaction_dt": "03112020"}, {**BASE, "sub_id": 4, "transaction_dt": "03312020"}]
+    got = [tuple(r) for r in donor_gift_intervals(master_of(spark, rows)).collect()]
+    assert got == [("DEM", 1, 2, 15.0, 20)]
