@@ -537,3 +537,21 @@ def test_gift_intervals_use_distinct_dates(spark):
             {**BASE, "sub_id": 3, "transaction_dt": "03112020"}, {**BASE, "sub_id": 4, "transaction_dt": "03312020"}]
     got = [tuple(r) for r in donor_gift_intervals(master_of(spark, rows)).collect()]
     assert got == [("DEM", 1, 2, 15.0, 20)]
+
+
+def test_regional_rollup_levels_add_up(spark):
+    from donorlens.operators.kpis import regional_rollup
+
+    rows = [{**BASE, "sub_id": 1, "city": "AUSTIN", "state": "TX", "transaction_amt": 10.0},
+            {**BASE, "sub_id": 2, "city": "DALLAS", "state": "TX", "transaction_amt": 20.0},
+            {**BASE, "sub_id": 3, "city": None, "state": "CA", "transaction_amt": 5.0}]
+    got = sorted((r.level, r.state or "", r.city or "", r.donations, r.donation_amount)
+                 for r in regional_rollup(master_of(spark, rows)).collect())
+    assert got == [
+        ("all", "", "", 3, 35.0),
+        ("city", "CALIFORNIA", "UNIDENTIFIED", 1, 5.0),
+        ("city", "TEXAS", "AUSTIN", 1, 10.0),
+        ("city", "TEXAS", "DALLAS", 1, 20.0),
+        ("state", "CALIFORNIA", "", 1, 5.0),
+        ("state", "TEXAS", "", 2, 30.0),
+    ]
