@@ -555,3 +555,14 @@ def test_regional_rollup_levels_add_up(spark):
         ("state", "CALIFORNIA", "", 1, 5.0),
         ("state", "TEXAS", "", 2, 30.0),
     ]
+
+
+def test_cross_party_needs_both_in_one_year(spark):
+    from donorlens.operators.donors import cross_party_donors
+
+    rep = {**COMMITTEE, "cmte_id": "C00000002", "cmte_pty_affiliation": "REP"}
+    rows = [{**BASE, "sub_id": 1, "transaction_amt": 10.0},
+            {**BASE, "sub_id": 2, "cmte_id": "C00000002", "transaction_amt": 20.0},
+            {**BASE, "sub_id": 3, "cmte_id": "C00000002", "transaction_pgi": "P2022", "transaction_amt": 5.0}]
+    got = [tuple(r) for r in cross_party_donors(master_of(spark, rows, committees=[COMMITTEE, rep])).collect()]
+    assert got == [("DOE, ALEX", "73301", "2020", 10.0, 20.0)]
