@@ -566,3 +566,17 @@ def test_cross_party_needs_both_in_one_year(spark):
             {**BASE, "sub_id": 3, "cmte_id": "C00000002", "transaction_pgi": "P2022", "transaction_amt": 5.0}]
     got = [tuple(r) for r in cross_party_donors(master_of(spark, rows, committees=[COMMITTEE, rep])).collect()]
     assert got == [("DOE, ALEX", "73301", "2020", 10.0, 20.0)]
+
+
+def test_overview_dimensions_sum_to_all(spark):
+    from donorlens.operators.reports import overview_summary
+
+    rows = [{**BASE, "sub_id": 1, "transaction_tp": None}, {**BASE, "sub_id": 2, "rpt_tp": "30G"},
+            {**BASE, "sub_id": 3, "transaction_amt": -5.0, "transaction_pgi": "G2020"}]
+    got = overview_summary(master_of(spark, rows)).collect()
+    total = [r for r in got if r.dimension == "all"][0]
+    assert (total.rows, total.donations, total.refunds, total.refund_amount) == (3, 2, 1, 5.0)
+    for dim in ("election_year", "election_tp", "entity_tp", "rpt_tp", "transaction_tp"):
+        part = [r for r in got if r.dimension == dim]
+        assert sum(r.rows for r in part) == 3 and sum(r.donation_amount for r in part) == total.donation_amount
+    assert any(r.dimension == "transaction_tp" and r.value is None for r in got)
