@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +36,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
     It is the folder named by `spark.checkpoint.dir`, which on a cluster must be a shared
-    file system or object store visible to every executor. Nothing is ever written to a
-    machine-local temporary folder in its place.
+    file system or object store visible to every executor. Only a session whose master is
+    `local`, where driver and tasks are one process, gets a fresh temporary folder if the
+    setting is missing.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         jdir = spark.sparkContext.getCheckpointDir()
         d = jdir.rsplit("/", 1)[0] if jdir else None
+    if not d and re.match(r"local(\[|$)", spark.sparkContext.master):
+        d = tempfile.mkdtemp(prefix="donorlens-")
+        spark.conf.set("spark.checkpoint.dir", d)
     if not d:
         raise ValueError("spark.checkpoint.dir is not set; name a shared folder for it")
     return d.rstrip("/")
