@@ -7,13 +7,16 @@ derived from what the operators return.
 from __future__ import annotations
 
 import hashlib
+import os
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlens.llm import decontamination, line_dedup, simhash
+from donorlens.llm import chat, decontamination, line_dedup, packing, quality, simhash, toxicity
 from donorlens.llm.columns import arrow_column
+from donorlens.llm.labels import fold
 from donorlens.session import table_path
 
 
@@ -59,3 +62,83 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its SimHash fingerprint and the smallest document of its near-duplicate group."""
     groups = simhash.near_duplicates(_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how likely its text is of good quality. A fifth of the documents is held out."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = fold("doc_id", 5) == 0
+    labels = _table(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scorer = quality.learn_quality(docs, labels, metadata=("n_chars",))
+    scored = docs.select("doc_id", held_out.alias("held_out"), scorer("text", "n_chars").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def toxicity_scorer(spark: SparkSession, docs: DataFrame, tables_dir: str):
+    """Scorer fitted on the labelled documents outside the held-out quarter."""
+    labels = _table(spark, tables_dir, "labels").where(fold("doc_id", 4) != 2).select("doc_id", F.col("toxic").alias("label"))
+    return toxicity.learn_toxicity(docs, labels)
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how likely its text is toxic, and the labelled documents nearest to it."""
+    docs = _table(spark, tables_dir, "documents")
+    scored = docs.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), toxicity_scorer(spark, docs, tables_dir)("text").alias("t"))
+    return scored.select("doc_id", "held_out", "t.score", (F.col("t.score") >= 0.3).cast("int").alias("predicted"), "t.evidence")
+
+
+def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    return packing.pack(_table(spark, tables_dir, "documents"), default_tokenizer(tokenizer_dir))
+
+
+def default_tokenizer(folder: str | None = None) -> packing.ByteTokenizer:
+    """The 50k byte-level vocabulary in `folder`, or in the folder that TOKENIZER_DIR names."""
+    return packing.ByteTokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+_CONVERSATION = pa.schema(
+    [
+        ("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
+        ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64()),
+    ]
+)
+
+
+def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reads turns sorted by conversation back from their strings, one turn in memory at a time."""
+    last, row, turns, loss = None, None, None, None
+
+    def done() -> pa.RecordBatch:
+        found = [*row[:2], turns.hexdigest(), row[2], loss.hexdigest(), row[3]]
+        return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(found, _CONVERSATION)], schema=_CONVERSATION)
+
+    for batch in batches:
+        for conversation, formatted, start, end in zip(*(batch.column(i).to_pylist() for i in range(4))):
+            if row is None or conversation != last:
+                if row:
+                    yield done()
+                last, row, turns, loss = conversation, [conversation, 0, 0, 0], hashlib.sha256(), hashlib.sha256()
+            for role, text in chat.read_turns(formatted):
+                row[1] += 1
+                turns.update(f"{role}\n{text}\n".encode())
+            if start is not None:
+                learned = chat.unescape(formatted[start:end])
+                row[2] += len(learned)
+                loss.update(learned.encode())
+            row[3] += len(formatted)
+    if row:
+        yield done()
+
+
+def format_conversations(conversations: DataFrame) -> DataFrame:
+    """Per conversation of (conv_id, turn, role, text): digests of what its formatted turns hold.
+
+    Turns with equal numbers are ordered by role and text.
+    """
+    part = F.struct(F.lit("text").alias("kind"), "text", *(F.lit(None).cast(t).alias(n) for n, t in (("ref", "string"), ("width", "int"), ("height", "int"), ("millis", "int"))))
+    turns = conversations.select("conv_id", "turn", "role", "text", chat.format_turn("role", F.array(part)).alias("f"))
+    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    return ordered.select(F.col("conv_id").cast("long"), "f.formatted", "f.loss_start", "f.loss_end").mapInArrow(
+        _digest_conversations, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    )

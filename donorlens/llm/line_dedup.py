@@ -138,13 +138,13 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Dat
         "line-occurrences",
     )
     border = streamed.where("open")
-    # At most two hashes per partition are open.
+    # At most two hashes per partition are open, so the totals are small enough to broadcast.
     totals = (
         border.groupBy("high", "low", "doc_id").agg(F.max("seen").alias("seen"))
         .groupBy("high", "low").agg(F.max("doc_id").alias("keeper"), F.greatest(F.count("*"), F.max("seen")).alias("n"))
         .where(F.col("n") >= min_docs)
     )
-    settled = border.where("position >= 0").join(totals, ["high", "low"]).where("doc_id < keeper")
+    settled = border.where("position >= 0").join(F.broadcast(totals), ["high", "low"]).where("doc_id < keeper")
     dropped = streamed.where("not open").select("doc_id", "position").unionByName(settled.select("doc_id", "position"))
     return dropped.groupBy("doc_id").agg(F.collect_set("position").alias("dropped")).select("doc_id", _bitmap("dropped").alias("keep"))
 
