@@ -11,10 +11,10 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlens.llm import chat, decontamination, line_dedup, packing, quality, simhash, toxicity
+from donorlens.llm import chat, decontamination, line_dedup, neighbours, packing, pii, quality, simhash, toxicity
 from donorlens.llm.columns import arrow_column
 from donorlens.llm.labels import fold
 from donorlens.session import table_path
@@ -142,3 +142,23 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     return ordered.select(F.col("conv_id").cast("long"), "f.formatted", "f.loss_start", "f.loss_end").mapInArrow(
         _digest_conversations, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     )
+
+
+def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how much personal data of each kind it holds, and where."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", pii.find_personal_data(docs)("text").alias("f")).select("doc_id", "f.*")
+
+    def listed(spans: str) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, pii.KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))

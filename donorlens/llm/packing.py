@@ -96,7 +96,7 @@ def _dearest(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return best, take
 
 
-def configurations(counts: np.ndarray, rounds: int = 150, step: float = 0.5) -> list[tuple[int, dict[int, int]]]:
+def configurations(counts: np.ndarray, rounds: int = 150, step: float = 0.9) -> list[tuple[int, dict[int, int]]]:
     """Fillings of a sequence with how often to use each, from the linear program, rounded down.
 
     `counts[l]` is the number of pieces of length l, for l from 0 to the capacity.
@@ -106,14 +106,15 @@ def configurations(counts: np.ndarray, rounds: int = 150, step: float = 0.5) ->
     covered = np.zeros(capacity + 1)
     used: dict[tuple, float] = {}
     for _ in range(rounds):
-        # Price per token falls with the covered share; lengths without supply are worthless.
+        # The price of a token falls with the covered share and is higher in long pieces, which
+        # are the hard ones to place; lengths without supply are worthless.
         share = covered / np.maximum(counts, 1)
-        prices = np.where((counts > 0) & (share < 1), lengths * (1 + 0.02 * np.exp(-4 * share)), -1.0)
+        prices = np.where((counts > 0) & (share < 1), lengths * (1 + 0.1 * np.exp(-4 * share) * lengths / capacity), -1.0)
         prices[0] = 0
         if prices.max() <= 0:
             break
         best, take = _dearest(prices)
-        # One table prices the best filling around every length: start with the least covered ones.
+        # One table prices the best filling around every length: start with the least covered.
         before = covered.sum()
         for lead in np.argsort(np.where(prices > 0, share, 2), kind="stable")[:64].tolist():
             if prices[lead] <= 0:
