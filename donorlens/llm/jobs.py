@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlens.llm import chat, decontamination, line_dedup, neighbours, packing, pii, quality, simhash, toxicity
+from donorlens.llm import chat, decontamination, line_dedup, neighbours, packing, passages, pii, quality, simhash, toxicity
 from donorlens.llm.columns import arrow_column
 from donorlens.llm.labels import fold
 from donorlens.session import table_path
@@ -162,3 +162,20 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(count, pii.KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+@arrow_column(pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string())]))
+def _passage_digest(texts: pa.Array, spans: pa.Array) -> list[dict]:
+    out = []
+    for text, own in zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist()):
+        kept, n = passages.kept_words(text, own)
+        out.append({"n_words": n, "n_removed": n - len(kept), "kept_sha256": sha256(b" ".join(kept))})
+    return out
+
+
+def dedup_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its words, how many go because an earlier document has the passage, and the rest."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    spans = passages.repeated_spans(docs).withColumnRenamed("doc_id", "_id").hint("shuffle_hash")
+    joined = docs.join(spans, docs["doc_id"] == F.col("_id"), "left")
+    return joined.select("doc_id", _passage_digest("text", "spans").alias("d")).select("doc_id", "d.*")
