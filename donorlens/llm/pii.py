@@ -10,7 +10,8 @@ that sees most of its surroundings.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -94,7 +95,7 @@ def _window(text: str, start: int) -> np.ndarray:
     return chars
 
 
-def tagged_spans(windows: list[int], likely: np.ndarray, text: str) -> list[Span]:
+def tagged_spans(windows: list[int], likely: Iterable[np.ndarray], text: str) -> list[Span]:
     """Spans from tag probabilities of a text's windows, reconciled over their overlaps."""
     tags: dict[int, tuple[int, int, float]] = {}
     reach = np.minimum(np.arange(WINDOW), np.arange(WINDOW)[::-1])
@@ -145,17 +146,18 @@ def train_tagger(docs: DataFrame, windows: int = TRAINING_WINDOWS) -> Tagger | N
 
 
 def all_spans(texts: list[str | None], tagger: Tagger | None) -> Iterator[tuple[list[Span], list[Span]]]:
-    """For each text: the spans of the rules, and these with what the tagger adds."""
-    for text in texts:
-        text = text or ""
+    """For each text: the spans of the rules, and these with what the tagger adds.
+
+    Windows of many texts are tagged together, a fixed number at a time.
+    """
+    texts = [text or "" for text in texts]
+    starts = [window_starts(text) if tagger else [] for text in texts]
+    ahead = ((text, start) for text, own in zip(texts, starts) for start in own)
+    tagged = (row for part in iter(lambda: list(islice(ahead, 512)), []) for row in tagger.likely(np.array([_window(*w) for w in part])))
+    for text, own in zip(texts, starts):
         base = rule_spans(text)
-        starts = window_starts(text) if tagger else []
-        added: list[Span] = []
-        for first in range(0, len(starts), 512):
-            own = starts[first : first + 512]
-            found = tagged_spans(own, tagger.likely(np.array([_window(text, s) for s in own])), text)
-            added += [s for s in found if all(s[2] <= b[0] or s[0] >= b[2] for b in base)]
-        yield base, sorted({*base, *added})
+        found = tagged_spans(own, tagged, text) if own else []
+        yield base, sorted({*base, *(s for s in found if all(s[2] <= b[0] or s[0] >= b[2] for b in base))})
 
 
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.string()), ("end", pa.int32())]))
