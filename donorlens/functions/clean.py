@@ -118,7 +118,7 @@ def year_in_range(year: Column | str, first: int = codes.FIRST_YEAR, last: int =
     error, whatever the session's ANSI setting.
     """
     t = F.trim(col_of(year))
-    n = F.when(t.rlike(r"^[0-9]{1,9}$"), t.try_cast("int"))
+    n = F.when(t.rlike(r"^[0-9]{1,9}\z"), t.try_cast("int"))
     return F.coalesce(n.between(first, last), F.lit(False))
 
 
@@ -146,7 +146,7 @@ def _digits_date(c: Column, year_first: bool) -> Column:
         y, m, d = (n / 10000).cast("int"), ((n / 100) % 100).cast("int"), (n % 100).cast("int")
     else:
         m, d, y = (n / 1000000).cast("int"), ((n / 10000) % 100).cast("int"), (n % 10000).cast("int")
-    ok = c.rlike(r"^[0-9]{8}$") & (y >= 1) & m.between(1, 12) & d.between(F.lit(1), _days_in_month(y, m))
+    ok = c.rlike(r"^[0-9]{8}\z") & (y >= 1) & m.between(1, 12) & d.between(F.lit(1), _days_in_month(y, m))
     month_start = F.make_date(
         F.when(y >= 1, y).otherwise(F.lit(2000)), F.when(m.between(1, 12), m).otherwise(F.lit(1)), F.lit(1)
     )
@@ -196,7 +196,7 @@ def is_number(c: Column | str) -> Column:
 def zip5(c: Column | str, other: str | None = "OTHER") -> Column:
     """First five characters of a ZIP code when they are five digits, else `other`."""
     z = F.substring(col_of(c), 1, 5)
-    return F.when(z.rlike(r"^[0-9]{5}$"), z).otherwise(F.lit(other))
+    return F.when(z.rlike(r"^[0-9]{5}\z"), z).otherwise(F.lit(other))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -34,10 +34,14 @@ def money_sum(c: Column | str) -> Column:
     """Cent-exact sum of a dollar amount, returned as double.
 
     The sum runs over DECIMAL(18,2) values, which Spark widens to DECIMAL(28,2) for the
-    result, so it neither drifts nor overflows at any realistic table size. Map-side partial
-    aggregation still applies.
+    result, so it neither drifts nor overflows at any realistic table size. Amounts too large
+    for that type (10^16 or more, infinite) are summed as double and added, so none is lost.
+    Map-side partial aggregation still applies.
     """
-    return F.sum(money(c)).cast("double")
+    amount = col_of(c)
+    exact = F.sum(money(amount)).cast("double")
+    huge = F.sum(F.when(money(amount).isNull() & is_number(amount), amount.cast("double")))
+    return F.when(huge.isNull(), exact).otherwise(huge + F.coalesce(exact, F.lit(0.0)))
 
 
 def ratio(num: Column | str, den: Column | str, scale: float = 1.0) -> Column:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from donorlens.functions.clean import zip5
+from donorlens.functions.money import money_sum
 from donorlens.session import ensure_checkpoint_dir
 
 
@@ -120,8 +121,8 @@ def donor_entity_totals(master: DataFrame, resolution: DataFrame) -> DataFrame:
         F.count_distinct("name").alias("name_variants"),
         F.count_distinct("zip_code").alias("zip_codes"),
         F.count_if(donation).cast("bigint").alias("donations"),
-        F.sum(F.col("contribution_amt").cast("decimal(18,2)")).cast("double").alias("donation_amount"),
-        F.sum(F.col("refund_amt").cast("decimal(18,2)")).cast("double").alias("refund_amount"),
+        money_sum("contribution_amt").alias("donation_amount"),
+        money_sum("refund_amt").alias("refund_amount"),
         F.count_distinct(F.when(donation, F.col("cmte_id"))).alias("committees"),
         F.min(F.when(donation, F.col("transaction_dt"))).alias("first_date"),
         F.max(F.when(donation, F.col("transaction_dt"))).alias("last_date"),

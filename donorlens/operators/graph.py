@@ -10,7 +10,7 @@ round so the plan stays short.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.functions.clean import is_number
@@ -63,7 +63,6 @@ def pagerank(
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
     ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("_old"))
     ranks = ranks.checkpoint()
-    everyone = Window.partitionBy()
     # The rank table has one row per node and n is now known: ship it to every task when it
     # is within the broadcast bound, so a round shuffles only the aggregation by target.
     small = (lambda df: F.broadcast(df)) if n <= MAX_BROADCAST_ROWS else (lambda df: df)
@@ -71,10 +70,11 @@ def pagerank(
         inflow = links.join(small(ranks.select(F.col("node").alias("src"), "rank")), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
-        dangling = F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).over(everyone)
-        new_rank = F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / n)
+        dangling = ranks.agg(F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("_lost"))
+        new_rank = F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.col("_lost") / n)
         ranks = (
             ranks.join(small(inflow), "node", "left")
+            .crossJoin(F.broadcast(dangling))  # one row
             .select("node", "dangling", new_rank.alias("rank"), F.col("rank").alias("_old"))
             .checkpoint()
         )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from donorlens import schemas
 from donorlens.operators.master import build_master_frame
-from donorlens.session import read_table, work_path
+from donorlens.session import read_table, tables_path
 from donorlens.sources import bulk, writers
 from donorlens.sources.writers import register_table
 
@@ -35,13 +35,13 @@ def ingest_lines(spark: SparkSession, bulk_lines: DataFrame, target: str) -> dic
 def ingest_bulk_files(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Typed contribution, committee and candidate tables from the raw lines; returns the
     contribution table as written."""
-    target = target or work_path(spark, "ingest")
+    target = target or tables_path(spark, tables_dir, "ingest")
     return ingest_lines(spark, read_table(spark, tables_dir, "bulk_lines"), target)["contributions"]
 
 
 def malformed_line_report(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Raw lines that do not fit their schema, with the reason; written to a quarantine table."""
-    target = target or work_path(spark, "quarantine", "bulk_lines")
+    target = target or tables_path(spark, tables_dir, "quarantine", "bulk_lines")
     report = bulk.malformed_lines(read_table(spark, tables_dir, "bulk_lines"))
     writers.overwrite_parquet(report, target)
     return spark.read.parquet(target)
@@ -60,7 +60,7 @@ def refresh_master_from_files(
     Each step overwrites its output, so a restart re-runs from the raw lines and leaves one
     copy of every output.
     """
-    target = target or work_path(spark, "refresh")
+    target = target or tables_path(spark, tables_dir, "refresh")
     typed = ingest_lines(spark, read_table(spark, tables_dir, "bulk_lines"), f"{target}/typed")
     master = build_master_frame(typed["contributions"], typed["committee_master"], typed["candidate_master"])
     path = f"{target}/master"

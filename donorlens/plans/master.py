@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from donorlens import schemas
 from donorlens.operators.master import build_master_frame
 from donorlens.plans import sqltext
-from donorlens.session import read_table, work_path
+from donorlens.session import read_table, tables_path
 from donorlens.sources import writers
 
 BUILD_MASTER_SQL = sqltext.with_master("SELECT * FROM master")
@@ -25,14 +25,14 @@ def master_frame(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
 
 def build_master(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Builds the master table, writes it as Parquet replacing the previous one, reads it back."""
-    target = target or work_path(spark, "tables", "master")
+    target = target or tables_path(spark, tables_dir, "tables", "master")
     writers.overwrite_parquet(master_frame(spark, tables_dir), target)
     return spark.read.schema(schemas.MASTER_SCHEMA).parquet(target)
 
 
 def export_master_single_file(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Writes the master rows as exactly one Snappy Parquet file replacing `target`."""
-    target = target or work_path(spark, "exports", "master_single_file")
+    target = target or tables_path(spark, tables_dir, "exports", "master_single_file")
     writers.export_single_file(master_frame(spark, tables_dir), target)
     return spark.read.schema(schemas.MASTER_SCHEMA).parquet(target)
 
@@ -40,7 +40,7 @@ def export_master_single_file(spark: SparkSession, tables_dir: str, target: str
 def write_master_partitioned(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Writes the master rows partitioned by election year (replacing only the years present)
     and reads them back with the written schema and column order."""
-    target = target or work_path(spark, "tables", "master_by_year")
+    target = target or tables_path(spark, tables_dir, "tables", "master_by_year")
     writers.write_partitioned(master_frame(spark, tables_dir), target, "election_year")
     return writers.read_partitioned(spark, target, schemas.MASTER_SCHEMA)
 
@@ -56,7 +56,7 @@ def publish_master(
     rows, in `database`; returns the qualified master table name."""
     from donorlens.operators.snapshots import latest_candidate_snapshot, latest_committee_snapshot
 
-    target = target or work_path(spark, "published")
+    target = target or tables_path(spark, tables_dir, "published")
     master = master_frame(spark, tables_dir)
     if partitioned:
         writers.write_partitioned(master, f"{target}/master", "election_year")
@@ -81,7 +81,7 @@ def register_master_table(
     """
     from pyspark.sql import functions as F
 
-    target = target or work_path(spark, "published")
+    target = target or tables_path(spark, tables_dir, "published")
     name = publish_master(spark, tables_dir, target=target, database=database)
     stored = spark.read.parquet(f"{target}/master").count()
     if spark.table(name).count() != stored:
@@ -115,6 +115,6 @@ def query_master_sql(
 ) -> DataFrame:
     """Publishes the master and dimension tables, then runs parameterized SQL over them."""
     publish_master(spark, tables_dir, database=database)
-    text = (sql_text or DEFAULT_ANALYST_SQL).format(database=database)
+    text = (sql_text or DEFAULT_ANALYST_SQL).replace("{database}", database)
     params = args if args is not None else {"first_year": "2013", "last_year": "2025", "min_amount": 0.0}
     return run_master_sql(spark, text, params)

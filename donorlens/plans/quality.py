@@ -10,7 +10,7 @@ from donorlens.operators import fields as FL
 from donorlens.operators import quality as Q
 from donorlens.operators import snapshots as S
 from donorlens.plans.sqltext import LATEST_CANDIDATE_SQL, LATEST_COMMITTEE_SQL, _case_map
-from donorlens.session import read_table, work_path
+from donorlens.session import read_table, tables_path
 from donorlens.sources import writers
 
 _YEAR = "substr(transaction_pgi, 2, 4)"
@@ -216,7 +216,7 @@ def validate_contributions(spark: SparkSession, tables_dir: str, target: str | N
     """Checks every contribution; writes the (sub_id, reason) rows, and the records split in
     one pass into `status=quarantined` (with their sorted reasons) and `status=passed`
     folders; returns the (sub_id, reason) rows."""
-    target = target or work_path(spark, "tables", "validation")
+    target = target or tables_path(spark, tables_dir, "tables", "validation")
     contributions = _contributions(spark, tables_dir)
     reasons = Q.validate_contributions(
         contributions, read_table(spark, tables_dir, "committee_master"), read_table(spark, tables_dir, "candidate_master")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import tempfile
@@ -57,6 +58,15 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "donorlens", *parts])
 
 
+def tables_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """The default place of what a job writes for one set of input tables.
+
+    It depends on the folder of the tables, so results of different table sets never mix.
+    """
+    digest = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return work_path(spark, *parts, f"from-{digest}")
+
+
 def new_run_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, never-used folder under the shared folder for one run of a job."""
     return work_path(spark, *parts, f"run-{uuid.uuid4().hex[:12]}")

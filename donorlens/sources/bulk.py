@@ -32,14 +32,14 @@ DATASET_FIELDS = {
 # Each match starts with its delimiter, so a '|' is put in front of the line first; that keeps
 # every match non-empty and empty fields in place.
 _FIELD = r'\|("[^"]*(?:"[^|]*)?|[^|]*)'
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def strip_line(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_fields(line: Column, quoted: bool = True) -> Column:

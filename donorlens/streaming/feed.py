@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from donorlens import codes, schemas
 from donorlens.functions import clean as C
+from donorlens.functions.money import money_sum
 from donorlens.operators.master import build_master_frame
 from donorlens.streaming.merge import merge_into, read_if_exists, write_bucketed
 
@@ -15,11 +16,11 @@ FEED_COLUMNS = [f.name for f in schemas.FEED_SCHEMA.fields]
 
 def read_feed(spark: SparkSession, folder: str, glob: str = "filing_feed*.parquet",
               max_files_per_trigger: int | None = None) -> DataFrame:
-    """The filing feed as a stream: every Parquet file matching `glob` landing in `folder`."""
-    reader = spark.readStream.schema(schemas.FEED_SCHEMA).option("pathGlobFilter", glob)
+    """The filing feed as a stream: every Parquet file, or folder of part files, matching `glob` in `folder`."""
+    reader = spark.readStream.schema(schemas.FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{glob}")
 
 
 def distinct_deliveries(feed: DataFrame) -> DataFrame:
@@ -59,10 +60,12 @@ def dedup_deliveries(spark: SparkSession, feed: DataFrame, sink: str, checkpoint
 def large_donation_alerts(
     spark: SparkSession, feed: DataFrame, sink: str, checkpoint: str, limit: float = codes.PER_ELECTION_LIMIT
 ) -> DataFrame:
-    """Appends one alert per delivery whose amount is a number above `limit`."""
+    """Appends one alert per delivery whose amount is a number above `limit`.
+
+    Re-sent deliveries are identical, so filtering first keeps only alerts in the state.
+    """
     alerts = (
-        distinct_deliveries(feed)
-        .where(C.is_number("transaction_amt") & (F.col("transaction_amt") > F.lit(limit)))
+        distinct_deliveries(feed.where(C.is_number("transaction_amt") & (F.col("transaction_amt") > F.lit(limit))))
         .select("delivery_id", "received_at", "sub_id", "cmte_id", "name", "transaction_amt")
     )
     _run_append(alerts, sink, checkpoint)
@@ -97,10 +100,10 @@ def daily_receipts(spark: SparkSession, feed: DataFrame, target: str, checkpoint
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
-            F.sum(F.when(C.is_number("transaction_amt"), F.col("transaction_amt").cast("decimal(18,2)"))).alias("_amt"),
+            money_sum("transaction_amt").alias("_amt"),
             F.max("received_at").alias("max_received_at"),
         )
-        .select(*keys, "deliveries", F.coalesce(F.col("_amt").cast("double"), F.lit(0.0)).alias("amount"),
+        .select(*keys, "deliveries", F.coalesce("_amt", F.lit(0.0)).alias("amount"),
                 "max_received_at")
     )
 
@@ -184,7 +187,7 @@ def hourly_totals(
     )
     hourly = donations.groupBy(F.window("received_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("donations"),
-        F.sum(F.col("transaction_amt").cast("decimal(18,2)")).cast("double").alias("donation_amount"),
+        money_sum("transaction_amt").alias("donation_amount"),
     )
     out = hourly.select(F.col("w.start").alias("hour_start"), F.col("w.end").alias("hour_end"), "donations",
                         "donation_amount")
