@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -20,3 +20,8 @@ def arrow_column(kind: pa.DataType) -> Callable[[Callable], Callable[..., Column
         return F.arrow_udf(run, returnType=from_arrow_type(kind))
 
     return wrap
+
+
+def raw_texts(texts: pa.Array) -> Iterator[bytes | None]:
+    """The UTF-8 bytes of texts, one text in memory at a time besides the batch itself."""
+    return (text.as_py() for text in texts.cast(pa.binary()))

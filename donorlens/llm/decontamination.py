@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from donorlens.llm.columns import arrow_column
+from donorlens.llm.columns import arrow_column, raw_texts
 from donorlens.llm.words import WORD, words_of
 
 BLOCK_WORDS = 200_000
@@ -154,7 +154,7 @@ def _match(shared):
         index = shared.value
         for batch in batches:
             sizes, spans, items = [], [], []
-            for text in batch.column(1).cast(pa.binary()).to_pylist():
+            for text in raw_texts(batch.column(1)):
                 words = words_of(text)
                 found, names = index.spans(words)
                 sizes.append(len(words))
@@ -210,7 +210,8 @@ def _cut(shared, max_share: float):
     @arrow_column(pa.struct([("text", pa.string()), ("keep", pa.bool_())]))
     def run(texts: pa.Array) -> list[dict]:
         out = []
-        for text in texts.to_pylist():
+        for scalar in texts:
+            text = scalar.as_py()
             words = words_of(text.encode()) if text else []
             spans, _ = shared.value.spans(words)
             if spans:

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from donorlens.llm.columns import arrow_column
+from donorlens.llm.columns import arrow_column, raw_texts
 from donorlens.llm.labels import labelled_sample
 from donorlens.llm.words import words_of
 
@@ -124,7 +124,7 @@ def _features(text: bytes | None, metadata: list[float | None]) -> tuple[list[in
 
 def _rows(texts: pa.Array, metadata: tuple[pa.Array, ...]):
     extra = list(zip(*(m.cast(pa.float64()).to_pylist() for m in metadata))) or [()] * len(texts)
-    for text, values in zip(texts.cast(pa.binary()).to_pylist(), extra):
+    for text, values in zip(raw_texts(texts), extra):
         yield _features(text, list(values))
 
 

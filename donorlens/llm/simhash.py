@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from donorlens.llm.columns import arrow_column
+from donorlens.llm.columns import arrow_column, raw_texts
 from donorlens.llm.components import components
 from donorlens.llm.staging import staged
 
@@ -53,7 +53,7 @@ def fingerprints(shingle: int = 4):
 
     @arrow_column(pa.int64())
     def run(texts: pa.Array) -> np.ndarray:
-        found = (fingerprint(t, shingle) for t in texts.cast(pa.binary()).to_pylist())
+        found = (fingerprint(t, shingle) for t in raw_texts(texts))
         return np.fromiter(found, np.uint64, len(texts)).view(np.int64)
 
     return run

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from donorlens.llm.columns import arrow_column
+from donorlens.llm.columns import arrow_column, raw_texts
 from donorlens.llm.labels import labelled_sample
 from donorlens.llm.words import words_of
 
@@ -95,7 +95,7 @@ class ExampleIndex:
 
 @arrow_column(pa.list_(pa.binary()))
 def _distinct_terms(texts: pa.Array) -> list[list[bytes]]:
-    return [list({term for word in set(words_of(t)) for term in terms_of(word)}) for t in texts.cast(pa.binary()).to_pylist()]
+    return [list({term for word in set(words_of(t)) for term in terms_of(word)}) for t in raw_texts(texts)]
 
 
 def _term_counts(index: ExampleIndex):
@@ -104,7 +104,7 @@ def _term_counts(index: ExampleIndex):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, n = Counter(), 0
         for batch in batches:
-            for text in batch.column(0).cast(pa.binary()).to_pylist():
+            for text in raw_texts(batch.column(0)):
                 n += 1
                 found.update(index.counts(text).keys())
         rows = [(-1, n), *found.items()]
@@ -131,7 +131,7 @@ def example_index(docs: DataFrame, labels: DataFrame, per_class: int = 1500) ->
 
     @arrow_column(pa.list_(pa.struct([("term", pa.int32()), ("n", pa.int32())])))
     def counted(texts: pa.Array) -> list[list[dict]]:
-        return [[{"term": t, "n": n} for t, n in index.counts(text).items()] for text in texts.cast(pa.binary()).to_pylist()]
+        return [[{"term": t, "n": n} for t, n in index.counts(text).items()] for text in raw_texts(texts)]
 
     examples = sample.select("doc_id", "label", "weight", counted("text").alias("terms")).orderBy("doc_id").collect()
     return ExampleIndex(terms, idf, [(r["doc_id"], r["label"], r["weight"], {t["term"]: t["n"] for t in r["terms"]}) for r in examples])
@@ -148,7 +148,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, neighbours: int = 15, per
 
     @arrow_column(pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.int64()))]))
     def score(texts: pa.Array) -> list[dict]:
-        found = (shared.value.score(t, neighbours) for t in texts.cast(pa.binary()).to_pylist())
+        found = (shared.value.score(t, neighbours) for t in raw_texts(texts))
         return [{"score": s, "evidence": e} for s, e in found]
 
     return score
