@@ -1,9 +1,10 @@
 """Streaming jobs run over a folder of tables until the whole feed has been consumed.
 
-Each call works in a fresh run folder under the shared folder (checkpoint and sink), reads
-`filing_feed.parquet` of `tables_dir` as a file stream, processes everything available
-(trigger availableNow) and returns the sink's final contents. Calling the streaming module's
-functions again with the same checkpoint and sink resumes where they stopped.
+Each job keeps its checkpoint and its sink in `folder`, reads `filing_feed.parquet` of
+`tables_dir` as a file stream, processes everything available (trigger availableNow) and returns
+the sink's contents. Another call with the same `folder` goes on where the last one stopped, so
+new files of the feed are taken in once. Without `folder`, a call starts in a fresh one under the
+shared folder.
 """
 
 from __future__ import annotations
@@ -16,26 +17,26 @@ from donorlens.session import new_run_path, read_table
 from donorlens.streaming import feed as S
 
 
-def _run(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = new_run_path(spark, "streams", name)
+def _run(spark: SparkSession, name: str, folder: str | None) -> tuple[str, str]:
+    root = (folder or new_run_path(spark, "streams", name)).rstrip("/")
     return f"{root}/sink", f"{root}/checkpoint"
 
 
-def stream_dedup_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_dedup_deliveries(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Distinct deliveries of the filing feed, written once each to a sink."""
-    sink, ckpt = _run(spark, "dedup_deliveries")
+    sink, ckpt = _run(spark, "dedup_deliveries", folder)
     return S.dedup_deliveries(spark, S.read_feed(spark, tables_dir), sink, ckpt)
 
 
-def stream_large_donation_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_large_donation_alerts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """One alert per received donation above the per-election limit."""
-    sink, ckpt = _run(spark, "large_donation_alerts")
+    sink, ckpt = _run(spark, "large_donation_alerts", folder)
     return S.large_donation_alerts(spark, S.read_feed(spark, tables_dir), sink, ckpt)
 
 
-def stream_feed_to_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_feed_to_master(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Received filings cleaned with the master rules and appended to a master table."""
-    sink, ckpt = _run(spark, "feed_to_master")
+    sink, ckpt = _run(spark, "feed_to_master", folder)
     return S.feed_to_master(
         spark,
         S.read_feed(spark, tables_dir),
@@ -46,23 +47,23 @@ def stream_feed_to_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def stream_daily_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_daily_receipts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Per-committee daily totals of received filings, kept up to date from the stream."""
-    sink, ckpt = _run(spark, "daily_receipts")
+    sink, ckpt = _run(spark, "daily_receipts", folder)
     return S.daily_receipts(spark, S.read_feed(spark, tables_dir), sink, ckpt)
 
 
-def stream_upsert_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_upsert_master(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The contribution table with feed versions merged in by sub_id, latest version winning."""
-    sink, ckpt = _run(spark, "upsert_master")
+    sink, ckpt = _run(spark, "upsert_master", folder)
     return S.upsert_contributions(
         spark, read_table(spark, tables_dir, "contributions"), S.read_feed(spark, tables_dir), sink, ckpt
     )
 
 
-def stream_hourly_totals_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_hourly_totals_watermark(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Hourly event-time donation totals of the feed with a six-hour watermark."""
-    sink, ckpt = _run(spark, "hourly_totals")
+    sink, ckpt = _run(spark, "hourly_totals", folder)
     return S.hourly_totals(spark, S.read_feed(spark, tables_dir), sink, ckpt)
 
 

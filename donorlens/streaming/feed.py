@@ -9,7 +9,7 @@ from donorlens import codes, schemas
 from donorlens.functions import clean as C
 from donorlens.functions.money import money_sum
 from donorlens.operators.master import build_master_frame
-from donorlens.streaming.merge import merge_into, read_if_exists, write_bucketed
+from donorlens.streaming.merge import START, add_version, merge_into, read_merged, versions
 
 FEED_COLUMNS = [f.name for f in schemas.FEED_SCHEMA.fields]
 
@@ -87,7 +87,7 @@ def feed_to_master(
     return spark.read.schema(rows.schema).parquet(sink).select(*rows.columns)
 
 
-def daily_receipts(spark: SparkSession, feed: DataFrame, target: str, checkpoint: str, buckets: int = 16) -> DataFrame:
+def daily_receipts(spark: SparkSession, feed: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Per-committee daily totals of received filings, kept up to date as batches arrive.
 
     The running aggregate is emitted in update mode; each micro-batch's changed groups are
@@ -109,7 +109,7 @@ def daily_receipts(spark: SparkSession, feed: DataFrame, target: str, checkpoint
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # Update mode emits the new running totals of each changed group; they replace the old.
-        merge_into(spark, batch.withColumn("_batch", F.lit(batch_id)), target, keys, F.col("_batch"), buckets)
+        merge_into(spark, batch.withColumn("_batch", F.lit(batch_id)), target, keys, F.col("_batch"), batch_id)
 
     (
         agg.writeStream.outputMode("update")
@@ -120,13 +120,13 @@ def daily_receipts(spark: SparkSession, feed: DataFrame, target: str, checkpoint
         .awaitTermination()
     )
     cols = [*keys, "deliveries", "amount", "max_received_at"]
-    result = read_if_exists(spark, target)
+    result = read_merged(spark, target, keys, F.col("_batch"))
     # No micro-batch ran (an empty feed): the result is an empty table of the same columns.
     return result.select(*cols) if result is not None else agg.sparkSession.createDataFrame([], _schema_of(agg, cols))
 
 
 def upsert_contributions(
-    spark: SparkSession, contributions: DataFrame, feed: DataFrame, target: str, checkpoint: str, buckets: int = 64
+    spark: SparkSession, contributions: DataFrame, feed: DataFrame, target: str, checkpoint: str
 ) -> DataFrame:
     """Merges feed versions into the contribution table by sub_id; the latest version wins.
 
@@ -144,18 +144,15 @@ def upsert_contributions(
         F.lit(None).cast("timestamp").alias("received_at"),
         F.lit(None).cast("bigint").alias("delivery_id"),
     )
-    # The starting table is loaded once; a marker in the checkpoint folder records it, so a
-    # restart resumes merging into the table instead of resetting it.
-    marker = f"{checkpoint}/base_loaded"
-    if read_if_exists(spark, marker) is None:
-        write_bucketed(base, target, keys, buckets)
-        spark.range(1).write.mode("overwrite").parquet(marker)
+    # The starting table is loaded once; a restart goes on merging into it.
+    if not versions(spark, target):
+        add_version(spark, base, target, START, whole=True)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         latest = batch.groupBy("sub_id").agg(
             F.max_by(F.struct(*[c for c in FEED_COLUMNS if c != "sub_id"]), order).alias("_v")
         ).select("sub_id", "_v.*")
-        merge_into(spark, latest, target, keys, order, buckets)
+        merge_into(spark, latest.select(*base.columns), target, keys, order, batch_id)
 
     (
         feed.writeStream.foreachBatch(upsert)
@@ -164,14 +161,11 @@ def upsert_contributions(
         .start()
         .awaitTermination()
     )
-    cols = [*schemas.CONTRIBUTION_COLUMNS, "received_at"]
-    result = read_if_exists(spark, target)
-    # An empty starting table with an empty feed leaves no data files to read.
-    return result.select(*cols) if result is not None else spark.createDataFrame([], _schema_of(base, cols))
+    return read_merged(spark, target, keys, order).select(*schemas.CONTRIBUTION_COLUMNS, "received_at")
 
 
 def hourly_totals(
-    spark: SparkSession, feed: DataFrame, target: str, checkpoint: str, lateness: str = "6 hours", buckets: int = 16
+    spark: SparkSession, feed: DataFrame, target: str, checkpoint: str, lateness: str = "6 hours"
 ) -> DataFrame:
     """Hourly event-time totals of received donations with a watermark.
 
@@ -193,7 +187,7 @@ def hourly_totals(
                         "donation_amount")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, batch.withColumn("_batch", F.lit(batch_id)), target, ["hour_start"], F.col("_batch"), buckets)
+        merge_into(spark, batch.withColumn("_batch", F.lit(batch_id)), target, ["hour_start"], F.col("_batch"), batch_id)
 
     (
         out.writeStream.outputMode("update")
@@ -204,7 +198,7 @@ def hourly_totals(
         .awaitTermination()
     )
     cols = ["hour_start", "hour_end", "donations", "donation_amount"]
-    result = read_if_exists(spark, target)
+    result = read_merged(spark, target, ["hour_start"], F.col("_batch"))
     return result.select(*cols) if result is not None else spark.createDataFrame([], _schema_of(out, cols))
 
 

@@ -15,12 +15,14 @@ def landed_lines(spark: SparkSession, folder: str, max_files_per_trigger: int |
     """Lines of the text files landing in `folder` as a stream, with each line's file name.
 
     Lines are split on '\\n' only, so a trailing carriage return reaches the parser, which
-    drops it.
+    drops it. A large file may land as several parts in a sub-folder `file_name=<its name>`.
     """
     reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.text(folder).select(F.col("value").alias("line"), F.col("_metadata.file_name").alias("file_name"))
+    lines = reader.text(folder)
+    name = F.col("file_name").cast("string") if "file_name" in lines.columns else F.col("_metadata.file_name")
+    return lines.select(F.col("value").alias("line"), name.alias("file_name"))
 
 
 def stream_bulk_folders(

@@ -1,70 +1,86 @@
-"""Merging a batch of keyed rows into a Parquet table (upsert without a table format).
+"""Keeping a keyed Parquet table up to date from the batches of a stream.
 
-The table is partitioned by a hash bucket of its key. A batch touches some buckets; only
-those are read, merged with the batch (one winner per key by an ordering), materialized with
-checkpoint() so the plan no longer reads the files it replaces, and written back with dynamic
-partition overwrite. Replaying a batch picks the same winners, so it changes nothing.
+Each batch adds its own rows to the table as a new version, in a folder that nothing else uses,
+and then enters that folder in the table's list of versions. The entry is one small file, so it
+appears in one step: a stop at any earlier point leaves the table as it was, and the restarted
+batch starts afresh. A batch that is in the list already is not written again.
 
-The bucket count sets the rewrite granularity: a batch rewrites every bucket it touches, so
-large tables fed by small batches want many buckets. Writes use the rebalance hint, so a big
-bucket is still written by as many tasks as its size needs.
+Readers take the listed versions and keep, for every key, the row that comes last. A batch thus
+costs what it changes, not what the table holds. Now and then a version holds the whole table,
+and readers skip everything before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
 from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from donorlens.session import ensure_checkpoint_dir
-
-BUCKET = "_bucket"
-
-
-def bucket_of(keys: list[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+START = -1  # version number of the rows a table starts with; batches count from 0
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at `path`, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
 
+def versions(spark: SparkSession, path: str) -> list[Row]:
+    """The complete versions of the table at `path`, oldest first: version, folder, whole."""
+    listed = read_if_exists(spark, f"{path}/versions")
+    return sorted(listed.collect(), key=lambda v: v.version) if listed is not None else []
 
-def write_bucketed(df: DataFrame, path: str, keys: list[str], buckets: int) -> None:
-    """Writes `df` as a table partitioned by the hash bucket of `keys` (replacing the table)."""
-    (
-        df.withColumn(BUCKET, bucket_of(keys, buckets))
-        .hint("rebalance", BUCKET)
-        .write.mode("overwrite")
-        .partitionBy(BUCKET)
-        .parquet(path)
+
+def add_version(spark: SparkSession, rows: DataFrame, path: str, version: int, whole: bool = False) -> None:
+    """Adds `rows` to the table at `path`; with `whole` they replace all earlier versions."""
+    folder = f"rows/{version}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(f"{path}/{folder}")
+    entry = spark.range(1).select(
+        F.lit(version).cast("long").alias("version"), F.lit(folder).alias("folder"), F.lit(whole).alias("whole")
     )
+    entry.coalesce(1).write.mode("append").parquet(f"{path}/versions")
+
+
+def _last_per_key(rows: DataFrame, keys: list[str], order: Column) -> DataFrame:
+    others = [c for c in rows.columns if c not in keys]
+    last = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("_last"))
+    return last.select(*keys, "_last.*").select(*rows.columns)
+
+
+def _current(listed: list[Row]) -> list[Row]:
+    start = max((i for i, v in enumerate(listed) if v.whole), default=0)
+    return listed[start:]
+
+
+def read_merged(spark: SparkSession, path: str, keys: list[str], order: Column) -> DataFrame | None:
+    """The table at `path`: per key, the row with the greatest `order`. None without a version."""
+    current = _current(versions(spark, path))
+    if not current:
+        return None
+    return _last_per_key(spark.read.parquet(*[f"{path}/{v.folder}" for v in current]), keys, order)
 
 
 def merge_into(
-    spark: SparkSession, batch: DataFrame, path: str, keys: list[str], order: Column, buckets: int
+    spark: SparkSession, batch: DataFrame, path: str, keys: list[str], order: Column, version: int,
+    rewrite_every: int = 50,
 ) -> None:
-    """Upserts `batch` into the bucketed table at `path`: per key, the row with the greatest
-    `order` (evaluated on both table and batch rows) wins."""
-    ensure_checkpoint_dir(spark)
-    staged = batch.withColumn(BUCKET, bucket_of(keys, buckets))
-    table = read_if_exists(spark, path)
-    if table is not None:
-        touched = staged.select(BUCKET).distinct()
-        current = table.join(touched, BUCKET, "left_semi")
-        rows = current.unionByName(staged, allowMissingColumns=True)
-    else:
-        rows = staged
-    cols = [c for c in rows.columns if c not in keys]
-    winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), order).alias("_w")).select(*keys, "_w.*")
-    winners = winners.checkpoint(eager=True)
-    (
-        winners.hint("rebalance", BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    """Upserts `batch` into the table at `path` as version number `version`.
+
+    After `rewrite_every` versions the table is written anew as a whole. Folders of earlier
+    versions stay for readers that still use them; delete them by age outside of this library.
+    """
+    listed = versions(spark, path)
+    if any(v.version == version for v in listed):
+        return
+    current = _current(listed)
+    whole = len(current) >= rewrite_every
+    if whole:
+        table = spark.read.parquet(*[f"{path}/{v.folder}" for v in current])
+        batch = _last_per_key(table.unionByName(batch), keys, order)
+    add_version(spark, batch, path, version, whole)

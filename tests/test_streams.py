@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from donorlens.plans import streams
 from donorlens.streaming import feed as S
@@ -124,17 +125,81 @@ def test_upsert_restart_keeps_merged_updates(spark, sf001, feed_in_batches):
     assert_same_rows(out, duck(sf001), streams.STREAM_UPSERT_MASTER_SQL)
 
 
-def test_replaying_a_merge_batch_changes_nothing(spark):
-    from pyspark.sql import functions as F
+def _merged(spark, root):
+    from donorlens.streaming.merge import read_merged
 
-    from donorlens.streaming.merge import merge_into, write_bucketed
+    return sorted(tuple(r) for r in read_merged(spark, root, ["k"], F.col("at")).select("k", "v", "at").collect())
+
+
+@pytest.fixture
+def small_table(spark):
+    """A table of three rows, and a batch with one newer, one new and one outdated row."""
+    from donorlens.streaming.merge import START, add_version
 
     root = tempfile.mkdtemp(prefix="donorlens-merge-")
-    base = spark.createDataFrame([(1, "a", 0), (2, "b", 0), (3, "c", 0)], "k long, v string, version int")
-    write_bucketed(base, root, ["k"], 4)
-    batch = spark.createDataFrame([(2, "B", 5), (4, "D", 1), (3, "old", -1)], "k long, v string, version int")
-    merge_into(spark, batch, root, ["k"], F.col("version"), 4)
-    once = sorted(tuple(r) for r in spark.read.parquet(root).select("k", "v", "version").collect())
-    merge_into(spark, batch, root, ["k"], F.col("version"), 4)
-    twice = sorted(tuple(r) for r in spark.read.parquet(root).select("k", "v", "version").collect())
-    assert once == twice == [(1, "a", 0), (2, "B", 5), (3, "c", 0), (4, "D", 1)]
+    base = spark.createDataFrame([(1, "a", 0), (2, "b", 0), (3, "c", 0)], "k long, v string, at int")
+    add_version(spark, base, root, START, whole=True)
+    return root, spark.createDataFrame([(2, "B", 5), (4, "D", 1), (3, "old", -1)], "k long, v string, at int")
+
+
+def test_replaying_a_merge_batch_changes_nothing(spark, small_table):
+    from donorlens.streaming.merge import merge_into
+
+    root, batch = small_table
+    for _ in range(2):
+        merge_into(spark, batch, root, ["k"], F.col("at"), 0)
+        assert _merged(spark, root) == [(1, "a", 0), (2, "B", 5), (3, "c", 0), (4, "D", 1)]
+
+
+def test_a_merge_stopped_half_way_loses_nothing(spark, small_table, monkeypatch):
+    from donorlens.streaming import merge
+
+    root, batch = small_table
+    before = _merged(spark, root)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    # The rows are on disk when the stop comes; the entry in the list of versions is not.
+    with monkeypatch.context() as patch:
+        patch.setattr(merge.F, "lit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge.merge_into(spark, batch, root, ["k"], F.col("at"), 0)
+    assert len(os.listdir(os.path.join(root, "rows"))) == 2
+    assert _merged(spark, root) == before
+    merge.merge_into(spark, batch, root, ["k"], F.col("at"), 0)
+    assert _merged(spark, root) == [(1, "a", 0), (2, "B", 5), (3, "c", 0), (4, "D", 1)]
+
+
+def test_rewriting_the_whole_table_keeps_its_rows(spark, small_table):
+    from donorlens.streaming.merge import merge_into, versions
+
+    root, batch = small_table
+    for number in range(5):
+        own = batch.withColumn("at", F.col("at") + number)
+        merge_into(spark, own, root, ["k"], F.col("at"), number, rewrite_every=3)
+    assert [v.whole for v in versions(spark, root)] == [True, False, False, True, False, False]
+    assert _merged(spark, root) == [(1, "a", 0), (2, "B", 9), (3, "old", 3), (4, "D", 5)]
+
+
+def test_watermark_drops_the_late_row_only(spark, tmp_path):
+    """Files arrive one after the other; a job resumed in its folder takes in the new one only."""
+    from donorlens import schemas
+
+    def deliver(name, *rows):
+        blank = [None] * 21
+        df = spark.createDataFrame([(i, None, *blank) for i, _ in rows], schemas.FEED_SCHEMA)
+        times = F.create_map(*[F.lit(v) for i, at in rows for v in (i, at)])
+        df = df.withColumn("received_at", times[F.col("delivery_id")].cast("timestamp"))
+        df = df.withColumn("sub_id", F.col("delivery_id")).withColumn("transaction_amt", F.lit(10.0))
+        df.write.parquet(f"{tmp_path}/feed/filing_feed_{name}.parquet")
+
+    def totals():
+        rows = streams.stream_hourly_totals_watermark(spark, f"{tmp_path}/feed", f"{tmp_path}/run").collect()
+        return {r.hour_start.strftime("%d %H"): r.donations for r in rows}
+
+    deliver("1", (1, "2024-03-01 10:15:00"), (2, "2024-03-02 12:00:00"))
+    assert totals() == {"01 10": 1, "02 12": 1}
+    # The latest time seen is noon, so rows from before 06:00 come too late and 07:30 does not.
+    deliver("2", (3, "2024-03-02 05:10:00"), (4, "2024-03-02 07:30:00"), (2, "2024-03-02 12:00:00"))
+    assert totals() == {"01 10": 1, "02 12": 1, "02 07": 1}
