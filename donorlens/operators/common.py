@@ -44,6 +44,17 @@ def donor_donations(master: DataFrame) -> DataFrame:
     return master.where(is_donation() & has_donor())
 
 
+def left_join_known(df: DataFrame, other: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
+    """Left join on `keys` for tables in which many rows of `df` have a NULL key.
+
+    Such rows match nothing, but would all meet in one task; a hash of `spread_by` deals them out.
+    """
+    unknown = F.exists(F.array(*[F.col(k).isNull() for k in keys]), lambda null: null)
+    left = df.withColumn("_spread", F.when(unknown, F.pmod(F.xxhash64(spread_by), F.lit(4096))).otherwise(0))
+    right = other.withColumn("_spread", F.when(unknown, -1).otherwise(0).cast("long"))
+    return left.join(right, [*keys, "_spread"], "left").drop("_spread")
+
+
 def count_if(cond: Column) -> Column:
     """Number of rows where `cond` holds, as bigint."""
     return F.count_if(cond).cast("bigint")

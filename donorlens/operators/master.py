@@ -35,11 +35,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound:
     The row count is the proof of size that makes the broadcast safe; larger sides fall back
     to a shuffled join. `bound` is an optional cheaper table known to have at least as many
     rows as `df` (for a dimension reduced from a raw master file, the raw file, whose Parquet
-    row count comes from file footers without reading data).
+    row count comes from file footers without reading data); `df` is counted only beyond it.
     """
-    # A raw Parquet table counts from its row-group metadata; anything else stops early.
-    n = bound.count() if bound is not None else df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    # A raw Parquet table counts from its row-group metadata; the table itself stops early.
+    if bound is not None and bound.count() <= max_rows:
+        return F.broadcast(df)
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def committee_dimension(committee: DataFrame, candidate: DataFrame) -> DataFrame:

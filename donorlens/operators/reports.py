@@ -49,48 +49,44 @@ def overview_summary(master: DataFrame, dimensions: Sequence[str] = OVERVIEW_DIM
     )
 
 
-def party_comparison(master: DataFrame, parties: Sequence[str] = ("DEM", "REP")) -> DataFrame:
+def party_comparison(
+    master: DataFrame, parties: Sequence[str] = ("DEM", "REP"), by: Sequence[str] = ("election_year",)
+) -> DataFrame:
     """Two committee parties side by side per election year: amounts, donors and share.
 
     Columns are named after the parties in lower case: <p>_amount, <p>_donors, and
-    <first>_share = first amount / (sum of both amounts).
+    <first>_share = first amount / (sum of both amounts). `by` replaces the election year by
+    other columns. The rows are aggregated once per group, party and donor.
     """
     parties = list(parties)
-    amounts = master.groupBy("election_year").agg(
-        *[
-            F.sum(F.when(F.col(PARTY) == p, money("contribution_amt")).otherwise(F.lit(0).cast("decimal(18,2)")))
-            .alias(f"_{p}")
-            for p in parties
-        ]
-    )
-    per_donor = (
-        donor_donations(master).where(F.col(PARTY).isin(parties)).select("election_year", PARTY, *DONOR).distinct()
-    )
-    donors = per_donor.groupBy("election_year").agg(
-        *[count_if(F.col(PARTY) == p).alias(f"{p.lower()}_donors") for p in parties]
-    )
-    out = amounts.join(donors, "election_year", "left")
-    total = None
-    for p in parties:
-        total = F.col(f"_{p}") if total is None else total + F.col(f"_{p}")
-    cols = ["election_year"]
-    cols += [F.col(f"_{p}").cast("double").alias(f"{p.lower()}_amount") for p in parties]
-    cols += [F.coalesce(F.col(f"{p.lower()}_donors"), F.lit(0)).cast("bigint").alias(f"{p.lower()}_donors")
-             for p in parties]
-    cols += [ratio(F.col(f"_{parties[0]}"), total).alias(f"{parties[0].lower()}_share")]
-    return out.select(*cols)
-
-
-def contribution_trend(master: DataFrame) -> DataFrame:
-    """Monthly donation totals per party with running total and change on the previous month."""
-    monthly = donations(master).groupBy(PARTY, F.trunc("transaction_dt", "month").alias("month")).agg(
+    donor_key = F.when(is_donation() & has_donor() & F.col(PARTY).isin(parties), F.struct(*DONOR))
+    per = master.groupBy(*by, PARTY, donor_key.alias("_donor")).agg(money_sum("contribution_amt").alias("_amt"))
+    amounts = [money_sum(F.when(F.col(PARTY) == p, F.col("_amt")).otherwise(0.0)) for p in parties]
+    donors = [F.count(F.when(F.col(PARTY) == p, F.col("_donor"))) for p in parties]
+    out = per.groupBy(*by).agg(
+        *[amount.alias(f"{p.lower()}_amount") for p, amount in zip(parties, amounts)],
+        *[number.alias(f"{p.lower()}_donors") for p, number in zip(parties, donors)],
+    )
+    total = sum((F.col(f"{p.lower()}_amount") for p in parties[1:]), F.col(f"{parties[0].lower()}_amount"))
+    return out.withColumn(f"{parties[0].lower()}_share", ratio(f"{parties[0].lower()}_amount", total))
+
+
+def contribution_trend(master: DataFrame, period: str = "month", by: Sequence[str] = (PARTY,)) -> DataFrame:
+    """Monthly donation totals per party with running total and change on the previous month.
+
+    `period` may also be 'quarter' or 'year', and `by` other columns; the period column is named
+    after the period and holds its first day.
+    """
+    if period not in ("month", "quarter", "year"):
+        raise ValueError(f"period must be month, quarter or year, not {period!r}")
+    totals = donations(master).groupBy(*by, F.trunc("transaction_dt", period).alias(period)).agg(
         F.sum(money("contribution_amt")).alias("_amt")
     )
-    w = Window.partitionBy(PARTY).orderBy("month")
+    w = Window.partitionBy(*by).orderBy(period)
     prev = F.lag("_amt").over(w)
-    return monthly.select(
-        PARTY,
-        "month",
+    return totals.select(
+        *by,
+        period,
         F.col("_amt").cast("double").alias("donation_amount"),
         F.sum("_amt").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("double").alias("running_amount"),
         prev.cast("double").alias("prev_amount"),
