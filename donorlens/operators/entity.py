@@ -3,14 +3,14 @@
 Names are normalized (Unicode NFKD, combining marks removed, upper case, runs of non-letters
 to one space). Two records link when their normalized names are equal and non-empty and they
 share a five-digit ZIP or an exact (city, state). Clusters are the connected components of
-these links, found by label propagation over the record-key graph: every record starts with
-its own sub_id as label, each key takes the least label of its records, each record the least
-label of its keys, until nothing changes. The label is then the smallest sub_id of the
-cluster, a stable donor id.
+these links. Records with the same two keys always belong together, so the search runs over
+distinct pairs of keys: every pair starts with the least sub_id of its records as label, each key
+takes the least label of its pairs, each pair the least label of its keys, until nothing changes.
+The label is then the smallest sub_id of the cluster, a stable donor id.
 
 Each round is two aggregations and two joins keyed by name and ZIP or city, so a popular name
-spreads over tasks by its second key; adaptive execution splits a key that is still skewed.
-Each round's labels are checkpointed into the shared folder, which keeps the plan short.
+spreads over tasks by its second key. Each round's labels are checkpointed into the shared
+folder, which keeps the plan short.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql.functions import pandas_udf
 
 from donorlens.functions.clean import zip5
 from donorlens.functions.money import money_sum
+from donorlens.operators.common import left_join_known
 from donorlens.session import ensure_checkpoint_dir
 
 
@@ -57,55 +58,54 @@ def link_keys(records: DataFrame) -> DataFrame:
     )
 
 
-def connected_labels(nodes: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Least sub_id reachable from each record over shared keys (sub_id, _kz, _kc, label)."""
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    cur = nodes.withColumn("label", F.col("sub_id")).checkpoint()
+def connected_labels(pairs: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    """`pairs` (_kz, _kc, label) with the least label that each reaches over shared keys."""
+    ensure_checkpoint_dir(pairs.sparkSession)
+    cur = pairs.checkpoint()
     for _ in range(max_rounds):
         kz = cur.where(F.col("_kz").isNotNull()).groupBy("_kz").agg(F.min("label").alias("_lz"))
         kc = cur.where(F.col("_kc").isNotNull()).groupBy("_kc").agg(F.min("label").alias("_lc"))
-        nxt = (
-            cur.join(kz, "_kz", "left")
-            .join(kc, "_kc", "left")
-            .select(
-                "sub_id", "_kz", "_kc", F.least("label", "_lz", "_lc").alias("label"),
-                (F.least("label", "_lz", "_lc") < F.col("label")).alias("_changed"),
-            )
-            .checkpoint()
-        )
-        if nxt.where("_changed").limit(1).count() == 0:
-            return nxt.drop("_changed")
+        met = left_join_known(left_join_known(cur, kz, ["_kz"], "label"), kc, ["_kc"], "label")
+        least = F.least("label", "_lz", "_lc")
+        nxt = met.select(
+            *[c for c in pairs.columns if c != "label"], least.alias("label"), (least < F.col("label")).alias("_changed")
+        ).checkpoint()
         cur = nxt.drop("_changed")
+        if nxt.where("_changed").isEmpty():
+            return cur
     raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
 
 
-def _shared(nodes: DataFrame, key: str) -> DataFrame:
-    return nodes.where(F.col(key).isNotNull()).groupBy(key).agg((F.count(F.lit(1)) > 1).alias(f"{key}_shared"))
+def _shared(pairs: DataFrame, key: str) -> DataFrame:
+    return pairs.where(F.col(key).isNotNull()).groupBy(key).agg((F.count(F.lit(1)) > 1).alias(f"{key}_shared"))
 
 
 def donor_entity_resolution(contributions: DataFrame) -> DataFrame:
     """One row per distinct record: sub_id, norm_name, donor_id, cluster_size.
 
-    Records whose link keys no other record shares are clusters of their own; only records
-    with a shared key take part in the label propagation, so its rounds (and checkpoints)
-    cover the linkable part of the data only.
+    Records without any link key are clusters of their own, and pairs of keys that no other pair
+    shares are complete clusters; only the rest takes part in the label propagation.
     """
+    ensure_checkpoint_dir(contributions.sparkSession)
     # Rows sharing a sub_id are exact copies: distinct() over the used columns keeps one.
-    keys = link_keys(contributions.select("sub_id", "name", "zip_code", "city", "state").distinct()).checkpoint()
-    nodes = keys.select("sub_id", "_kz", "_kc")
-    flagged = nodes.join(_shared(nodes, "_kz"), "_kz", "left").join(_shared(nodes, "_kc"), "_kc", "left")
+    records = link_keys(contributions.select("sub_id", "name", "zip_code", "city", "state").distinct()).checkpoint()
+    has_key = F.col("_kz").isNotNull() | F.col("_kc").isNotNull()
+    pairs = records.where(has_key).groupBy("_kz", "_kc").agg(
+        F.min("sub_id").alias("label"), F.count(F.lit(1)).alias("_n")
+    ).checkpoint()
+    flagged = left_join_known(pairs, _shared(pairs, "_kz"), ["_kz"], "label")
+    flagged = left_join_known(flagged, _shared(pairs, "_kc"), ["_kc"], "label")
     linkable = F.coalesce("_kz_shared", F.lit(False)) | F.coalesce("_kc_shared", F.lit(False))
-    active = flagged.where(linkable).select("sub_id", "_kz", "_kc")
-    alone = flagged.where(~linkable).select("sub_id", F.col("sub_id").alias("label"))
-    labels = connected_labels(active).select("sub_id", "label").unionByName(alone)
-    sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (
-        keys.select("sub_id", "norm_name")
-        .join(labels.select("sub_id", "label"), "sub_id")
-        .join(sized, "label")
-        .select("sub_id", "norm_name", F.col("label").alias("donor_id"), "cluster_size")
+    alone = flagged.where(~linkable).select(*pairs.columns)
+    labels = connected_labels(flagged.where(linkable).select(*pairs.columns)).unionByName(alone)
+    sizes = labels.groupBy("label").agg(F.sum("_n").alias("cluster_size"))
+    found = labels.join(sizes, "label").select(
+        F.col("_kz").alias("_z"), F.col("_kc").alias("_c"), F.col("label").alias("donor_id"), "cluster_size"
     )
+    same = F.col("_kz").eqNullSafe(F.col("_z")) & F.col("_kc").eqNullSafe(F.col("_c"))
+    columns = ["sub_id", "norm_name", "donor_id", "cluster_size"]
+    own = records.where(~has_key).select("sub_id", "norm_name", F.col("sub_id").alias("donor_id"), F.lit(1).cast("bigint").alias("cluster_size"))
+    return records.where(has_key).join(found, same).select(*columns).unionByName(own)
 
 
 def donor_entity_totals(master: DataFrame, resolution: DataFrame) -> DataFrame:

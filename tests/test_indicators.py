@@ -136,3 +136,13 @@ def test_approximate_quartiles_have_the_right_rank(spark):
     flagged = anomalies.flag_unusual_amounts_approx(gifts.unionByName(far)).collect()
     assert [r.contribution_amt for r in flagged] == [1e6]
     assert abs(flagged[0].q1 - 2500) <= 100 and abs(flagged[0].q3 - 7500) <= 100
+
+
+def test_committee_statistics_reach_donations_without_a_shuffle(master):
+    from donorlens.operators.ml import amount_anomaly_scores
+
+    for df, joins in ((anomalies.flag_unusual_amounts(master), 0), (amount_anomaly_scores(master), 1)):
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+        # The one shuffled join of the score is that with the donors' own statistics.
+        assert sum(line.count("cmte_id") for line in plan.splitlines() if "SortMergeJoin" in line) == 0
+        assert plan.count("SortMergeJoin") <= joins
