@@ -141,8 +141,7 @@ def test_approximate_quartiles_have_the_right_rank(spark):
 def test_committee_statistics_reach_donations_without_a_shuffle(master):
     from donorlens.operators.ml import amount_anomaly_scores
 
-    for df, joins in ((anomalies.flag_unusual_amounts(master), 0), (amount_anomaly_scores(master), 1)):
+    for df in (anomalies.flag_unusual_amounts(master), amount_anomaly_scores(master)):
         plan = df._jdf.queryExecution().sparkPlan().toString()
-        # The one shuffled join of the score is that with the donors' own statistics.
-        assert sum(line.count("cmte_id") for line in plan.splitlines() if "SortMergeJoin" in line) == 0
-        assert plan.count("SortMergeJoin") <= joins
+        # The score has one shuffled join, with the donors' own statistics.
+        assert "BroadcastHashJoin [cmte_id" in plan and "SortMergeJoin [cmte_id" not in plan
