@@ -16,6 +16,8 @@ Plan shape (see `build_master_frame`):
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ from donorlens.operators.snapshots import latest_candidate_snapshot, latest_comm
 # three short strings (well under 100 bytes), so this bounds the broadcast near 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Columns of the committee and its candidate that the master table can carry besides their parties.
+DIMENSION_NAMES = ["cmte_name", "cand_id", "cand_name"]
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound: DataFrame | None = None) -> DataFrame:
     """`df` with a broadcast hint when it has at most `max_rows` rows, else unchanged.
@@ -43,16 +48,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def committee_dimension(committee: DataFrame, candidate: DataFrame) -> DataFrame:
-    """One row per current committee linked to a current candidate: cmte_id and both parties."""
+def committee_dimension(committee: DataFrame, candidate: DataFrame, names: Sequence[str] = ()) -> DataFrame:
+    """One row per current committee linked to a current candidate: cmte_id and both parties.
+
+    `names` adds any of the columns DIMENSION_NAMES.
+    """
     cm = latest_committee_snapshot(committee).select(
-        "cmte_id", "cand_id", C.party_bucket("cmte_pty_affiliation").alias("committee_party_affiliation")
+        "cmte_id", "cmte_name", "cand_id", C.party_bucket("cmte_pty_affiliation").alias("committee_party_affiliation")
     )
     cn = latest_candidate_snapshot(candidate).select(
-        "cand_id", C.candidate_party("cand_pty_affiliation").alias("cand_party_affiliation")
+        "cand_id", "cand_name", C.candidate_party("cand_pty_affiliation").alias("cand_party_affiliation")
     )
     return cm.join(cn, "cand_id", "inner").select(
-        "cmte_id", "committee_party_affiliation", "cand_party_affiliation"
+        "cmte_id", "committee_party_affiliation", "cand_party_affiliation", *names
     )
 
 
@@ -144,10 +152,11 @@ def build_master_frame(
 
     Every contribution row that survives both joins and the date and election-year filters
     gives one master row; repeated rows all stay. `extra_columns` appends raw contribution
-    columns (for example 'memo_text') after the 24.
+    columns (for example 'memo_text') or any of DIMENSION_NAMES after the 24.
     """
+    names = [c for c in extra_columns or [] if c in DIMENSION_NAMES]
     # The dimension has at most one row per committee row, so the raw committee table bounds it.
-    dim = broadcast_if_small(committee_dimension(committee, candidate), max_broadcast_rows, bound=committee)
+    dim = broadcast_if_small(committee_dimension(committee, candidate, names), max_broadcast_rows, bound=committee)
     fact = valid_contributions(contributions, first_year, last_year, keep_unknown_years)
     joined = fact.join(dim, "cmte_id", "inner")
     return master_columns(joined, first_year, last_year, keep_unknown_years, extra_columns)

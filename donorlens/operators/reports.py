@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from donorlens import codes
+from donorlens.functions.clean import decode_state
 from donorlens.functions.money import money, money_sum, ratio
 from donorlens.operators.common import DONOR, count_if, donations, donor_donations, has_donor, is_donation, is_refund
 
@@ -173,6 +174,31 @@ def candidate_fundraising_totals(master: DataFrame, links: DataFrame) -> DataFra
     )
 
 
+def candidate_out_of_state_share(master: DataFrame, links: DataFrame) -> DataFrame:
+    """Per congressional candidate: donations from the home state, from elsewhere and from unknown states.
+
+    Candidates whose office belongs to no single state (the presidency) are left out. Master rows
+    are aggregated per committee and state before they meet the committee-candidate links.
+    """
+    def unknown(state: str) -> F.Column:
+        return F.col(state).contains("UNKNOWN")
+
+    per = donations(master).groupBy("cmte_id", "state").agg(money_sum("contribution_amt").alias("_amt"))
+    homes = links.select("cmte_id", "cand_id", "cand_name", decode_state("cand_office_st").alias("home_state"))
+    at_home = F.col("state") == F.col("home_state")
+
+    def total(where: F.Column) -> F.Column:
+        return F.coalesce(money_sum(F.when(where, F.col("_amt"))), F.lit(0.0))
+
+    sums = per.join(homes.where(~unknown("home_state")), "cmte_id").groupBy("cand_id", "cand_name", "home_state").agg(
+        total(~unknown("state") & at_home).alias("home_amount"),
+        total(~unknown("state") & ~at_home).alias("other_amount"),
+        total(unknown("state")).alias("unknown_amount"),
+    )
+    known = F.col("home_amount") + F.col("other_amount")
+    return sums.withColumn("out_of_state_share", ratio(F.col("other_amount"), known))
+
+
 def committee_donor_totals(master: DataFrame) -> DataFrame:
     """Per (cmte_id, donor): donation amount (DECIMAL `_amt`) and donation count."""
     return donor_donations(master).groupBy("cmte_id", *DONOR).agg(
@@ -288,8 +314,12 @@ def small_dollar_share(master: DataFrame, threshold: float = 200.00) -> DataFram
 
 
 def earmark_conduit_flows(master: DataFrame, earmark_codes: Sequence[str] = codes.EARMARK_CODES) -> DataFrame:
-    """Earmarked donations per conduit (other_id), recipient committee and election year."""
-    rows = donations(master).where(F.col("transaction_tp").isin(list(earmark_codes)) & F.col("other_id").isNotNull())
+    """Earmarked donations per conduit (other_id), recipient committee and election year.
+
+    Donations whose record names no conduit are left out.
+    """
+    named = F.col("other_id") != F.lit(codes.OTHER_ID_MISSING)
+    rows = donations(master).where(F.col("transaction_tp").isin(list(earmark_codes)) & named)
     donor_key = F.when(has_donor(), F.struct(*DONOR))
     per = rows.groupBy("other_id", "cmte_id", "election_year", donor_key.alias("_donor")).agg(
         F.count(F.lit(1)).alias("_n"), F.sum(money("contribution_amt")).alias("_amt")

@@ -17,13 +17,16 @@ TYPED_SCHEMAS = {
 }
 
 
-def ingest_lines(spark: SparkSession, bulk_lines: DataFrame, target: str) -> dict[str, DataFrame]:
+def ingest_lines(
+    spark: SparkSession, bulk_lines: DataFrame, target: str, quoted: bool = True
+) -> dict[str, DataFrame]:
     """Parses the bulk lines into the three typed tables and writes each as Parquet under
-    `target`, replacing earlier output; returns the tables as read back.
+    `target`, replacing earlier output; returns the tables as read back. Without `quoted`,
+    double quotes are ordinary characters.
 
     A rerun after a stop simply rewrites all three, so the result never mixes runs.
     """
-    tables = bulk.parse_bulk_lines(bulk_lines)
+    tables = bulk.parse_bulk_lines(bulk_lines, quoted)
     out = {}
     for name, df in tables.items():
         path = f"{target}/{name}"
@@ -47,6 +50,16 @@ def malformed_line_report(spark: SparkSession, tables_dir: str, target: str | No
     return spark.read.parquet(target)
 
 
+def reconcile_bulk_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Loads the raw lines with quotes as ordinary characters, quarantines malformed lines, and
+    returns per file what was read, loaded, malformed and changed by quote handling."""
+    target = target or tables_path(spark, tables_dir, "literal_load")
+    lines = read_table(spark, tables_dir, "bulk_lines")
+    ingest_lines(spark, lines, f"{target}/typed", quoted=False)
+    writers.overwrite_parquet(bulk.malformed_lines(lines), f"{target}/quarantine")
+    return bulk.reconcile_files(lines)
+
+
 def refresh_master_from_files(
     spark: SparkSession,
     tables_dir: str,

@@ -8,7 +8,7 @@ from donorlens.operators import reports as R
 from donorlens.operators.quality import committee_candidate_links
 from donorlens.operators.snapshots import latest_candidate_snapshot, latest_committee_snapshot
 from donorlens.plans.master import master_frame
-from donorlens.plans.sqltext import LATEST_CANDIDATE_SQL, LATEST_COMMITTEE_SQL, with_master
+from donorlens.plans.sqltext import LATEST_CANDIDATE_SQL, LATEST_COMMITTEE_SQL, state_name_sql, with_master
 from donorlens.session import read_table
 
 _D = "CAST(contribution_amt AS DECIMAL(18,2))"
@@ -149,7 +149,7 @@ EARMARK_CONDUIT_FLOWS_SQL = with_master(f"""
 SELECT other_id AS conduit_id, cmte_id, election_year, COUNT(*) AS donations,
        CAST(SUM({_D}) AS DOUBLE) AS donation_amount,
        COUNT(DISTINCT CASE WHEN name <> 'UNIDENTIFIED' THEN (name, zip_code) END) AS donors
-FROM master WHERE contribution_amt > 0 AND transaction_tp = '15E' AND other_id IS NOT NULL GROUP BY 1, 2, 3
+FROM master WHERE contribution_amt > 0 AND transaction_tp = '15E' AND other_id <> 'Individual' GROUP BY 1, 2, 3
 """)
 
 CYCLE_TOTALS_BY_PARTY_SQL = with_master(f"""
@@ -243,6 +243,29 @@ def earmark_conduit_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.earmark_conduit_flows(master_frame(spark, tables_dir))
 
 
+CANDIDATE_OUT_OF_STATE_SHARE_SQL = with_master(f"""
+, homes AS (SELECT cm.cmte_id, cn.cand_id, cn.cand_name, {state_name_sql("cn.cand_office_st")} AS home_state
+            FROM ({LATEST_COMMITTEE_SQL}) cm JOIN ({LATEST_CANDIDATE_SQL}) cn ON cm.cand_id = cn.cand_id),
+s AS (SELECT cand_id, cand_name, home_state,
+             COALESCE(CAST(SUM({_D}) FILTER (WHERE state = home_state) AS DOUBLE), 0) AS home_amount,
+             COALESCE(CAST(SUM({_D}) FILTER (WHERE state <> home_state AND state NOT LIKE '%UNKNOWN%') AS DOUBLE), 0)
+               AS other_amount,
+             COALESCE(CAST(SUM({_D}) FILTER (WHERE state LIKE '%UNKNOWN%') AS DOUBLE), 0) AS unknown_amount
+      FROM master JOIN homes USING (cmte_id)
+      WHERE contribution_amt > 0 AND home_state NOT LIKE '%UNKNOWN%' GROUP BY 1, 2, 3)
+SELECT *, other_amount / NULLIF(home_amount + other_amount, 0) AS out_of_state_share FROM s
+""")
+
+
+def candidate_out_of_state_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each congressional candidate's money comes from outside the candidate's state."""
+    links = committee_candidate_links(
+        latest_committee_snapshot(read_table(spark, tables_dir, "committee_master")),
+        latest_candidate_snapshot(read_table(spark, tables_dir, "candidate_master")),
+    )
+    return R.candidate_out_of_state_share(master_frame(spark, tables_dir), links)
+
+
 def cycle_totals_by_party(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Donations per two-year cycle of the contribution date and party bucket, with share of the cycle."""
     return R.cycle_totals_by_party(master_frame(spark, tables_dir))

@@ -15,6 +15,10 @@ def _case_map(expr: str, mapping: dict[str, str], default: str) -> str:
     return f"CASE {expr} {whens} ELSE {default} END"
 
 
+def state_name_sql(expr: str) -> str:
+    return _case_map(expr, codes.STATE_NAMES, "'OTHER / UNKNOWN'")
+
+
 def _in(values: list[str]) -> str:
     return "(" + ", ".join(f"'{v}'" for v in values) + ")"
 
@@ -51,7 +55,7 @@ SELECT
   CASE WHEN {_ENTITY} IN {_in(codes.ENTITY_KEPT)} THEN {_ENTITY} ELSE 'OTHERS' END AS entity_tp,
   COALESCE(c.name, 'UNIDENTIFIED') AS name,
   COALESCE(c.city, 'UNIDENTIFIED') AS city,
-  {_case_map('c.state', codes.STATE_NAMES, "'OTHER / UNKNOWN'")} AS state,
+  {state_name_sql("c.state")} AS state,
   COALESCE(c.zip_code, 'ANONYMOUS') AS zip_code,
   COALESCE(c.employer, 'Unknown') AS employer,
   COALESCE(c.occupation, 'Unknown') AS occupation,

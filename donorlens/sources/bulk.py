@@ -15,11 +15,14 @@ parse let through.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from donorlens import schemas
+from donorlens.functions.money import money_sum
 
 DATASET_FIELDS = {
     "indiv": schemas.CONTRIBUTION_FIELDS,
@@ -101,8 +104,8 @@ def parse_bulk_lines(bulk_lines: DataFrame, quoted: bool = True) -> dict[str, Da
     }
 
 
-def malformed_lines(bulk_lines: DataFrame) -> DataFrame:
-    """Lines that do not fit their dataset's schema, with the first reason that applies.
+def malformed_reason() -> Column:
+    """Why a row of `bulk_lines` does not fit its dataset's schema: the first reason that applies, or NULL.
 
     Fields are split on every '|' (quotes are ordinary characters here). Reasons, in order:
     blank, header, short, long, quote, bad_number.
@@ -119,7 +122,7 @@ def malformed_lines(bulk_lines: DataFrame) -> DataFrame:
         return (f != "") & ~f.rlike(_DECIMAL)
 
     bad_number = F.when(ds == "indiv", bad(15) | bad(18) | bad(21)).when(ds == "cn", bad(4)).otherwise(F.lit(False))
-    reason = (
+    return (
         F.when(line == "", "blank")
         .when(F.upper(F.try_element_at(fields, F.lit(1))) == first_name, "header")
         .when(n < expected, "short")
@@ -127,11 +130,60 @@ def malformed_lines(bulk_lines: DataFrame) -> DataFrame:
         .when(F.exists(fields, lambda f: f.startswith('"')), "quote")
         .when(F.coalesce(bad_number, F.lit(False)), "bad_number")
     )
+
+
+def malformed_lines(bulk_lines: DataFrame) -> DataFrame:
+    """Lines that do not fit their dataset's schema, with the reason and their number of fields."""
+    n = F.size(F.split(strip_line(F.col("line")), r"\|", -1))
     return bulk_lines.select(
-        "line_no", "dataset", "file_name", reason.alias("reason"), n.cast("int").alias("field_count")
+        "line_no", "dataset", "file_name", malformed_reason().alias("reason"), n.cast("int").alias("field_count")
     ).where(F.col("reason").isNotNull())
 
 
+def reconcile_files(bulk_lines: DataFrame) -> DataFrame:
+    """Per file: its lines, loaded and malformed rows, and what quote handling changes.
+
+    Each line is parsed both ways side by side, so that no join is needed: with quoted fields, and
+    with quotes as ordinary characters. NULL equals NULL and NaN equals NaN in the comparison.
+    """
+    parts = []
+    for dataset, fields in DATASET_FIELDS.items():
+        line = strip_line(F.col("line"))
+        both = bulk_lines.where(F.col("dataset") == dataset).select(
+            "dataset", "file_name", (line != "").alias("_loaded"), malformed_reason().alias("_reason"),
+            split_fields(line, True).alias("_q"), split_fields(line, False).alias("_l"),
+        )
+
+        def value(reading: str, i: int, dtype: T.DataType) -> Column:
+            return typed_field(F.try_element_at(reading, F.lit(i + 1)), dtype)
+
+        same = F.lit(True)
+        for i, (_, dtype) in enumerate(fields):
+            same = same & value("_q", i, dtype).eqNullSafe(value("_l", i, dtype))
+        amount = next((i for i, (name, _) in enumerate(fields) if name == "transaction_amt"), None)
+        amounts = [
+            (F.lit(None).cast("double") if amount is None else F.when(F.col("_loaded"), value(r, amount, T.DoubleType())))
+            for r in ("_q", "_l")
+        ]
+        parts.append(both.select(
+            "dataset", "file_name", "_loaded", "_reason", (~same).alias("_changed"),
+            amounts[0].alias("_default"), amounts[1].alias("_literal"),
+        ))
+    rows = reduce(DataFrame.unionAll, parts)
+
+    def total(amount: str) -> Column:
+        return F.when(F.col("dataset") == "indiv", F.coalesce(money_sum(amount), F.lit(0.0)))
+
+    return rows.groupBy("dataset", "file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if("_loaded").alias("loaded_rows"),
+        F.count("_reason").alias("malformed_lines"),
+        F.count_if(F.col("_loaded") & F.col("_changed")).alias("quote_changed_rows"),
+        total("_default").alias("amount_default"),
+        total("_literal").alias("amount_literal"),
+    )
+
+
 def read_bulk_files(spark, paths: list[str] | str, dataset: str) -> DataFrame:
     """Typed rows of one dataset read straight from its raw text files.
 

@@ -41,6 +41,11 @@ def add_version(spark: SparkSession, rows: DataFrame, path: str, version: int, w
     """Adds `rows` to the table at `path`; with `whole` they replace all earlier versions."""
     folder = f"rows/{version}-{uuid.uuid4().hex[:12]}"
     rows.write.parquet(f"{path}/{folder}")
+    list_version(spark, path, version, folder, whole)
+
+
+def list_version(spark: SparkSession, path: str, version: int, folder: str, whole: bool = False) -> None:
+    """Enters a completely written folder in the list of versions, in one step."""
     entry = spark.range(1).select(
         F.lit(version).cast("long").alias("version"), F.lit(folder).alias("folder"), F.lit(whole).alias("whole")
     )
@@ -53,14 +58,15 @@ def _last_per_key(rows: DataFrame, keys: list[str], order: Column) -> DataFrame:
     return last.select(*keys, "_last.*").select(*rows.columns)
 
 
-def _current(listed: list[Row]) -> list[Row]:
+def current_versions(listed: list[Row]) -> list[Row]:
+    """The versions that make up the table: the last whole one and what came after it."""
     start = max((i for i, v in enumerate(listed) if v.whole), default=0)
     return listed[start:]
 
 
 def read_merged(spark: SparkSession, path: str, keys: list[str], order: Column) -> DataFrame | None:
     """The table at `path`: per key, the row with the greatest `order`. None without a version."""
-    current = _current(versions(spark, path))
+    current = current_versions(versions(spark, path))
     if not current:
         return None
     return _last_per_key(spark.read.parquet(*[f"{path}/{v.folder}" for v in current]), keys, order)
@@ -78,7 +84,7 @@ def merge_into(
     listed = versions(spark, path)
     if any(v.version == version for v in listed):
         return
-    current = _current(listed)
+    current = current_versions(listed)
     whole = len(current) >= rewrite_every
     if whole:
         table = spark.read.parquet(*[f"{path}/{v.folder}" for v in current])

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["contributions", "committee_master", "candidate_master", "bulk_lines", "filing_feed", "review_labels"]
+TABLES = ["contributions", "committee_master", "candidate_master", "bulk_lines", "filing_feed", "review_labels", "voter_register"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
