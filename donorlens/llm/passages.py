@@ -72,8 +72,8 @@ def _least(values: np.ndarray, n: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (n - width)], values[n - width :]) if width < n else values
 
 
-FILED = "anchor long, doc_id long, first int, n int, windows binary"
-_FILED = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int32()), ("n", pa.int32()), ("windows", pa.binary())])
+FILED = "anchor int, doc_id long, first int, n int, windows binary"
+_FILED = pa.schema([("anchor", pa.int32()), ("doc_id", pa.int64()), ("first", pa.int32()), ("n", pa.int32()), ("windows", pa.binary())])
 
 
 def _batches_of(texts: list[bytes]) -> Iterator[tuple[int, int]]:
@@ -112,12 +112,13 @@ def _filed_windows(window: int):
         earliest = np.empty(len(order), np.int64)
         earliest[order] = np.repeat(doc[order][leads], np.diff(np.append(leads, len(order))))
         settled = doc > earliest
-        packed = windows.astype(np.uint32).view(np.uint8)
-        offsets = np.append(new, len(at)).astype(np.int32) * 4
+        packed = windows.view(np.uint8)
+        offsets = np.append(new, len(at)).astype(np.int32) * 8
         stored = pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer(offsets), pa.py_buffer(packed)])
         stored = pa.compute.if_else(pa.array(settled), pa.scalar(None, pa.binary()), stored)
         # Settled rows need no company: they are spread by document.
-        key = np.where(settled, _mixed(doc.astype(np.uint64)), anchors[new]).view(np.int64)
+        # Half an anchor is enough to make equal windows meet; windows are compared by their whole hash.
+        key = np.where(settled, _mixed(doc.astype(np.uint64)), anchors[new]).astype(np.uint32).view(np.int32)
         return pa.RecordBatch.from_arrays(
             [pa.array(key), pa.array(doc), pa.array(first.astype(np.int32)), pa.array(counts.astype(np.int32)), stored], schema=_FILED
         )
@@ -147,7 +148,7 @@ def _known_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     def known(rows: pa.Table) -> pa.RecordBatch:
         anchor, doc, first, n = (rows.column(i).to_numpy() for i in range(4))
         row = np.repeat(np.arange(len(n)), n)
-        windows = np.frombuffer(b"".join(rows.column(4).to_pylist()), np.uint32)
+        windows = np.frombuffer(b"".join(rows.column(4).to_pylist()), np.uint64)
         place = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
         order = np.lexsort((doc[row], windows, anchor[row]))
         a, w, d = anchor[row][order], windows[order], doc[row][order]
@@ -179,7 +180,8 @@ def _known_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             whole = pa.concat_tables([*held, rows.slice(0, cut)])
             keys = whole.column(0).to_numpy()
             same = np.concatenate([[False], keys[1:] == keys[:-1], [False]])
-            yield known(whole.filter(pa.array(same[1:] | same[:-1])))
+            if same.any():
+                yield known(whole.filter(pa.array(same[1:] | same[:-1])))
             held = []
         held.append(rows.slice(cut))
     if held:

@@ -86,6 +86,12 @@ def test_passages_of_earlier_documents(docs, nothing, texts):
     assert passages.repeated_spans(nothing).count() == 0
 
 
+def test_different_windows_around_a_shared_passage(spark):
+    # Every text ends in a word of its own, so no window repeats although all share twelve words.
+    text = F.concat(F.lit("a passage of twelve words that each of these texts begins with "), F.col("id").cast("string"))
+    assert passages.repeated_spans(spark.range(300_000).select(F.col("id").alias("doc_id"), text.alias("text"))).count() == 0
+
+
 def test_benchmark_passages(spark, docs, nothing, texts):
     words = lambda t: decontamination.words_of((t or "").encode())
     long_ = [t for t in texts if t and 30 < len(t.split()) < 90]
