@@ -1,11 +1,13 @@
 """Toxicity by the nearest labelled examples under TF-IDF cosine.
 
-Terms are word beginnings, so that an insult is known in all its endings. The vocabulary holds
-those whose presence differs clearly between toxic and other examples; their inverse document frequencies come from the whole corpus. Examples are stored in an
-inverted index cut into blocks with the largest weight of each word per block. For a document,
-these maxima bound what any example of a block can reach, so blocks are read best first and
-most are never opened, yet the nearest examples are exact. Their similarity-weighted votes give
-the score, and the examples themselves are the evidence.
+Terms are word beginnings, so that an insult is known in all its endings. Every term of the
+examples is indexed. It weighs by its inverse document frequency in the whole corpus and by how
+far its presence differs between toxic and other examples, so that texts are near by what makes
+them toxic rather than by their topic, and yet a rare insult counts where nothing stronger
+stands. For a document, terms are read strongest first from an inverted index. The largest weight
+of each term in each block of examples bounds what the unread terms can add, so most examples
+are never scored in full, yet the nearest are exact. Their similarity-weighted votes give the
+score, and the examples themselves are the evidence.
 """
 
 from __future__ import annotations
@@ -22,9 +24,9 @@ from donorlens.llm.columns import arrow_column, raw_texts
 from donorlens.llm.labels import labelled_sample
 from donorlens.llm.words import words_of
 
-BLOCK = 64
-MAX_TERMS = 1024
-LEAST_CHI2 = 35.0
+BLOCK = 256
+COMMON = 12  # a term is common if more than one example in so many holds it
+FEW = 128  # examples that are sooner scored one by one than by reading on
 HEAD, LONGEST = 4, 8  # bytes of a word that a term may have
 
 
@@ -36,55 +38,93 @@ def terms_of(word: bytes) -> list[bytes]:
 class ExampleIndex:
     """Labelled examples as unit TF-IDF vectors in a block-max inverted index."""
 
-    def __init__(self, terms: list[bytes], idf: np.ndarray, examples: list[tuple[int, int, float, dict[int, int]]]):
-        """`examples`: doc_id, label, weight, and counts by term number."""
+    def __init__(self, terms: list[bytes], weights: np.ndarray, examples: list[tuple[int, int, float, np.ndarray, np.ndarray]]):
+        """`weights`: by term. `examples`: doc_id, label, weight, term numbers and their counts."""
         self.terms = {term: i for i, term in enumerate(terms)}
-        self.heads = {term[:HEAD] for term in terms}
-        self.idf = idf
-        vectors = [(doc, label, weight, *self._vector(counts)) for doc, label, weight, counts in examples if counts]
-        # Examples led by the same word share blocks, which keeps the block maxima apart.
+        # The term that is one byte shorter, or -1: all beginnings of a term are terms.
+        self.shorter = np.array([self.terms.get(t[:-1], -1) if len(t) > HEAD else -1 for t in terms], np.int32)
+        self.term_weights = weights
+        vectors = [(doc, label, weight, own, self._unit(own, counts)) for doc, label, weight, own, counts in examples if len(own)]
+        # Examples led by the same term share blocks, which keeps the block maxima apart.
         vectors.sort(key=lambda v: (int(v[3][np.argmax(v[4])]), v[0]))
-        blocks = -(-len(vectors) // BLOCK)
         self.ids = np.array([v[0] for v in vectors], np.int64)
         self.labels = np.array([v[1] for v in vectors], float)
         self.weights = np.array([v[2] for v in vectors], float)
-        self.postings = np.zeros((len(terms), blocks, BLOCK), np.float32)
-        for i, (_, _, _, own, values) in enumerate(vectors):
-            self.postings[own, i // BLOCK, i % BLOCK] = values
-        self.largest = self.postings.max(axis=2, initial=0)
+        self.vectors = [v[3:] for v in vectors]
+        places = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(v[3]) for v in vectors])
+        own = np.concatenate([np.array([], np.int32), *(v[3] for v in vectors)])
+        values = np.concatenate([np.array([], np.float32), *(v[4] for v in vectors)])
+        order = np.argsort(own, kind="stable")
+        self.starts = np.searchsorted(own[order], np.arange(len(terms) + 1))
+        self.places, self.values = places[order], values[order]
+        # Terms that many examples hold are also kept as full rows, which are faster to add up.
+        common = np.flatnonzero(np.diff(self.starts) * COMMON > len(vectors))
+        self.row = np.full(len(terms), -1, np.int32)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), len(vectors)), np.float32)
+        full = self.row[own] >= 0
+        self.rows[self.row[own[full]], places[full]] = values[full]
+        self.largest = np.zeros((len(terms), -(-len(vectors) // BLOCK)), np.float32)
+        np.maximum.at(self.largest, (own, places // BLOCK), values)
         # What the examples without any term say about documents without any.
-        silent = [(label, weight) for _, label, weight, counts in examples if not counts]
+        silent = [(label, weight) for _, label, weight, own, _ in examples if not len(own)]
         self.silent = (sum(y * w for y, w in silent) + 0.5) / (sum(w for _, w in silent) + 1)
 
-    def _vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        own = np.array(sorted(counts))
-        values = (1 + np.log([counts[t] for t in own.tolist()])) * self.idf[own]
-        return own, values / np.linalg.norm(values)
-
-    def counts(self, text: bytes | None) -> dict[int, int]:
-        heads, found = self.heads, Counter()
-        for word in words_of(text):
-            if word[:HEAD] in heads:
-                found.update(self.terms[t] for t in terms_of(word) if t in self.terms)
-        return found
-
-    def nearest(self, counts: dict[int, int], k: int) -> list[tuple[float, int]]:
+    def _unit(self, own: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        values = (1 + np.log(counts)) * self.term_weights[own]
+        return (values / np.linalg.norm(values)).astype(np.float32)
+
+    def counts(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the terms in a text, ascending, and how often each occurs."""
+        longest: list[int] = []
+        times: list[int] = []
+        for word, n in Counter([word[:LONGEST] for word in words_of(text)]).items():
+            i = self.terms.get(word)
+            while i is None and len(word) > HEAD:
+                word = word[:-1]
+                i = self.terms.get(word)
+            if i is not None:
+                longest.append(i)
+                times.append(n)
+        own, counts = [np.array(longest, np.int32)], [np.array(times, np.int32)]
+        while len(own[-1]):
+            up = self.shorter[own[-1]]
+            own.append(up[up >= 0])
+            counts.append(counts[-1][up >= 0])
+        terms, at = np.unique(np.concatenate(own), return_inverse=True)
+        return terms, np.bincount(at, np.concatenate(counts), len(terms)).astype(np.int32)
+
+    def nearest(self, own: np.ndarray, counts: np.ndarray, k: int) -> list[tuple[float, int]]:
         """The `k` examples of largest cosine as (cosine, place), largest first, ties to the first."""
-        own, values = self._vector(counts)
-        bounds = values @ self.largest[own]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1][0] - 1e-6:
+        values = self._unit(own, counts)
+        bounds = values[:, None] * self.largest[own]
+        order = np.argsort(-bounds.max(axis=1, initial=0), kind="stable")
+        own, values, bounds = own[order], values[order], bounds[order]
+        scores, read, step = np.zeros(len(self.ids)), 0, 16
+        while True:
+            terms, parts = own[read : read + step], values[read : read + step]
+            rows = self.row[terms]
+            scores += parts[rows >= 0] @ self.rows[rows[rows >= 0]]
+            terms, parts = terms[rows < 0], parts[rows < 0]
+            sizes = self.starts[terms + 1] - self.starts[terms]
+            at = np.arange(sizes.sum()) + np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes)
+            scores += np.bincount(self.places[at], self.values[at] * np.repeat(parts, sizes), len(scores))
+            read, step = read + step, step * 2
+            least = np.partition(scores, -k)[-k] if len(scores) > k else 0
+            reach = scores + np.repeat(bounds[read:].sum(axis=0), BLOCK)[: len(scores)]
+            near = np.flatnonzero((reach >= least - 1e-5) & (reach > 0))
+            if read >= len(own) or len(near) <= max(FEW, k):
                 break
-            scores = values @ self.postings[own, block]
-            hits = np.flatnonzero(scores > 0)
-            best += [(float(scores[i]), block * BLOCK + i) for i in hits.tolist()]
-            best = sorted(best, key=lambda b: (-b[0], b[1]))[:k]
-        return best
+        if read < len(own):
+            dense = np.zeros(len(self.term_weights), np.float32)
+            dense[own] = values
+            scores[near] = [dense[terms] @ weights for terms, weights in (self.vectors[i] for i in near.tolist())]
+        best = near[np.lexsort((near, -scores[near]))][:k]
+        return [(float(scores[i]), i) for i in best.tolist() if scores[i] > 0]
 
     def score(self, text: bytes | None, k: int) -> tuple[float, list[int]]:
-        counts = self.counts(text)
-        near = self.nearest(counts, k) if counts else []
+        own, counts = self.counts(text)
+        near = self.nearest(own, counts, k) if len(own) else []
         if not near:
             return self.silent, []
         places = [i for _, i in near]
@@ -102,13 +142,13 @@ def _term_counts(index: ExampleIndex):
     """Documents holding each term, summed over a whole task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, n = Counter(), 0
+        found, n = np.zeros(len(index.terms), np.int64), 0
         for batch in batches:
             for text in raw_texts(batch.column(0)):
                 n += 1
-                found.update(index.counts(text).keys())
-        rows = [(-1, n), *found.items()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["term", "n"])
+                found[index.counts(text)[0]] += 1
+        held = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(held, -1)), pa.array(np.append(found[held], n))], ["term", "n"])
 
     return run
 
@@ -122,26 +162,30 @@ def example_index(docs: DataFrame, labels: DataFrame, per_class: int = 1500) ->
     # Chi-square of the two-by-two table of label and presence.
     a, n, size = F.col("a"), F.col("n"), F.lit(float(max(1, toxic + clean)))
     chi2 = size * (a * (clean + a - n) - (n - a) * (toxic - a)) ** 2 / (F.lit(float(max(1, toxic * clean))) * n * (size - n + 1e-9))
-    rows = held.withColumn("chi2", chi2).where(F.col("chi2") >= LEAST_CHI2).orderBy(F.desc("chi2"), "term").limit(MAX_TERMS).collect()
-    terms = [bytes(r["term"]) for r in rows]
+    rows = held.select("term", chi2.alias("chi2")).orderBy("term").toArrow()
+    terms = [bytes(t) for t in rows["term"].to_pylist()]
     index = ExampleIndex(terms, np.ones(len(terms)), [])
-    found = docs.select("text").mapInArrow(_term_counts(index), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
-    frequency = {r["term"]: r["n"] for r in found}
-    idf = np.array([np.log((1 + frequency.get(-1, 0)) / (1 + frequency.get(i, 0))) + 1 for i in range(len(terms))])
+    found = docs.select("text").mapInArrow(_term_counts(index), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(len(terms) + 1)  # the last is the number of documents
+    frequency[found["term"].to_numpy()] = found["n"].to_numpy()
+    idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
+    # A term that has nothing to do with the label has a chi-square of 1 on average.
+    weights = idf * (1 + rows["chi2"].to_numpy())
 
-    @arrow_column(pa.list_(pa.struct([("term", pa.int32()), ("n", pa.int32())])))
-    def counted(texts: pa.Array) -> list[list[dict]]:
-        return [[{"term": t, "n": n} for t, n in index.counts(text).items()] for text in raw_texts(texts)]
+    @arrow_column(pa.struct([("terms", pa.binary()), ("counts", pa.binary())]))
+    def counted(texts: pa.Array) -> list[dict]:
+        found = (index.counts(text) for text in raw_texts(texts))
+        return [{"terms": own.astype(np.int32).tobytes(), "counts": counts.tobytes()} for own, counts in found]
 
-    examples = sample.select("doc_id", "label", "weight", counted("text").alias("terms")).orderBy("doc_id").collect()
-    return ExampleIndex(terms, idf, [(r["doc_id"], r["label"], r["weight"], {t["term"]: t["n"] for t in r["terms"]}) for r in examples])
+    examples = sample.select("doc_id", "label", "weight", counted("text").alias("c")).select("doc_id", "label", "weight", "c.*").orderBy("doc_id").collect()
+    return ExampleIndex(terms, weights, [(*r[:3], np.frombuffer(r["terms"], np.int32), np.frombuffer(r["counts"], np.int32)) for r in examples])
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, neighbours: int = 15, per_class: int = 1500):
     """A column function from texts to struct<score, evidence>.
 
     `score` runs from 0 to 1 (how likely is label 1?), `evidence` lists the doc_ids of the nearest
-    examples. A text without any word of the vocabulary, as null and empty texts, gets the share
+    examples. A text without any term of the examples, as null and empty texts, gets the share
     of label 1 among examples without any, and no evidence; without labels that is 0.5.
     """
     shared = docs.sparkSession.sparkContext.broadcast(example_index(docs, labels, per_class))

@@ -258,3 +258,16 @@ def test_models_on_held_out_documents_and_without_labels(spark, nothing):
     assert {r.s for r in docs.select(toxicity.learn_toxicity(docs, none)("text")["score"].alias("s")).collect()} == {0.5}
     assert nothing.select(toxicity.learn_toxicity(nothing, none)("text")).count() == 0
     assert nothing.select(pii.find_personal_data(nothing)("text")).count() == 0
+
+
+def test_rare_insults_are_known(spark):
+    # Made-up texts: each of twenty made-up insults stands in six of the hundred and twenty toxic ones.
+    rng = random.Random(8)
+    rows = []
+    for i in range(480):
+        words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(30)]
+        rows.append((i, " ".join([*words, f"{'qrstuvwxyz'[i // 4 % 10]}{'mn'[i // 40 % 2]}umpf"] if i % 4 == 0 else words), int(i % 4 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    score = toxicity.learn_toxicity(table.drop("label"), table.where("doc_id >= 80").select("doc_id", "label"))("text")["score"]
+    found = {r.doc_id: r.s for r in table.where("doc_id < 80").select("doc_id", score.alias("s")).collect()}
+    assert all((found[i] >= 0.3) == bool(y) for i, _, y in rows[:80] if y)
