@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.llm.columns import arrow_column, raw_texts
+from donorlens.llm.staging import staged
 from donorlens.llm.words import WORD, words_of
 
 BLOCK_WORDS = 200_000
@@ -145,24 +146,27 @@ def benchmark_indexes(benchmark: DataFrame, window: int = 10, block_words: int =
         yield PassageIndex(block, window)
 
 
-SPANS = "doc_id long, n_words long, spans array<struct<start:int,end:int>>, items array<string>"
+FOUND = "n_words long, spans array<struct<start:int,end:int>>, items array<string>"
+SPANS = f"doc_id long, {FOUND}"
 _SPAN = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 def _match(shared):
+    """What the texts in the last column hold, behind the other columns."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         for batch in batches:
             sizes, spans, items = [], [], []
-            for text in raw_texts(batch.column(1)):
+            for text in raw_texts(batch.columns[-1]):
                 words = words_of(text)
                 found, names = index.spans(words)
                 sizes.append(len(words))
                 spans.append([{"start": a, "end": b} for a, b in found])
                 items.append(sorted(names))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(spans, _SPAN), pa.array(items, pa.list_(pa.string()))],
-                ["doc_id", "n_words", "spans", "items"],
+                [*batch.columns[:-1], pa.array(sizes, pa.int64()), pa.array(spans, _SPAN), pa.array(items, pa.list_(pa.string()))],
+                [*batch.schema.names[:-1], "n_words", "spans", "items"],
             )
 
     return run
@@ -182,6 +186,25 @@ def _merge(spans: pa.Array) -> list[list[dict]]:
     return merged
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """`docs` with a number of its own for each row, `_row`, stored so that all passes see the same."""
+    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "benchmark-passes")
+
+
+def _spans_by_row(rows: DataFrame, shared: list) -> DataFrame:
+    """What all blocks of the benchmark find in each of `rows` (_row, doc_id, text)."""
+    found = None
+    for index in shared:
+        own = rows.mapInArrow(_match(index), f"_row long, doc_id long, {FOUND}")
+        found = own if found is None else found.unionByName(own)
+    return found.groupBy("_row").agg(
+        F.first("doc_id").alias("doc_id"),
+        F.max("n_words").alias("n_words"),
+        _merge(F.flatten(F.collect_list("spans"))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+    )
+
+
 def leaked_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Per document: n_words, the spans of words that benchmark windows cover, and their items.
 
@@ -206,35 +229,57 @@ def leaked_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Dat
     )
 
 
-def _cut(shared, max_share: float):
-    @arrow_column(pa.struct([("text", pa.string()), ("keep", pa.bool_())]))
+_CUT = pa.struct([("text", pa.string()), ("keep", pa.bool_())])
+
+
+def _without(text: str | None, n_words: int, spans: list[tuple[int, int]], max_share: float) -> dict:
+    if spans:
+        places = [m.span() for m in WORD.finditer(text)]
+        pieces, at = [], 0
+        for first, end in spans:
+            pieces.append(text[at : places[first][0]])
+            at = places[end - 1][1]
+        text = "".join([*pieces, text[at:]])
+    return {"text": text, "keep": sum(b - a for a, b in spans) <= max_share * n_words}
+
+
+def _find_and_cut(shared, max_share: float):
+    @arrow_column(_CUT)
     def run(texts: pa.Array) -> list[dict]:
         out = []
         for scalar in texts:
             text = scalar.as_py()
             words = words_of(text.encode()) if text else []
-            spans, _ = shared.value.spans(words)
-            if spans:
-                places = [m.span() for m in WORD.finditer(text)]
-                pieces, at = [], 0
-                for first, end in spans:
-                    pieces.append(text[at : places[first][0]])
-                    at = places[end - 1][1]
-                text = "".join([*pieces, text[at:]])
-            out.append({"text": text, "keep": sum(b - a for a, b in spans) <= max_share * len(words)})
+            out.append(_without(text, len(words), shared.value.spans(words)[0], max_share))
         return out
 
     return run
 
 
-def remove_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_share: float = 0.5) -> DataFrame:
+def _cut(max_share: float):
+    @arrow_column(_CUT)
+    def run(texts: pa.Array, sizes: pa.Array, found: pa.Array) -> list[dict]:
+        rows = zip(texts, sizes.to_pylist(), found.to_pylist())
+        return [_without(text.as_py(), n or 0, [(s["start"], s["end"]) for s in spans or []], max_share) for text, n, spans in rows]
+
+    return run
+
+
+def remove_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_share: float = 0.5, block_words: int = BLOCK_WORDS) -> DataFrame:
     """`docs` with the same columns, leaked spans cut from `text`.
 
     Documents of which more than `max_share` of the words are leaked go as a whole. Null and
-    empty texts stay as they are.
+    empty texts stay as they are. All items are looked for in the texts as given, before any cut.
     """
     columns = docs.columns
-    for index in benchmark_indexes(benchmark, window):
-        cut = _cut(docs.sparkSession.sparkContext.broadcast(index), max_share)
-        docs = docs.withColumn("_cut", cut("text")).where("_cut.keep").withColumn("text", F.col("_cut.text")).select(*columns)
-    return docs
+    shared = [docs.sparkSession.sparkContext.broadcast(index) for index in benchmark_indexes(benchmark, window, block_words)]
+    if not shared:
+        return docs
+    if len(shared) == 1:
+        cut = docs.withColumn("_cut", _find_and_cut(shared[0], max_share)("text"))
+    else:
+        rows = _numbered(docs)
+        found = _spans_by_row(rows.select("_row", F.col("doc_id").cast("long"), "text"), shared).where("size(spans) > 0")
+        found = found.select("_row", F.col("n_words").alias("_n_words"), F.col("spans").alias("_spans"))
+        cut = rows.join(found, "_row", "left").withColumn("_cut", _cut(max_share)("text", "_n_words", "_spans"))
+    return cut.where("_cut.keep").withColumn("text", F.col("_cut.text")).select(*columns)

@@ -122,6 +122,24 @@ def test_benchmark_passages(spark, docs, nothing, texts):
     assert decontamination.leaked_spans(docs, benchmark.limit(0)).where("size(spans) > 0").count() == 0
 
 
+def test_cuts_do_not_depend_on_benchmark_blocks(spark, monkeypatch):
+    a, b, own = ([f"{c}{i}" for i in range(30)] for c in "abc")
+    texts = [
+        " ".join([*a[:12], *b[:12], *own[:16]]),  # 60% leaked, 30% from each item
+        " ".join([*own, *a[:15], *own]),  # the items overlap here
+        " ".join([*own, *a[:5], *b[:10], *a[5:10], *own]),  # the first cut would join a window
+        None,
+    ]
+    docs = spark.createDataFrame([*enumerate(texts), (1, texts[1])], "doc_id long, text string")
+    items = [(0, " ".join(a[:12])), (1, " ".join(b[:12])), (2, " ".join(a[4:15])), (3, " ".join(a[:10]))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string").coalesce(1)
+    whole = sorted(map(str, decontamination.remove_leaks(docs, benchmark).collect()))
+    assert len(whole) == 4
+    cut = decontamination.benchmark_indexes
+    monkeypatch.setattr(decontamination, "benchmark_indexes", lambda rows, window, *_: cut(rows, window, 5))
+    assert sorted(map(str, decontamination.remove_leaks(docs, benchmark).collect())) == whole
+
+
 def test_near_duplicate_groups(docs, nothing, texts):
     prints = []
     for text in texts:
