@@ -14,7 +14,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlens.llm import chat, decontamination, line_dedup, neighbours, packing, passages, pii, quality, simhash, toxicity
+from donorlens.llm import (
+    chat,
+    decontamination,
+    inner_products,
+    line_dedup,
+    neighbours,
+    packing,
+    passages,
+    pii,
+    prefix_trie,
+    quality,
+    simhash,
+    toxicity,
+    vector_codes,
+)
 from donorlens.llm.columns import arrow_column
 from donorlens.llm.labels import fold
 from donorlens.session import table_path
@@ -179,3 +193,56 @@ def dedup_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     spans = passages.repeated_spans(docs).withColumnRenamed("doc_id", "_id").hint("shuffle_hash")
     joined = docs.join(spans, docs["doc_id"] == F.col("_id"), "left")
     return joined.select("doc_id", _passage_digest("text", "spans").alias("d")).select("doc_id", "d.*")
+
+
+def search_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vectors with the largest whole-number inner product for every hundredth vector."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return inner_products.top_inner_products(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: its code, what the code loses, what the codes of its label lose, and the codebooks' digest."""
+    coded, books = vector_codes.compress_vectors(_table(spark, tables_dir, "embeddings"), "label")
+    numbers = ",".join(str(n) for part in books.entries for n in part.ravel())
+    coded = coded.select(
+        "vec_id", "label", F.concat_ws("", F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0")))).alias("code"),
+        F.aggregate("distances", F.lit(0).cast("long"), lambda a, b: a + b).alias("error"),
+    )
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum(F.col("error").cast("decimal(38,0)")).try_cast("long").alias("label_error"))
+    joined = coded.join(by_label, F.col("label").eqNullSafe(F.col("_label")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(sha256(numbers)).alias("codebooks_sha256"))
+
+
+_ENDS = pa.schema([("depth", pa.int32()), ("a", pa.int64()), ("b", pa.int64()), ("ends_sha256", pa.string())])
+
+
+def _digest_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One digest per node from its conversation ids in order, one batch in memory at a time."""
+    last, digest = None, None
+    for batch in batches:
+        done = []
+        for *node, conversation in zip(*(c.to_pylist() for c in batch.columns)):
+            if node == last:
+                digest.update(f",{conversation}".encode())
+                continue
+            if last:
+                done.append((*last, digest.hexdigest()))
+            last, digest = node, hashlib.sha256(str(conversation).encode())
+        yield pa.RecordBatch.from_pylist([dict(zip(_ENDS.names, row)) for row in done], _ENDS)
+    if last:
+        yield pa.RecordBatch.from_pylist([dict(zip(_ENDS.names, (*last, digest.hexdigest())))], _ENDS)
+
+
+def summarize_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Per shared beginning of `turns` (conv_id, turn, role, text): its place in the trie, its counts and a digest
+    of the conversations that end with it."""
+    nodes, ends = prefix_trie.prefix_trie(turns, conversations)
+    ends = ends.select("node.*", F.col("conv_id").cast("long").alias("conv_id")).repartition("depth", "a", "b")
+    digests = ends.sortWithinPartitions("depth", "a", "b", "conv_id").mapInArrow(_digest_ids, "depth int, a long, b long, ends_sha256 string")
+    found = nodes.join(digests.select(F.struct("depth", "a", "b").alias("node"), "ends_sha256"), "node", "left")
+    counts = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
+    return found.select(
+        F.col("conv_id").cast("long"), "depth", F.col("parent_conv_id").cast("long"), *(F.col(c).cast("long") for c in counts),
+        F.coalesce("ends_sha256", F.lit(sha256(""))).alias("ends_sha256"),
+    )
