@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from donorlens import codes, schemas
 from donorlens.functions import clean as C
 from donorlens.functions import money as M
-from donorlens.operators.snapshots import latest_candidate_snapshot, latest_committee_snapshot
+from donorlens.operators.snapshots import as_of_cycles, latest_candidate_snapshot, latest_committee_snapshot
 
 # Largest dimension, in rows, that is shipped to every executor. A committee dimension row is
 # three short strings (well under 100 bytes), so this bounds the broadcast near 100 MB.
@@ -160,3 +160,38 @@ def build_master_frame(
     fact = valid_contributions(contributions, first_year, last_year, keep_unknown_years)
     joined = fact.join(dim, "cmte_id", "inner")
     return master_columns(joined, first_year, last_year, keep_unknown_years, extra_columns)
+
+
+def committee_dimension_by_cycle(committee: DataFrame, candidate: DataFrame, cycles: Sequence[int]) -> DataFrame:
+    """For each committee and each of `cycles` (column gift_cycle): both parties as they stood then."""
+    cm = as_of_cycles(committee, "cmte_id", schemas.COMMITTEE_COLUMNS, cycles).select(
+        "cmte_id", "cand_id", "as_of", F.col("cycle").alias("committee_cycle"),
+        C.party_bucket("cmte_pty_affiliation").alias("committee_party_affiliation"),
+    )
+    cn = as_of_cycles(candidate, "cand_id", schemas.CANDIDATE_COLUMNS, cycles).select(
+        "cand_id", "as_of", F.col("cycle").alias("candidate_cycle"), C.candidate_party("cand_pty_affiliation").alias("cand_party_affiliation")
+    )
+    return cm.join(cn, ["cand_id", "as_of"]).drop("cand_id").withColumnRenamed("as_of", "gift_cycle")
+
+
+def build_master_by_gift_cycle(
+    contributions: DataFrame,
+    committee: DataFrame,
+    candidate: DataFrame,
+    first_year: int = codes.FIRST_YEAR,
+    last_year: int = codes.LAST_YEAR,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Master rows with each gift's committee and candidate as they stood in the gift's own cycle.
+
+    A cycle is two years and named after the second. A gift takes the latest master-file row up to
+    its own cycle, or else the earliest one, so later party changes leave earlier gifts as they
+    were. The validity ranges are laid out per cycle on the side of the small master files, which
+    leaves an equality join; with a broadcast the contributions are never shuffled. The cycles of
+    the rows taken follow the 24 columns.
+    """
+    cycles = range(first_year + first_year % 2, last_year + last_year % 2 + 1, 2)
+    dim = broadcast_if_small(committee_dimension_by_cycle(committee, candidate, cycles), max_broadcast_rows)
+    year = F.year("_dt")
+    fact = valid_contributions(contributions, first_year, last_year).withColumn("gift_cycle", year + year % 2)
+    return master_columns(fact.join(dim, ["cmte_id", "gift_cycle"]), first_year, last_year, extra_columns=["committee_cycle", "candidate_cycle"])

@@ -8,6 +8,8 @@ give the same row, whatever the partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +44,29 @@ def latest_candidate_snapshot(candidate: DataFrame) -> DataFrame:
     return latest_per_key(candidate, "cand_id", schemas.CANDIDATE_COLUMNS)
 
 
+def one_per_cycle(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """One row per `key` and cycle: the smallest by its other columns (NULL first)."""
+    rest = [c for c in columns if c not in (key, "cycle")]
+    w = Window.partitionBy(key, "cycle").orderBy(*_order(rest))
+    return df.select(*columns).withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+def as_of_cycles(df: DataFrame, key: str, columns: list[str], cycles: Sequence[int]) -> DataFrame:
+    """The row of each `key` that held in each of `cycles` (column `as_of`).
+
+    A row holds from its own cycle until the next one of its key; the first also holds before.
+    """
+    by_cycle = Window.partitionBy(key).orderBy("cycle")
+    first = F.lag("cycle").over(by_cycle).isNull()
+    until = F.lead("cycle").over(by_cycle)
+    ranges = one_per_cycle(df, key, columns).select("*", F.when(~first, F.col("cycle")).alias("_from"), until.alias("_until"))
+    held = F.filter(
+        F.array(*map(F.lit, cycles)),
+        lambda c: F.coalesce(c >= F.col("_from"), F.lit(True)) & F.coalesce(c < F.col("_until"), F.lit(True)),
+    )
+    return ranges.withColumn("as_of", F.explode(held)).drop("_from", "_until")
+
+
 def committee_history_scd2(committee: DataFrame) -> DataFrame:
     """Validity ranges of each committee's name, type, party and candidate across cycles.
 
@@ -51,13 +76,8 @@ def committee_history_scd2(committee: DataFrame) -> DataFrame:
     and its running sum as the run number.
     """
     cols = schemas.COMMITTEE_COLUMNS
-    rest = [c for c in cols if c not in ("cmte_id", "cycle")]
-    per_cycle = Window.partitionBy("cmte_id", "cycle").orderBy(*_order(rest))
-    one = (
-        committee.select(*cols)
-        .withColumn("_rn", F.row_number().over(per_cycle))
-        .where("_rn = 1")
-        .select("cmte_id", "cycle", "cmte_name", "cmte_tp", "cmte_pty_affiliation", "cand_id")
+    one = one_per_cycle(committee, "cmte_id", cols).select(
+        "cmte_id", "cycle", "cmte_name", "cmte_tp", "cmte_pty_affiliation", "cand_id"
     )
     attrs = ["cmte_name", "cmte_tp", "cmte_pty_affiliation", "cand_id"]
     by_cycle = Window.partitionBy("cmte_id").orderBy("cycle")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from donorlens import schemas
-from donorlens.operators.master import build_master_frame
+from donorlens.operators.master import build_master_by_gift_cycle, build_master_frame
 from donorlens.plans import sqltext
 from donorlens.session import read_table, tables_path
 from donorlens.sources import writers
 
 BUILD_MASTER_SQL = sqltext.with_master("SELECT * FROM master")
+MASTER_BY_GIFT_CYCLE_SQL = sqltext.MASTER_BY_GIFT_CYCLE_SQL
 
 
 def master_frame(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
@@ -30,6 +31,15 @@ def build_master(spark: SparkSession, tables_dir: str, target: str | None = None
     return spark.read.schema(schemas.MASTER_SCHEMA).parquet(target)
 
 
+def master_by_gift_cycle(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Builds and stores the master table with committees and candidates as they stood in each gift's cycle."""
+    target = target or tables_path(spark, tables_dir, "tables", "master_by_gift_cycle")
+    tables = (read_table(spark, tables_dir, name) for name in ("contributions", "committee_master", "candidate_master"))
+    rows = build_master_by_gift_cycle(*tables)
+    writers.overwrite_parquet(rows, target)
+    return spark.read.schema(rows.schema).parquet(target)
+
+
 def export_master_single_file(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Writes the master rows as exactly one Snappy Parquet file replacing `target`."""
     target = target or tables_path(spark, tables_dir, "exports", "master_single_file")

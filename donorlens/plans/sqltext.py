@@ -41,9 +41,14 @@ _DATE = (
     "THEN CAST(try_strptime(c.transaction_dt, '%m%d%Y') AS DATE) END"
 )
 
-def master_rows_sql(source: str = "contributions", extra: str = "") -> str:
+_JOINS = f"""JOIN ({LATEST_COMMITTEE_SQL}) cm ON c.cmte_id = cm.cmte_id
+JOIN ({LATEST_CANDIDATE_SQL}) cn ON cm.cand_id = cn.cand_id"""
+
+
+def master_rows_sql(source: str = "contributions", extra: str = "", joins: str = _JOINS) -> str:
     """Master rows of `source` (a table or parenthesized query with the 21 fields), 24 columns
-    in order, then `extra` (a leading-comma list of further columns of `c`)."""
+    in order, then `extra` (a leading-comma list of further columns). `joins` finds each row's
+    committee `cm` and candidate `cn`."""
     return f"""
 SELECT
   c.cmte_id,
@@ -76,8 +81,7 @@ SELECT
   CASE WHEN c.transaction_amt < 0 THEN -c.transaction_amt ELSE 0.0 END AS refund_amt
   {extra}
 FROM {source} c
-JOIN ({LATEST_COMMITTEE_SQL}) cm ON c.cmte_id = cm.cmte_id
-JOIN ({LATEST_CANDIDATE_SQL}) cn ON cm.cand_id = cn.cand_id
+{joins}
 WHERE {_DATE} BETWEEN DATE '2013-01-01' AND DATE '2025-12-31'
   AND regexp_full_match({_PGI_YEAR}, '[0-9]{{4}}')
   AND TRY_CAST({_PGI_YEAR} AS INTEGER) BETWEEN 2013 AND 2025
@@ -91,3 +95,30 @@ MASTER_ROWS_SQL = master_rows_sql()
 def with_master(body: str) -> str:
     """`body` (which selects FROM master) prefixed with the master rows as a CTE."""
     return f"WITH master AS ({MASTER_ROWS_SQL})\n{body}"
+
+
+def _one_per_cycle(table: str, key: str, columns: list[str]) -> str:
+    rest = ", ".join(f"{c} ASC NULLS FIRST" for c in columns if c not in (key, "cycle"))
+    return f"SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY {key}, cycle ORDER BY {rest}) = 1"
+
+
+def _taken(table: str, key: str) -> str:
+    """For each key and gift cycle, the master-file cycle that counts."""
+    return (
+        f"SELECT {key}, g, COALESCE(max(cycle) FILTER (WHERE cycle <= g), min(cycle)) AS cycle "
+        f"FROM {table}, range(2014, 2027, 2) t(g) GROUP BY ALL"
+    )
+
+
+_GIFT_YEAR = f"year({_DATE})"
+MASTER_BY_GIFT_CYCLE_SQL = f"""
+WITH cm_rows AS ({_one_per_cycle("committee_master", "cmte_id", schemas.COMMITTEE_COLUMNS)}),
+cn_rows AS ({_one_per_cycle("candidate_master", "cand_id", schemas.CANDIDATE_COLUMNS)}),
+cm_taken AS ({_taken("committee_master", "cmte_id")}), cn_taken AS ({_taken("candidate_master", "cand_id")})
+""" + master_rows_sql(
+    extra=", cm.cycle AS committee_cycle, cn.cycle AS candidate_cycle",
+    joins=f"""JOIN cm_taken ct ON c.cmte_id = ct.cmte_id AND ct.g = {_GIFT_YEAR} + {_GIFT_YEAR} % 2
+JOIN cm_rows cm ON cm.cmte_id = ct.cmte_id AND cm.cycle = ct.cycle
+JOIN cn_taken nt ON cm.cand_id = nt.cand_id AND nt.g = ct.g
+JOIN cn_rows cn ON cn.cand_id = nt.cand_id AND cn.cycle = nt.cycle""",
+)

@@ -15,6 +15,7 @@ from donorlens import schemas
 from donorlens.plans.sqltext import master_rows_sql
 from donorlens.session import new_run_path, read_table
 from donorlens.streaming import feed as S
+from donorlens.streaming.limits import limit_alerts
 
 
 def _run(spark: SparkSession, name: str, folder: str | None) -> tuple[str, str]:
@@ -34,6 +35,12 @@ def stream_large_donation_alerts(spark: SparkSession, tables_dir: str, folder: s
     return S.large_donation_alerts(spark, S.read_feed(spark, tables_dir), sink, ckpt)
 
 
+def stream_limit_alerts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Events of donors whose running total to a committee passes the per-election limit, or falls back."""
+    sink, ckpt = _run(spark, "limit_alerts", folder)
+    return limit_alerts(spark, S.read_feed(spark, tables_dir), sink, ckpt)
+
+
 def stream_feed_to_master(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Received filings cleaned with the master rules and appended to a master table."""
     sink, ckpt = _run(spark, "feed_to_master", folder)

@@ -38,7 +38,7 @@ def _schema_of(df: DataFrame, cols: list[str]):
     return StructType([df.schema[c] for c in cols])
 
 
-def _run_append(df: DataFrame, sink: str, checkpoint: str, once: bool = True):
+def run_append(df: DataFrame, sink: str, checkpoint: str, once: bool = True):
     writer = (
         df.writeStream.format("parquet")
         .option("path", sink)
@@ -53,7 +53,7 @@ def _run_append(df: DataFrame, sink: str, checkpoint: str, once: bool = True):
 
 def dedup_deliveries(spark: SparkSession, feed: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     """Writes each distinct delivery once to the Parquet sink; returns the sink's rows."""
-    _run_append(distinct_deliveries(feed).select(*FEED_COLUMNS), sink, checkpoint)
+    run_append(distinct_deliveries(feed).select(*FEED_COLUMNS), sink, checkpoint)
     return spark.read.schema(schemas.FEED_SCHEMA).parquet(sink)
 
 
@@ -68,7 +68,7 @@ def large_donation_alerts(
         distinct_deliveries(feed.where(C.is_number("transaction_amt") & (F.col("transaction_amt") > F.lit(limit))))
         .select("delivery_id", "received_at", "sub_id", "cmte_id", "name", "transaction_amt")
     )
-    _run_append(alerts, sink, checkpoint)
+    run_append(alerts, sink, checkpoint)
     return spark.read.schema(alerts.schema).parquet(sink)
 
 
@@ -83,7 +83,7 @@ def feed_to_master(
     rows = build_master_frame(
         distinct_deliveries(feed), committee, candidate, extra_columns=["delivery_id", "received_at"]
     )
-    _run_append(rows, sink, checkpoint)
+    run_append(rows, sink, checkpoint)
     return spark.read.schema(rows.schema).parquet(sink).select(*rows.columns)
 
 
@@ -204,6 +204,7 @@ def hourly_totals(
 
 __all__ = [
     "read_feed",
+    "run_append",
     "distinct_deliveries",
     "dedup_deliveries",
     "large_donation_alerts",
