@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from donorlens.functions.clean import is_number, parse_mmddyyyy
 from donorlens.functions.money import money_sum
 from donorlens.operators.snapshots import latest_committee_snapshot
-from donorlens.session import ensure_checkpoint_dir
+from donorlens.session import stored
 
 STEPS = 5  # transfers followed between checkpoints
 REST = 0.001  # dollars per cycle
@@ -45,25 +45,24 @@ def money_kept(contributions: DataFrame) -> DataFrame:
     A committee passes on the share of its money that its transfers amount to, at most all of it,
     in proportion to them. Direct money is kept by the committee that the donor gave it to.
     """
-    spark = contributions.sparkSession
-    ensure_checkpoint_dir(spark)
-    received = _money_received(contributions).checkpoint()
+    received = stored(_money_received(contributions), "received")
     given = received.where("giver is not null").groupBy("cycle", F.col("giver").alias("cmte_id")).agg(F.sum("amount").alias("out"))
     committees = received.groupBy("cycle", "cmte_id").agg(
         F.sum("amount").alias("all_in"), F.coalesce(F.sum(F.when(F.col("giver").isNull(), F.col("amount"))), F.lit(0.0)).alias("donated")
     )
     share = F.least(F.lit(1.0), F.coalesce(F.col("out") / F.col("all_in"), F.lit(0.0)))
-    committees = committees.join(given, ["cycle", "cmte_id"], "left").select("cycle", "cmte_id", "donated", "out", share.alias("share")).checkpoint()
+    committees = committees.join(given, ["cycle", "cmte_id"], "left").select("cycle", "cmte_id", "donated", "out", share.alias("share"))
+    committees = stored(committees, "committees")
     passed = received.join(committees.select("cycle", F.col("cmte_id").alias("giver"), "share", "out"), ["cycle", "giver"])
     part = (F.col("share") * F.col("amount") / F.col("out")).alias("part")
     # One row per committee, so that a step needs the state only once; at most all committees in a list.
     passed = passed.groupBy("cycle", F.col("giver").alias("cmte_id")).agg(F.collect_list(F.struct(F.col("cmte_id").alias("to"), part)).alias("passes"))
-    passed = passed.checkpoint()
+    passed = stored(passed, "passed")
     state = committees.select("cycle", "cmte_id", F.col("donated").alias("moving"), F.lit(0.0).alias("came"))
     while True:
         for _ in range(STEPS):
             state = _one_transfer(state, passed)
-        state = state.checkpoint()
+        state = stored(state, "moving")
         left = state.join(committees, ["cycle", "cmte_id"]).groupBy("cycle").agg(F.sum(F.col("moving") * F.col("share")).alias("left"))
         if left.where(F.col("left") > REST).isEmpty():
             break

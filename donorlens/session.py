@@ -77,3 +77,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(os.path.join(shared_dir(spark), "rdd"))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """`df` written to a fresh shared folder and read again, for methods of many rounds.
+
+    Like checkpoint() it cuts lineage, but it also forgets what the optimizer has inferred about the
+    columns, which would otherwise grow with every round until planning takes longer than the work.
+    """
+    path = new_run_path(df.sparkSession, "rounds", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
