@@ -13,6 +13,7 @@ LAST_YEAR = 2025
 
 # Sentinels that replace NULL, per column.
 MEMO_CODE_MISSING = "I"
+MEMO_TEXT_MISSING = "Unknown"
 OTHER_ID_MISSING = "Individual"
 EMPLOYMENT_MISSING = "Unknown"  # employer and occupation
 IDENTITY_MISSING = "UNIDENTIFIED"  # name and city

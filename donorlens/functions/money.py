@@ -27,7 +27,7 @@ def money(c: Column | str) -> Column:
 
     A value that does not fit (an infinite amount) becomes NULL instead of failing the job.
     """
-    return col_of(c).try_cast("decimal(18,2)")
+    return col_of(c).try_cast("decimal(28,2)")
 
 
 def money_sum(c: Column | str) -> Column:

@@ -100,7 +100,7 @@ def master_columns(
 ) -> DataFrame:
     """Projects joined rows to the 24 master columns, in order, with all cleaning applied.
 
-    `extra_columns` are passed through unchanged after the 24.
+    `extra_columns` follow the 24: memo_text with its NULLs filled, others unchanged.
     """
     year = C.election_year("transaction_pgi")
     if keep_unknown_years:
@@ -133,8 +133,10 @@ def master_columns(
         "contribution_amt": M.contribution_amount("transaction_amt"),
         "refund_amt": M.refund_amount("transaction_amt"),
     }
+    filled = {"memo_text": C.fill("memo_text", codes.MEMO_TEXT_MISSING).alias("memo_text")}
+    more = [filled.get(c, F.col(c)) for c in extra_columns or []]
     return df.select(
-        *[cols[n].cast(t).alias(n) for n, t in schemas.MASTER_FIELDS], *(extra_columns or [])
+        *[cols[n].cast(t).alias(n) for n, t in schemas.MASTER_FIELDS], *more
     )
 
 

@@ -132,16 +132,20 @@ SELECT line_no, dataset, file_name, reason, field_count FROM r WHERE reason IS N
 """
 
 
-def ingest_files(spark: SparkSession, paths: dict[str, list[str]], target: str) -> dict[str, DataFrame]:
+def ingest_files(spark: SparkSession, paths: dict[str, list[str]], target: str, quoted: bool = True) -> dict[str, DataFrame]:
     """Converts raw bulk text files to the three typed Parquet tables under `target`.
 
-    `paths` maps a dataset ('indiv', 'cm', 'cn') to its files or folders. Each table is
-    replaced whole, so a rerun after a stop gives the same three tables.
+    `paths` maps a dataset ('indiv', 'cm', 'cn') to its files or folders; without `quoted`, double
+    quotes are ordinary characters. Lines that do not fit their schema are also reported, with the
+    reason, in `target`/malformed/<table>. Each table is replaced whole, so a rerun after a stop
+    gives the same tables.
     """
     out = {}
     for dataset, table in (("indiv", "contributions"), ("cm", "committee_master"), ("cn", "candidate_master")):
         if dataset not in paths:
             continue
-        writers.overwrite_parquet(bulk.read_bulk_files(spark, paths[dataset], dataset), f"{target}/{table}")
+        lines = bulk.read_bulk_text(spark, paths[dataset], dataset)
+        writers.overwrite_parquet(bulk.parse_dataset(lines, dataset, quoted=quoted), f"{target}/{table}")
+        writers.overwrite_parquet(bulk.malformed_lines(lines), f"{target}/malformed/{table}")
         out[table] = spark.read.schema(TYPED_SCHEMAS[table]).parquet(f"{target}/{table}")
     return out

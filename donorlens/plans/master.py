@@ -122,9 +122,14 @@ def query_master_sql(
     sql_text: str | None = None,
     args: dict | None = None,
     database: str = "campaign_finance",
+    publish: bool = True,
 ) -> DataFrame:
-    """Publishes the master and dimension tables, then runs parameterized SQL over them."""
-    publish_master(spark, tables_dir, database=database)
+    """Publishes the master and dimension tables, then runs parameterized SQL over them.
+
+    Without `publish` nothing is written: the SQL reads the tables as last published.
+    """
+    if publish:
+        publish_master(spark, tables_dir, database=database)
     text = (sql_text or DEFAULT_ANALYST_SQL).replace("{database}", database)
     params = args if args is not None else {"first_year": "2013", "last_year": "2025", "min_amount": 0.0}
     return run_master_sql(spark, text, params)

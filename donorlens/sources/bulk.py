@@ -184,16 +184,25 @@ def reconcile_files(bulk_lines: DataFrame) -> DataFrame:
     )
 
 
-def read_bulk_files(spark, paths: list[str] | str, dataset: str) -> DataFrame:
-    """Typed rows of one dataset read straight from its raw text files.
+def read_bulk_text(spark, paths: list[str] | str, dataset: str) -> DataFrame:
+    """The lines of one dataset's raw text files: dataset, file_name, line_no, line.
 
     `paths` may list many files or folders (for example one per cycle); they are read as one
     multi-path scan, so the files are united without any per-file job. Lines are split on
-    '\\n' only, so a trailing carriage return reaches the parser, which drops it. Committee and
-    candidate rows get `cycle` from their own file's name.
+    '\\n' only, so a trailing carriage return reaches the parser, which drops it. `line_no` is
+    unique and grows within a file, but does not count its lines.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    lines = spark.read.option("lineSep", "\n").text(paths).select(
-        F.col("value").alias("line"), F.col("_metadata.file_name").alias("file_name")
+    return spark.read.option("lineSep", "\n").text(paths).select(
+        F.lit(dataset).alias("dataset"), F.col("_metadata.file_name").alias("file_name"),
+        F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"),
     )
-    return parse_dataset(lines, dataset)
+
+
+def read_bulk_files(spark, paths: list[str] | str, dataset: str, quoted: bool = True) -> DataFrame:
+    """Typed rows of one dataset read straight from its raw text files.
+
+    Committee and candidate rows get `cycle` from their own file's name. The public bulk files do
+    not quote fields: read them without `quoted`, or a stray quote swallows what follows it.
+    """
+    return parse_dataset(read_bulk_text(spark, paths, dataset), dataset, quoted=quoted)

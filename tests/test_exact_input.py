@@ -6,12 +6,22 @@ import datetime
 import os
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from donorlens import schemas
 from donorlens.functions import clean as C
 from donorlens.functions.money import money_sum
+from donorlens.operators import anomalies as A
+from donorlens.operators import donors as D
+from donorlens.operators import kpis as K
+from donorlens.operators import quality as Q
+from donorlens.operators import reports as R
+from donorlens.operators.graph import committee_money_flow_rank
+from donorlens.operators.master import build_master_frame
 from donorlens.plans import master, streams
 from donorlens.sources.bulk import strip_line
+from tests.test_functions import BASE, CANDIDATE, COMMITTEE
 
 
 @pytest.mark.parametrize("raw, expected", [("03152020", datetime.date(2020, 3, 15)), ("03152020\n", None), ("03152020\r", None)])
@@ -52,3 +62,66 @@ def test_results_of_two_table_sets_do_not_mix(spark, sf0001, sf001):
     rows = first.count()
     master.write_master_partitioned(spark, sf001)
     assert first.count() == rows
+
+
+HUGE = 1e17
+TOTALS = {
+    "average_donation": lambda m, t: K.average_donation(m),
+    "regional_distribution_state": lambda m, t: K.regional_distribution_state(m),
+    "regional_distribution_zip": lambda m, t: K.regional_distribution_zip(m),
+    "donors_by_occupation": lambda m, t: K.donors_by_occupation(m),
+    "donors_by_employer": lambda m, t: K.donors_by_employer(m),
+    "overview_summary": lambda m, t: R.overview_summary(m),
+    "contribution_trend": lambda m, t: R.contribution_trend(m),
+    "daily_moving_average": lambda m, t: R.daily_moving_average(m),
+    "committee_fundraising_summary": lambda m, t: R.committee_fundraising_summary(m, t["cm"]),
+    "candidate_fundraising_totals": lambda m, t: R.candidate_fundraising_totals(m, Q.committee_candidate_links(t["cm"], t["cn"])),
+    "top_donors_per_committee": lambda m, t: R.top_donors_per_committee(m, k=1),
+    "committee_donor_concentration": lambda m, t: R.committee_donor_concentration(m),
+    "committee_rank_within_state": lambda m, t: R.committee_rank_within_state(m),
+    "transaction_type_pivot": lambda m, t: R.transaction_type_pivot(m),
+    "small_dollar_share": lambda m, t: R.small_dollar_share(m),
+    "earmark_conduit_flows": lambda m, t: R.earmark_conduit_flows(m),
+    "cycle_totals_by_party": lambda m, t: R.cycle_totals_by_party(m),
+    "committee_type_totals": lambda m, t: R.committee_type_totals(m, t["cm"]),
+    "state_party_flows": lambda m, t: R.state_party_flows(m),
+    "committee_cycle_growth": lambda m, t: R.committee_cycle_growth(m),
+    "donor_profile": lambda m, t: D.donor_profile(m),
+    "cross_party_donors": lambda m, t: D.cross_party_donors(m),
+    "new_vs_returning_donors": lambda m, t: D.new_vs_returning_donors(m),
+    "flag_over_limit": lambda m, t: A.flag_over_limit(m),
+    "anomaly_summary": lambda m, t: A.anomaly_summary(A.flag_unusual_amounts(m), A.flag_duplicate_donations(m), A.flag_over_limit(m)),
+    "committee_money_flow_rank": lambda m, t: committee_money_flow_rank(t["c"]),
+    "unmatched_committee_report": lambda m, t: Q.unmatched_committee_report(t["c"], t["cm"].where("cmte_id = 'none'")),
+    "committees_without_candidate": lambda m, t: Q.committees_without_candidate(t["c"], t["cm"], t["cn"].where("cand_id = 'none'")),
+}
+
+
+@pytest.fixture(scope="module")
+def huge_tables(spark):
+    """One donor's huge earmarked gift among two small ones, and committees of both parties."""
+    second = {"cmte_id": "C00000002", "cmte_pty_affiliation": "REP"}
+    gifts = [BASE | {"sub_id": i, "transaction_amt": amount} for i, amount in enumerate([HUGE, 5.0, 5000.0])]
+    gifts[0] |= {"name": "BIG, DONOR", "transaction_tp": "15E", "other_id": "C00000002"}
+    gifts.append(BASE | {"sub_id": 9, "name": "BIG, DONOR", "cmte_id": "C00000002", "transaction_amt": 7.0})
+    make = lambda rows, schema: spark.createDataFrame([Row(**r) for r in rows], schema)
+    tables = {
+        "c": make(gifts, schemas.CONTRIBUTION_SCHEMA),
+        "cm": make([COMMITTEE, COMMITTEE | second], schemas.COMMITTEE_SCHEMA),
+        "cn": make([CANDIDATE], schemas.CANDIDATE_SCHEMA),
+    }
+    return build_master_frame(*tables.values()).cache(), tables
+
+
+@pytest.mark.parametrize("name", TOTALS)
+def test_totals_hold_huge_amounts(huge_tables, name):
+    found = TOTALS[name](*huge_tables).collect()
+    largest = max(v for r in found for v in r if isinstance(v, float))
+    assert largest >= HUGE / 3  # a mean is over three gifts
+
+
+def test_memo_text_is_filled_when_kept(huge_tables):
+    tables = huge_tables[1]
+    told = tables["c"].withColumn("memo_text", F.when(F.col("sub_id") == 1, "see note"))
+    found = build_master_frame(told, tables["cm"], tables["cn"], extra_columns=["memo_text"])
+    assert found.columns[-1] == "memo_text" and {r["sub_id"]: r["memo_text"] for r in found.collect()} == {0: "Unknown", 1: "see note", 2: "Unknown", 9: "Unknown"}

@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from donorlens.plans import files, master
+from donorlens.plans import dashboard, files, master
 from donorlens.sources import bulk
 from tests.helpers import assert_same_rows, duck
 
@@ -184,3 +184,35 @@ def test_malformed_reasons_in_order(spark):
     got = {r.line_no: (r.reason, r.field_count) for r in bulk.malformed_lines(df).collect()}
     assert got == {2: ("blank", 1), 3: ("header", 2), 4: ("short", 2), 5: ("long", 22), 6: ("quote", 21),
                    7: ("bad_number", 21), 9: ("bad_number", 15)}
+
+
+def test_literal_reading_of_raw_files_reports_malformed_lines(spark, tmp_path):
+    # Made-up lines with a stray quote, a short line and a blank one.
+    whole = "|".join(["C1", "N", '"30G', *["x"] * 11, "5.5", *["x"] * 2, "7", *["x"] * 2, "9"])
+    (tmp_path / "gifts.txt").write_text(f"{whole}\nC2|short\n\n")
+    for quoted, amounts in ((True, {None}), (False, {5.5, None})):
+        target = f"{tmp_path}/{quoted}"
+        found = files.ingest_files(spark, {"indiv": [f"{tmp_path}/gifts.txt"]}, target, quoted)["contributions"]
+        assert {r["transaction_amt"] for r in found.collect()} == amounts and found.count() == 2
+        bad = spark.read.parquet(f"{target}/malformed/contributions").collect()
+        assert {(r["file_name"], r["reason"]) for r in bad} == {("gifts.txt", r) for r in ("quote", "short", "blank")}
+
+
+def test_reports_from_files_equal_those_of_the_parsed_tables(spark, sf001, tmp_path):
+    found = {r["report"]: (r["report_rows"], r["donation_amount"]) for r in dashboard.publish_reports_from_files(spark, sf001, str(tmp_path)).collect()}
+    assert found.keys() == dashboard.REPORTS.keys()
+    rows = master.build_master_frame(*(spark.read.parquet(f"{tmp_path}/typed/{t}") for t in files.TYPED_SCHEMAS))
+    for name in ("average_donation", "donors_by_occupation", "anomaly_summary", "donor_retention"):
+        want = dashboard.REPORTS[name](rows).toPandas()
+        amount = pytest.approx(want["donation_amount"].sum()) if "donation_amount" in want else None
+        assert found[name] == (len(want), amount)
+        assert spark.table(f"campaign_reports.{name}").count() == len(want)
+    again = dashboard.publish_reports_from_files(spark, sf001, str(tmp_path)).collect()
+    assert {r["report"]: (r["report_rows"], r["donation_amount"]) for r in again} == found
+
+
+def test_a_second_sql_text_writes_nothing(spark, sf001, monkeypatch):
+    count = "SELECT count(*) AS n FROM {database}.master"
+    first = master.query_master_sql(spark, sf001, count, {}).first()["n"]
+    monkeypatch.setattr(master, "publish_master", None)
+    assert master.query_master_sql(spark, sf001, count, {}, publish=False).first()["n"] == first > 0
