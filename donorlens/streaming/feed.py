@@ -9,7 +9,7 @@ from donorlens import codes, schemas
 from donorlens.functions import clean as C
 from donorlens.functions.money import money_sum
 from donorlens.operators.master import build_master_frame
-from donorlens.streaming.merge import START, add_version, merge_into, read_merged, versions
+from donorlens.streaming.merge import START, add_version, merge_into, read_merged, stream_id, versions
 
 FEED_COLUMNS = [f.name for f in schemas.FEED_SCHEMA.fields]
 
@@ -109,7 +109,7 @@ def daily_receipts(spark: SparkSession, feed: DataFrame, target: str, checkpoint
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # Update mode emits the new running totals of each changed group; they replace the old.
-        merge_into(spark, batch.withColumn("_batch", F.lit(batch_id)), target, keys, F.col("_batch"), batch_id)
+        merge_into(spark, batch, target, keys, None, batch_id, stream=stream_id(spark, checkpoint))
 
     (
         agg.writeStream.outputMode("update")
@@ -152,7 +152,7 @@ def upsert_contributions(
         latest = batch.groupBy("sub_id").agg(
             F.max_by(F.struct(*[c for c in FEED_COLUMNS if c != "sub_id"]), order).alias("_v")
         ).select("sub_id", "_v.*")
-        merge_into(spark, latest.select(*base.columns), target, keys, order, batch_id)
+        merge_into(spark, latest.select(*base.columns), target, keys, order, batch_id, stream=stream_id(spark, checkpoint))
 
     (
         feed.writeStream.foreachBatch(upsert)
@@ -187,7 +187,7 @@ def hourly_totals(
                         "donation_amount")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, batch.withColumn("_batch", F.lit(batch_id)), target, ["hour_start"], F.col("_batch"), batch_id)
+        merge_into(spark, batch, target, ["hour_start"], None, batch_id, stream=stream_id(spark, checkpoint))
 
     (
         out.writeStream.outputMode("update")

@@ -3,7 +3,9 @@
 Each batch adds its own rows to the table as a new version, in a folder that nothing else uses,
 and then enters that folder in the table's list of versions. The entry is one small file, so it
 appears in one step: a stop at any earlier point leaves the table as it was, and the restarted
-batch starts afresh. A batch that is in the list already is not written again.
+batch starts afresh. A batch that is in the list already is not written again. Batches belong to
+their stream: one that starts anew, without its checkpoint, counts its batches from 0 again, and
+these are new batches all the same.
 
 Readers take the listed versions and keep, for every key, the row that comes last. A batch thus
 costs what it changes, not what the table holds. Now and then a version holds the whole table,
@@ -18,7 +20,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-START = -1  # version number of the rows a table starts with; batches count from 0
+START = -1  # version number of the rows a table starts with; later versions count from 0
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream of this checkpoint folder when it first started."""
+    return spark.read.text(f"{checkpoint}/metadata").select(F.get_json_object("value", "$.id")).first()[0]
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -37,9 +44,9 @@ def versions(spark: SparkSession, path: str) -> list[Row]:
     return sorted(listed.collect(), key=lambda v: v.version) if listed is not None else []
 
 
-def add_version(spark: SparkSession, rows: DataFrame, path: str, version: int, whole: bool = False) -> None:
+def add_version(spark: SparkSession, rows: DataFrame, path: str, version: int, whole: bool = False, origin: str = "start") -> None:
     """Adds `rows` to the table at `path`; with `whole` they replace all earlier versions."""
-    folder = f"rows/{version}-{uuid.uuid4().hex[:12]}"
+    folder = f"rows/{origin}/{uuid.uuid4().hex[:12]}"
     rows.write.parquet(f"{path}/{folder}")
     list_version(spark, path, version, folder, whole)
 
@@ -73,20 +80,26 @@ def read_merged(spark: SparkSession, path: str, keys: list[str], order: Column)
 
 
 def merge_into(
-    spark: SparkSession, batch: DataFrame, path: str, keys: list[str], order: Column, version: int,
-    rewrite_every: int = 50,
+    spark: SparkSession, batch: DataFrame, path: str, keys: list[str], order: Column | None, number: int,
+    rewrite_every: int = 50, stream: str = "batches",
 ) -> None:
-    """Upserts `batch` into the table at `path` as version number `version`.
+    """Upserts `batch`, which is batch `number` of the stream with id `stream`, into the table at `path`.
+
+    Without `order` the rows of later batches replace earlier ones; the table then has a column _batch.
 
     After `rewrite_every` versions the table is written anew as a whole. Folders of earlier
     versions stay for readers that still use them; delete them by age outside of this library.
     """
     listed = versions(spark, path)
-    if any(v.version == version for v in listed):
+    origin = f"{stream}-{number}"
+    if any(v.folder.startswith(f"rows/{origin}/") for v in listed):
         return
+    version = max((v.version for v in listed), default=START) + 1
+    if order is None:
+        batch, order = batch.withColumn("_batch", F.lit(version)), F.col("_batch")
     current = current_versions(listed)
     whole = len(current) >= rewrite_every
     if whole:
         table = spark.read.parquet(*[f"{path}/{v.folder}" for v in current])
         batch = _last_per_key(table.unionByName(batch), keys, order)
-    add_version(spark, batch, path, version, whole)
+    add_version(spark, batch, path, version, whole, origin)

@@ -6,6 +6,9 @@ listed as a version, in one step, so a stopped run leaves nothing behind. A fili
 only if it is later than the stored one; repeating a run, or cutting the feed into other runs, thus
 leads to the same totals.
 
+Records are stored in parts by a hash of their id, so a run reads only the parts of earlier versions
+that its filings fall into.
+
 Totals are kept per committee and time of receipt. That lets a corrected record be taken back
 whole, the latest time of receipt of its former committee included.
 """
@@ -13,6 +16,7 @@ whole, the latest time of receipt of its former committee included.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +29,9 @@ VALUES = ["cmte_id", "transaction_amt", "received_at", "delivery_id"]
 CELL = ["cmte_id", "received_at"]
 SUMS = ["records", "donations", "donation_amount", "refund_amount"]
 _VALUE = "struct<cmte_id: string, transaction_amt: double, received_at: timestamp, delivery_id: bigint>"
+PARTS = 64
 SCHEMAS = {
-    "records": f"sub_id bigint, new {_VALUE}, old {_VALUE}",
+    "records": f"sub_id bigint, new {_VALUE}, old {_VALUE}, part int",
     "totals": "cmte_id string, received_at timestamp, records bigint, donations bigint, "
               "donation_amount decimal(38,2), refund_amount decimal(38,2)",
 }
@@ -37,6 +42,10 @@ def _order(record: str) -> Column:
     return F.struct(f"{record}.received_at", f"{record}.delivery_id")
 
 
+def _part() -> Column:
+    return F.pmod(F.xxhash64("sub_id"), F.lit(PARTS)).cast("int")
+
+
 def _cells(signed: DataFrame) -> DataFrame:
     """Sums per committee and time of receipt of `signed` records (_sign 1: added, -1: taken back)."""
     amount, sign = F.col("transaction_amt"), F.col("_sign")
@@ -52,8 +61,10 @@ def _cells(signed: DataFrame) -> DataFrame:
 def _add(spark: SparkSession, changed: DataFrame, path: str, number: int, whole: bool = False) -> None:
     """Stores `changed` (sub_id, new, old) and the change of the totals as version `number`."""
     folder = f"runs/{number}-{uuid.uuid4().hex[:12]}"
-    changed.write.parquet(f"{path}/{folder}/records")
-    stored = spark.read.schema(changed.schema).parquet(f"{path}/{folder}/records")
+    # Spark splits a large part over several tasks, and small ones share a task: one file each.
+    parted = changed.withColumn("part", _part()).hint("rebalance", "part")
+    parted.write.partitionBy("part").parquet(f"{path}/{folder}/records")
+    stored = spark.read.schema(parted.schema).parquet(f"{path}/{folder}/records")
     if not stored.isEmpty() or whole:
         both = F.array(F.struct(F.col("new").alias("v"), F.lit(1).alias("_sign")),
                        F.struct(F.col("old").alias("v"), F.lit(-1).alias("_sign")))
@@ -63,7 +74,14 @@ def _add(spark: SparkSession, changed: DataFrame, path: str, number: int, whole:
 
 
 def _read(spark: SparkSession, path: str, listed: list[Row], table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(*[f"{path}/{v.folder}/{table}" for v in current_versions(listed)])
+    """All current versions of a table. Each is read from its own folder, which its parts belong to."""
+    schema = SCHEMAS[table]
+    return reduce(DataFrame.unionAll, (spark.read.schema(schema).parquet(f"{path}/{v.folder}/{table}") for v in current_versions(listed)))
+
+
+def stored_records(spark: SparkSession, path: str, parts: list[int]) -> DataFrame:
+    """sub_id and content of the versions of all records in `parts`; other parts are not read."""
+    return _read(spark, path, versions(spark, path), "records").where(F.col("part").isin(parts)).select("sub_id", "new")
 
 
 def start_totals(spark: SparkSession, contributions: DataFrame, path: str) -> None:
@@ -92,9 +110,10 @@ def apply_filings(spark: SparkSession, filings: DataFrame, path: str, rewrite_ev
     latest = filings.select("sub_id", F.struct(*VALUES).alias("new")).groupBy("sub_id").agg(
         F.max_by("new", _order("new")).alias("new")
     )
-    # Only the stored records that the filings name are looked at further.
+    # Only the parts, and in them the records, that the filings name are looked at further.
     ids = broadcast_if_small(latest.select("sub_id"))
-    stored = _read(spark, path, listed, "records").select("sub_id", "new").join(ids, "sub_id", "left_semi")
+    parts = [r.part for r in latest.select(_part().alias("part")).distinct().collect()]
+    stored = stored_records(spark, path, parts).join(ids, "sub_id", "left_semi")
     stored = stored.groupBy("sub_id").agg(F.max_by("new", _order("new")).alias("old"))
     later = F.col("old").isNull() | F.col("old.received_at").isNull() | (_order("new") > _order("old"))
     _add(spark, latest.join(stored, "sub_id", "left").where(later).select("sub_id", "new", "old"), path, len(listed))

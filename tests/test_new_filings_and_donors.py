@@ -35,6 +35,19 @@ def test_totals_do_not_depend_on_the_runs(spark, tmp_path, cuts):
     assert found == {"A": (2, 1, 70.0, 20.0, "2"), "B": (1, 1, 5.0, 0.0, "3"), None: (1, 0, 0.0, 0.0, None)}
 
 
+def test_a_run_reads_only_the_parts_of_its_filings(spark, tmp_path):
+    path, columns = str(tmp_path), "sub_id long, cmte_id string, transaction_amt double"
+    running_totals.start_totals(spark, spark.createDataFrame([(i, "A", 1.0) for i in range(5000)], columns), path)
+    part = spark.range(7, 8).select(F.pmod(F.xxhash64("id"), F.lit(running_totals.PARTS)).cast("int")).first()[0]
+    found = running_totals.stored_records(spark, path, [part])
+    assert "PartitionFilters: [isnotnull(part" in found._jdf.queryExecution().executedPlan().toString()
+    read = found.select(F.input_file_name()).distinct().collect()
+    assert all(f"/part={part}/" in r[0] for r in read) and 0 < found.count() < 5000 / running_totals.PARTS * 2
+    feed = spark.createDataFrame([(10, at(1), 7, "B", 50.0)], "delivery_id long, received_at timestamp, " + columns)
+    running_totals.apply_filings(spark, feed, path)
+    assert {r.cmte_id: r.donation_amount for r in running_totals.read_totals(spark, path).collect()} == {"A": 4999.0, "B": 50.0}
+
+
 def test_a_stopped_run_leaves_the_totals_as_they_were(spark, tmp_path, monkeypatch):
     path = str(tmp_path)
     columns = "sub_id long, cmte_id string, transaction_amt double"

@@ -203,3 +203,23 @@ def test_watermark_drops_the_late_row_only(spark, tmp_path):
     # The latest time seen is noon, so rows from before 06:00 come too late and 07:30 does not.
     deliver("2", (3, "2024-03-02 05:10:00"), (4, "2024-03-02 07:30:00"), (2, "2024-03-02 12:00:00"))
     assert totals() == {"01 10": 1, "02 12": 1, "02 07": 1}
+
+
+def test_a_stream_without_its_checkpoint_starts_anew_and_loses_nothing(spark, tmp_path):
+    from donorlens import schemas
+    from donorlens.streaming import feed
+
+    def deliver(number, cmte_id):
+        row = {"delivery_id": number, "sub_id": number, "cmte_id": cmte_id, "transaction_amt": 10.0}
+        rows = spark.createDataFrame([tuple(row.get(f.name) for f in schemas.FEED_SCHEMA.fields)], schemas.FEED_SCHEMA)
+        rows.write.parquet(f"{tmp_path}/feed/filing_feed_{number}.parquet")
+
+    def totals(checkpoint):
+        found = feed.daily_receipts(spark, feed.read_feed(spark, f"{tmp_path}/feed"), f"{tmp_path}/sink", f"{tmp_path}/{checkpoint}")
+        return {r.cmte_id: r.deliveries for r in found.collect()}
+
+    deliver(1, "A")
+    assert totals("first") == {"A": 1}
+    deliver(2, "B")
+    deliver(3, "A")
+    assert totals("second") == {"A": 2, "B": 1}
