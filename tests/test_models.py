@@ -1,5 +1,6 @@
 """Entity resolution, PageRank, approximate statistics and models against brute force."""
 
+import datetime
 import math
 import os
 import re
@@ -15,6 +16,7 @@ from donorlens.operators import ml
 from donorlens.plans import anomalies, models
 from donorlens.plans.master import master_frame
 from donorlens.session import read_table
+from tests.conftest import data_root
 
 
 def _norm(name):
@@ -184,3 +186,17 @@ def test_entity_totals_add_up_to_master(spark, sf001):
     assert got[0] == want[0] and math.isclose(got[1], want[1], rel_tol=1e-9)
     assert totals.count() == totals.select("donor_id").distinct().count()
     assert totals.where("name_variants > 1").count() > 0
+
+
+@pytest.mark.parametrize("year", [2022, 2023, 2024])
+def test_forecasts_beat_both_simple_rules(spark, year):
+    """Six months ahead from May: nearer than always zero and than the mean of the last twelve months."""
+    rows = master_frame(spark, os.path.join(data_root(), "sf0.1")).where("contribution_amt > 0").select("cmte_id", "transaction_dt", "contribution_amt")
+    monthly = rows.groupBy("cmte_id", F.trunc("transaction_dt", "month").alias("month")).agg(F.sum("contribution_amt").alias("amount")).toPandas()
+    table = monthly.pivot_table(index="cmte_id", columns="month", values="amount", fill_value=0.0)
+    cut = datetime.date(year, 6, 1)
+    past, future = table[[m for m in table if m < cut]], table[[m for m in table if cut <= m < datetime.date(year, 12, 1)]]
+    found = ml.forecast_committee_receipts(rows.where(F.col("transaction_dt") < F.lit(cut))).where(F.col("month") == F.lit(cut)).toPandas().set_index("cmte_id")["forecast"]
+    future = future.loc[found.index]
+    error = lambda guess: future.sub(guess, axis=0).abs().to_numpy().mean()
+    assert error(found) < min(error(found * 0), error(past.loc[found.index].iloc[:, -12:].mean(axis=1)))
