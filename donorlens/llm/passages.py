@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 RUN = 5  # words in the runs that anchors are chosen from
 CHUNK = 1 << 20  # bytes of text hashed at a time
+KEPT = 6  # bytes of a window's hash that are compared; among ten million windows of one anchor, about 0.2 pairs agree by chance
 
 _BLANK = np.isin(np.arange(256), [32, *range(9, 14)])
 _BYTE = np.random.default_rng(17).integers(0, 2**64, 256, np.uint64)
@@ -112,12 +113,12 @@ def _filed_windows(window: int):
         earliest = np.empty(len(order), np.int64)
         earliest[order] = np.repeat(doc[order][leads], np.diff(np.append(leads, len(order))))
         settled = doc > earliest
-        packed = windows.view(np.uint8)
-        offsets = np.append(new, len(at)).astype(np.int32) * 8
+        packed = np.ascontiguousarray(windows.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEPT])
+        offsets = np.append(new, len(at)).astype(np.int32) * KEPT
         stored = pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer(offsets), pa.py_buffer(packed)])
         stored = pa.compute.if_else(pa.array(settled), pa.scalar(None, pa.binary()), stored)
         # Settled rows need no company: they are spread by document.
-        # Half an anchor is enough to make equal windows meet; windows are compared by their whole hash.
+        # Half an anchor is enough to make equal windows meet; windows are compared by their own hash.
         key = np.where(settled, _mixed(doc.astype(np.uint64)), anchors[new]).astype(np.uint32).view(np.int32)
         return pa.RecordBatch.from_arrays(
             [pa.array(key), pa.array(doc), pa.array(first.astype(np.int32)), pa.array(counts.astype(np.int32)), stored], schema=_FILED
@@ -148,7 +149,9 @@ def _known_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     def known(rows: pa.Table) -> pa.RecordBatch:
         anchor, doc, first, n = (rows.column(i).to_numpy() for i in range(4))
         row = np.repeat(np.arange(len(n)), n)
-        windows = np.frombuffer(b"".join(rows.column(4).to_pylist()), np.uint64)
+        windows = np.zeros((len(row), 8), np.uint8)
+        windows[:, :KEPT] = np.frombuffer(b"".join(rows.column(4).to_pylist()), np.uint8).reshape(-1, KEPT)
+        windows = windows.view("<u8").ravel()
         place = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
         order = np.lexsort((doc[row], windows, anchor[row]))
         a, w, d = anchor[row][order], windows[order], doc[row][order]
