@@ -23,7 +23,7 @@ def refund_amount(amt: Column | str) -> Column:
 
 
 def money(c: Column | str) -> Column:
-    """A dollar amount as DECIMAL(18,2): sums of these are exact to the cent.
+    """A dollar amount as DECIMAL(28,2): sums of these are exact to the cent.
 
     A value that does not fit (an infinite amount) becomes NULL instead of failing the job.
     """
@@ -33,9 +33,9 @@ def money(c: Column | str) -> Column:
 def money_sum(c: Column | str) -> Column:
     """Cent-exact sum of a dollar amount, returned as double.
 
-    The sum runs over DECIMAL(18,2) values, which Spark widens to DECIMAL(28,2) for the
+    The sum runs over DECIMAL(28,2) values, which Spark widens to DECIMAL(38,2) for the
     result, so it neither drifts nor overflows at any realistic table size. Amounts too large
-    for that type (10^16 or more, infinite) are summed as double and added, so none is lost.
+    for that type (10^26 or more, infinite) are summed as double and added, so none is lost.
     Map-side partial aggregation still applies.
     """
     amount = col_of(c)
