@@ -1,7 +1,7 @@
 """Committee totals that regular runs keep current from newly received filings.
 
-A run stores two small tables in one new folder: the records that it changed, with what they held
-before, and the change of the totals that follows. Both count from the moment that the folder is
+A run stores two small tables, each in a new folder: the records that it changed, with what they held
+before, and the change of the totals that follows. Both count from the moment that the run is
 listed as a version, in one step, so a stopped run leaves nothing behind. A filing changes a record
 only if it is later than the stored one; repeating a run, or cutting the feed into other runs, thus
 leads to the same totals.
@@ -16,7 +16,6 @@ whole, the latest time of receipt of its former committee included.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +28,7 @@ VALUES = ["cmte_id", "transaction_amt", "received_at", "delivery_id"]
 CELL = ["cmte_id", "received_at"]
 SUMS = ["records", "donations", "donation_amount", "refund_amount"]
 _VALUE = "struct<cmte_id: string, transaction_amt: double, received_at: timestamp, delivery_id: bigint>"
-PARTS = 64
+PARTS = 32
 SCHEMAS = {
     "records": f"sub_id bigint, new {_VALUE}, old {_VALUE}, part int",
     "totals": "cmte_id string, received_at timestamp, records bigint, donations bigint, "
@@ -60,23 +59,23 @@ def _cells(signed: DataFrame) -> DataFrame:
 
 def _add(spark: SparkSession, changed: DataFrame, path: str, number: int, whole: bool = False) -> None:
     """Stores `changed` (sub_id, new, old) and the change of the totals as version `number`."""
-    folder = f"runs/{number}-{uuid.uuid4().hex[:12]}"
+    folder = f"run={number}-{uuid.uuid4().hex[:12]}"
     # Spark splits a large part over several tasks, and small ones share a task: one file each.
     parted = changed.withColumn("part", _part()).hint("rebalance", "part")
-    parted.write.partitionBy("part").parquet(f"{path}/{folder}/records")
-    stored = spark.read.schema(parted.schema).parquet(f"{path}/{folder}/records")
+    parted.write.partitionBy("part").parquet(f"{path}/records/{folder}")
+    stored = spark.read.schema(parted.schema).parquet(f"{path}/records/{folder}")
     if not stored.isEmpty() or whole:
         both = F.array(F.struct(F.col("new").alias("v"), F.lit(1).alias("_sign")),
                        F.struct(F.col("old").alias("v"), F.lit(-1).alias("_sign")))
         signed = stored.select(F.explode(both).alias("_r")).where("_r.v IS NOT NULL").select("_r.v.*", "_r._sign")
-        _cells(signed).write.parquet(f"{path}/{folder}/totals")
+        _cells(signed).write.parquet(f"{path}/totals/{folder}")
         list_version(spark, path, number, folder, whole)
 
 
 def _read(spark: SparkSession, path: str, listed: list[Row], table: str) -> DataFrame:
-    """All current versions of a table. Each is read from its own folder, which its parts belong to."""
-    schema = SCHEMAS[table]
-    return reduce(DataFrame.unionAll, (spark.read.schema(schema).parquet(f"{path}/{v.folder}/{table}") for v in current_versions(listed)))
+    """All current versions of a table, in one scan."""
+    reader = spark.read.schema(f"{SCHEMAS[table]}, run string").option("basePath", f"{path}/{table}")
+    return reader.parquet(*[f"{path}/{table}/{v.folder}" for v in current_versions(listed)]).drop("run")
 
 
 def stored_records(spark: SparkSession, path: str, parts: list[int]) -> DataFrame:
