@@ -27,8 +27,8 @@ def daily_donor_sketches(master: DataFrame) -> DataFrame:
 def period_donor_overlap(sketches: DataFrame, first: tuple[date, date], second: tuple[date, date]) -> DataFrame:
     """Per state, and with state NULL for the whole country: donors of each period and of both.
 
-    `sketches` is the table of `daily_donor_sketches`; periods include both ends. States without a
-    donor in either period are left out.
+    `sketches` is the table of `daily_donor_sketches`; periods include both ends. Rows without a donor
+    in either period are left out.
     """
     in_first, in_second = (F.col("day").between(*map(F.lit, period)) for period in (first, second))
     merged = [F.theta_union_agg(F.when(part, F.col("donors")), PRECISION).alias(name) for name, part in (("a", in_first), ("b", in_second))]
@@ -41,4 +41,5 @@ def period_donor_overlap(sketches: DataFrame, first: tuple[date, date], second:
         return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint")
 
     both = F.theta_intersection("a", "b")
-    return by_state.unionByName(whole).select("state", count("a").alias("donors_first"), count("b").alias("donors_second"), count(both).alias("donors_both"))
+    counts = by_state.unionByName(whole).select("state", count("a").alias("donors_first"), count("b").alias("donors_second"), count(both).alias("donors_both"))
+    return counts.where("donors_first + donors_second > 0")
