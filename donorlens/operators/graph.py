@@ -5,7 +5,8 @@ the money given. Aggregating the contributions into edges is the only step that
 large table; the iteration then runs on the edge list (one row per committee pair) and the
 rank list (one row per committee), both bounded by the number of committees. Each round is
 one join and one aggregation in Spark; ranks are checkpointed into the shared folder every
-round so the plan stays short.
+round so the plan stays short. Edges and ranks stay dealt out by committee from round to round,
+so tasks pass each other only the money flowing in, and the driver gets no ranks at all.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 
 from donorlens.functions.clean import is_number
 from donorlens.functions.money import money
-from donorlens.operators.master import MAX_BROADCAST_ROWS
 from donorlens.session import ensure_checkpoint_dir
 
 
+ROWS_A_TASK = 250_000  # edges in one task of a round
+
+
 def money_edges(contributions: DataFrame) -> DataFrame:
     """src, dst, weight: money given from other_id to cmte_id, one row per ordered pair."""
     # Rows sharing a sub_id are exact copies: distinct() over the used columns keeps one.
@@ -55,25 +58,25 @@ def pagerank(
     links = (
         edges.join(out_w.withColumnRenamed("node", "src"), "src")
         .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
-        .checkpoint()
     )
-    nodes = nodes.join(out_w, "node", "left").select("node", F.col("out_w").isNull().alias("dangling")).checkpoint()
+    parts = 1 + edges.count() // ROWS_A_TASK
+    links = links.repartition(parts, "src").checkpoint()
+    nodes = nodes.join(out_w, "node", "left").select("node", F.col("out_w").isNull().alias("dangling"))
+    nodes = nodes.repartition(parts, "node").checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
     ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("_old"))
     ranks = ranks.checkpoint()
-    # The rank table has one row per node and n is now known: ship it to every task when it
-    # is within the broadcast bound, so a round shuffles only the aggregation by target.
-    small = (lambda df: F.broadcast(df)) if n <= MAX_BROADCAST_ROWS else (lambda df: df)
     for round_no in range(1, max_rounds + 1):
-        inflow = links.join(small(ranks.select(F.col("node").alias("src"), "rank")), "src").groupBy(
+        # The hints keep joins from collecting one side on the driver, which over many rounds adds up.
+        inflow = links.join(ranks.select(F.col("node").alias("src"), "rank").hint("shuffle_hash"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
         dangling = ranks.agg(F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("_lost"))
         new_rank = F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.col("_lost") / n)
         ranks = (
-            ranks.join(small(inflow), "node", "left")
+            ranks.join(inflow.hint("shuffle_hash"), "node", "left")
             .crossJoin(F.broadcast(dangling))  # one row
             .select("node", "dangling", new_rank.alias("rank"), F.col("rank").alias("_old"))
             .checkpoint()

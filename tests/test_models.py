@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from donorlens.operators import ml
+from donorlens.operators import graph, ml
 from donorlens.plans import anomalies, models
 from donorlens.plans.master import master_frame
 from donorlens.session import read_table
@@ -200,3 +200,12 @@ def test_forecasts_beat_both_simple_rules(spark, year):
     future = future.loc[found.index]
     error = lambda guess: future.sub(guess, axis=0).abs().to_numpy().mean()
     assert error(found) < min(error(found * 0), error(past.loc[found.index].iloc[:, -12:].mean(axis=1)))
+
+
+def test_ranks_stay_off_the_driver(spark, monkeypatch):
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(graph.F, "broadcast", lambda df: sent.append(df.columns) or broadcast(df))
+    edges = spark.createDataFrame([("A", "B", 1.0), ("B", "A", 1.0), ("C", "A", 3.0), ("C", "D", 1.0)], "src string, dst string, weight double")
+    ranks = {r["node"]: r["rank"] for r in graph.pagerank(edges).collect()}
+    assert abs(sum(ranks.values()) - 1) < 1e-9 and ranks["A"] > ranks["B"] > ranks["D"] > ranks["C"]
+    assert sent and all(columns == ["_lost"] for columns in sent)  # one number a round
