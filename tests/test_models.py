@@ -209,3 +209,18 @@ def test_ranks_stay_off_the_driver(spark, monkeypatch):
     ranks = {r["node"]: r["rank"] for r in graph.pagerank(edges).collect()}
     assert abs(sum(ranks.values()) - 1) < 1e-9 and ranks["A"] > ranks["B"] > ranks["D"] > ranks["C"]
     assert sent and all(columns == ["_lost"] for columns in sent)  # one number a round
+
+
+def test_training_computes_the_features_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def amount(i):
+        computed.add(1)
+        return float(i % 7)
+
+    rows = spark.range(400).withColumnRenamed("id", "sub_id")
+    features = rows.select("sub_id", *[F.lit(0.0).alias(c) for c in ml.NUMERIC_FEATURES[1:]], *[F.lit("A").alias(c) for c in ml.CATEGORICAL_FEATURES])
+    features = features.withColumn("log_amount", amount("sub_id"))
+    _, auc = ml.train_review_classifier(features, rows.select("sub_id", (F.col("sub_id") % 7 > 3).cast("double").alias("label")))
+    assert auc > 0.99 and computed.value == 400
