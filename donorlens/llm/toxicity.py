@@ -4,16 +4,16 @@ Terms are word beginnings, so that an insult is known in all its endings. Every
 examples is indexed. It weighs by its inverse document frequency in the whole corpus and by how
 far its presence differs between toxic and other examples, so that texts are near by what makes
 them toxic rather than by their topic, and yet a rare insult counts where nothing stronger
-stands. For a document, terms are read strongest first from an inverted index. The largest weight
-of each term in each block of examples bounds what the unread terms can add, so most examples
-are never scored in full, yet the nearest are exact. Their similarity-weighted votes give the
-score, and the examples themselves are the evidence.
+stands. Terms that many examples hold are added up for several documents at once, as one matrix
+product. A document's other terms are read strongest first from an inverted index. The largest
+weight of each term in each block of examples bounds what the unread terms can add, so most
+examples are never scored in full, yet the nearest are exact. Their similarity-weighted votes give
+the score, and the examples themselves are the evidence.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,11 @@ from donorlens.llm.words import words_of
 
 BLOCK = 256
 COMMON = 12  # a term is common if more than one example in so many holds it
-FEW = 128  # examples that are sooner scored one by one than by reading on
+FEW = 64  # examples that are sooner scored one by one than by reading on
+WEAK = 0.02  # cosine that a document's weakest terms may add before they are read
+TOGETHER = 64  # documents whose common terms are added up at once
+REMEMBERED = 1 << 16  # words that are no terms themselves and whose longest term is kept
+POSTING = np.dtype([("place", np.int32), ("value", np.float32)])
 HEAD, LONGEST = 4, 8  # bytes of a word that a term may have
 
 
@@ -35,15 +39,30 @@ def terms_of(word: bytes) -> list[bytes]:
     return [word[:n] for n in range(HEAD, min(len(word), LONGEST) + 1)] or [word]
 
 
+class LongestTerms(dict):
+    """Terms and their numbers; other words give the number of the longest term they begin with, or -1."""
+
+    def __init__(self, terms: list[bytes]):
+        super().__init__((term, i) for i, term in enumerate(terms))
+        self.most = len(self) + REMEMBERED
+
+    def __missing__(self, word: bytes) -> int:
+        found = self[word[:-1]] if len(word) > HEAD else -1
+        if len(self) < self.most:
+            self[word] = found
+        return found
+
+
 class ExampleIndex:
     """Labelled examples as unit TF-IDF vectors in a block-max inverted index."""
 
     def __init__(self, terms: list[bytes], weights: np.ndarray, examples: list[tuple[int, int, float, np.ndarray, np.ndarray]]):
         """`weights`: by term. `examples`: doc_id, label, weight, term numbers and their counts."""
-        self.terms = {term: i for i, term in enumerate(terms)}
+        self.terms = LongestTerms(terms)
         # The term that is one byte shorter, or -1: all beginnings of a term are terms.
         self.shorter = np.array([self.terms.get(t[:-1], -1) if len(t) > HEAD else -1 for t in terms], np.int32)
         self.term_weights = weights
+        self.dense = np.zeros(len(terms), np.float32)  # room for one document's vector
         vectors = [(doc, label, weight, own, self._unit(own, counts)) for doc, label, weight, own, counts in examples if len(own)]
         # Examples led by the same term share blocks, which keeps the block maxima apart.
         vectors.sort(key=lambda v: (int(v[3][np.argmax(v[4])]), v[0]))
@@ -56,7 +75,9 @@ class ExampleIndex:
         values = np.concatenate([np.array([], np.float32), *(v[4] for v in vectors)])
         order = np.argsort(own, kind="stable")
         self.starts = np.searchsorted(own[order], np.arange(len(terms) + 1))
-        self.places, self.values = places[order], values[order]
+        postings = np.empty(len(order), POSTING)
+        postings["place"], postings["value"] = places[order], values[order]
+        self.postings = postings.view(np.int64)  # plain numbers are faster to pick
         # Terms that many examples hold are also kept as full rows, which are faster to add up.
         common = np.flatnonzero(np.diff(self.starts) * COMMON > len(vectors))
         self.row = np.full(len(terms), -1, np.int32)
@@ -66,65 +87,71 @@ class ExampleIndex:
         self.rows[self.row[own[full]], places[full]] = values[full]
         self.largest = np.zeros((len(terms), -(-len(vectors) // BLOCK)), np.float32)
         np.maximum.at(self.largest, (own, places // BLOCK), values)
+        self.top, self.sizes = self.largest.max(axis=1, initial=0), np.diff(self.starts)
         # What the examples without any term say about documents without any.
         silent = [(label, weight) for _, label, weight, own, _ in examples if not len(own)]
         self.silent = (sum(y * w for y, w in silent) + 0.5) / (sum(w for _, w in silent) + 1)
 
     def _unit(self, own: np.ndarray, counts: np.ndarray) -> np.ndarray:
         values = (1 + np.log(counts)) * self.term_weights[own]
-        return (values / np.linalg.norm(values)).astype(np.float32)
+        return (values / (np.linalg.norm(values) or 1)).astype(np.float32)
 
-    def counts(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the terms in a text, ascending, and how often each occurs."""
-        longest: list[int] = []
-        times: list[int] = []
-        for word, n in Counter([word[:LONGEST] for word in words_of(text)]).items():
-            i = self.terms.get(word)
-            while i is None and len(word) > HEAD:
-                word = word[:-1]
-                i = self.terms.get(word)
-            if i is not None:
-                longest.append(i)
-                times.append(n)
-        own, counts = [np.array(longest, np.int32)], [np.array(times, np.int32)]
+    def held(self, words: Collection[bytes]) -> np.ndarray:
+        """Numbers of all terms that `words` begin with, repeats included."""
+        longest = np.fromiter(map(self.terms.__getitem__, words), np.int32, len(words))
+        own = [longest[longest >= 0]]
         while len(own[-1]):
             up = self.shorter[own[-1]]
             own.append(up[up >= 0])
-            counts.append(counts[-1][up >= 0])
-        terms, at = np.unique(np.concatenate(own), return_inverse=True)
-        return terms, np.bincount(at, np.concatenate(counts), len(terms)).astype(np.int32)
-
-    def nearest(self, own: np.ndarray, counts: np.ndarray, k: int) -> list[tuple[float, int]]:
-        """The `k` examples of largest cosine as (cosine, place), largest first, ties to the first."""
-        values = self._unit(own, counts)
-        bounds = values[:, None] * self.largest[own]
-        order = np.argsort(-bounds.max(axis=1, initial=0), kind="stable")
-        own, values, bounds = own[order], values[order], bounds[order]
-        scores, read, step = np.zeros(len(self.ids)), 0, 16
-        while True:
-            terms, parts = own[read : read + step], values[read : read + step]
-            rows = self.row[terms]
-            scores += parts[rows >= 0] @ self.rows[rows[rows >= 0]]
-            terms, parts = terms[rows < 0], parts[rows < 0]
-            sizes = self.starts[terms + 1] - self.starts[terms]
-            at = np.arange(sizes.sum()) + np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes)
-            scores += np.bincount(self.places[at], self.values[at] * np.repeat(parts, sizes), len(scores))
-            read, step = read + step, step * 2
+        return np.concatenate(own)
+
+    def counts(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the terms in a text, ascending, and how often each occurs."""
+        own, counts = np.unique(self.held([word[:LONGEST] for word in words_of(text)]), return_counts=True)
+        return own, counts.astype(np.int32)
+
+    def nearest(self, own: np.ndarray, values: np.ndarray, scores: np.ndarray, k: int) -> list[tuple[float, int]]:
+        """The `k` examples of largest cosine as (cosine, place), largest first, ties to the first.
+
+        `own` and `values` are a document's vector, `scores` what its common terms add to each example.
+        """
+        rare = self.row[own] < 0
+        terms, parts = own[rare], values[rare]
+        bounds = parts * self.top[terms]
+        order = np.argsort(-bounds)
+        terms, parts = terms[order], parts[order]
+        # Terms that together can add next to nothing are read only if too many examples are that close.
+        weak = len(terms) - int(np.searchsorted(np.cumsum(bounds[order[::-1]]), WEAK))
+        for now, left in ((slice(0, weak), slice(weak, None)), (slice(weak, None), slice(0, 0))):
+            starts, sizes = self.starts[terms[now]], self.sizes[terms[now]]
+            at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+            at += np.arange(len(at))
+            found = self.postings.take(at).view(POSTING)
+            scores = scores + np.bincount(found["place"], found["value"] * np.repeat(parts[now], sizes), len(scores))
             least = np.partition(scores, -k)[-k] if len(scores) > k else 0
-            reach = scores + np.repeat(bounds[read:].sum(axis=0), BLOCK)[: len(scores)]
+            reach = scores + np.repeat(parts[left] @ self.largest[terms[left]], BLOCK)[: len(scores)]
             near = np.flatnonzero((reach >= least - 1e-5) & (reach > 0))
-            if read >= len(own) or len(near) <= max(FEW, k):
+            if len(near) <= max(FEW, k):
                 break
-        if read < len(own):
-            dense = np.zeros(len(self.term_weights), np.float32)
-            dense[own] = values
-            scores[near] = [dense[terms] @ weights for terms, weights in (self.vectors[i] for i in near.tolist())]
-        best = near[np.lexsort((near, -scores[near]))][:k]
-        return [(float(scores[i]), i) for i in best.tolist() if scores[i] > 0]
-
-    def score(self, text: bytes | None, k: int) -> tuple[float, list[int]]:
-        own, counts = self.counts(text)
-        near = self.nearest(own, counts, k) if len(own) else []
+        # Scored anew from whole vectors, so that a text's score does not depend on its neighbours in the table.
+        self.dense[own] = values
+        exact = np.array([self.dense[terms] @ weights for terms, weights in (self.vectors[i] for i in near.tolist())])
+        self.dense[own] = 0
+        best = np.lexsort((near, -exact))[:k]
+        return [(float(exact[i]), int(near[i])) for i in best.tolist() if exact[i] > 0]
+
+    def scores(self, texts: list[bytes | None], k: int) -> Iterator[tuple[float, list[int]]]:
+        """For each text its score and the doc_ids of its `k` nearest examples."""
+        for start in range(0, len(texts), TOGETHER):
+            vectors = [(own, self._unit(own, counts)) for own, counts in map(self.counts, texts[start : start + TOGETHER])]
+            common = np.zeros((len(vectors), len(self.rows)), np.float32)
+            for i, (own, values) in enumerate(vectors):
+                rows = self.row[own]
+                common[i, rows[rows >= 0]] = values[rows >= 0]
+            for (own, values), added in zip(vectors, common @ self.rows):
+                yield self._vote(self.nearest(own, values, added, k) if len(own) else [])
+
+    def _vote(self, near: list[tuple[float, int]]) -> tuple[float, list[int]]:
         if not near:
             return self.silent, []
         places = [i for _, i in near]
@@ -142,11 +169,11 @@ def _term_counts(index: ExampleIndex):
     """Documents holding each term, summed over a whole task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, n = np.zeros(len(index.terms), np.int64), 0
+        found, n = np.zeros(len(index.term_weights), np.int64), 0
         for batch in batches:
             for text in raw_texts(batch.column(0)):
                 n += 1
-                found[index.counts(text)[0]] += 1
+                found[index.held({word[:LONGEST] for word in words_of(text)})] += 1  # once, however often a term is repeated
         held = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(held, -1)), pa.array(np.append(found[held], n))], ["term", "n"])
 
@@ -192,8 +219,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, neighbours: int = 15, per
 
     @arrow_column(pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.int64()))]))
     def score(texts: pa.Array) -> list[dict]:
-        found = (shared.value.score(t, neighbours) for t in raw_texts(texts))
-        return [{"score": s, "evidence": e} for s, e in found]
+        return [{"score": s, "evidence": e} for s, e in shared.value.scores(list(raw_texts(texts)), neighbours)]
 
     return score
 

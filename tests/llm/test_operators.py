@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -289,3 +290,31 @@ def test_rare_insults_are_known(spark):
     score = toxicity.learn_toxicity(table.drop("label"), table.where("doc_id >= 80").select("doc_id", "label"))("text")["score"]
     found = {r.doc_id: r.s for r in table.where("doc_id < 80").select("doc_id", score.alias("s")).collect()}
     assert all((found[i] >= 0.3) == bool(y) for i, _, y in rows[:80] if y)
+
+
+def test_nearest_toxicity_examples_equal_a_plain_cosine_ranking():
+    rng = np.random.default_rng(5)
+    words = [bytes(rng.choice(list(b"abcde"), rng.integers(2, 11)).tolist()) for _ in range(400)]
+    text = lambda: b" ".join(words[min(399, int(i))] for i in rng.exponential(60, rng.integers(1, 80)))
+    terms = sorted({t for w in words[:300] for t in toxicity.terms_of(w)})
+    weights = rng.uniform(1, 5, len(terms))
+    number = {t: i for i, t in enumerate(terms)}
+
+    def vector(of):
+        held = Counter(number[t] for w in of.split() for t in toxicity.terms_of(w) if t in number)
+        return np.array(sorted(held), np.int32), np.array([held[i] for i in sorted(held)], np.int32)
+
+    def dense(own, counts):
+        out = np.zeros(len(terms))
+        out[own] = (1 + np.log(counts)) * weights[own]
+        return out / (np.linalg.norm(out) or 1)
+
+    examples = [(i, i % 2, 1.0, *vector(text())) for i in range(900)]
+    index = toxicity.ExampleIndex(terms, weights, examples)
+    texts = [text() for _ in range(150)] + [b"", None]
+    matrix = np.array([dense(*e[3:]) for e in examples])
+    found = list(index.scores(texts, 10))
+    assert found == [next(index.scores([t], 10)) for t in texts]  # whatever texts stand beside it
+    for t, (_, near) in zip(texts, found):
+        cosines = matrix @ dense(*vector(t or b""))
+        assert np.allclose(cosines[near], np.sort(cosines[cosines > 1e-6])[::-1][:10], atol=1e-5)
