@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from donorlens import schemas
-from donorlens.operators import flows, levels, linkage, overlap
+from donorlens.operators import entity, flows, levels, linkage, overlap
 from donorlens.operators.bursts import chance_of_at_least, employer_giving_bursts
 from donorlens.operators.levels import level_starts, receipt_level_changes
 from donorlens.operators.master import build_master_by_gift_cycle
@@ -113,6 +113,41 @@ def test_planted_misspellings_are_linked(spark):
     assert linkage.link_misspelt_donors(records.where("false")).count() == 0
 
 
+def shuffled_after(plan_of, step):
+    """How often the rows that `step`, the last such step of the plan, puts out are dealt out by key."""
+    plan = plan_of._jdf.queryExecution().executedPlan().toString()
+    return plan[: plan.index(step)].count("hashpartitioning")
+
+
+def test_records_move_once_for_linking_and_counting_donors(spark):
+    # A person who moved often: neighbours in this chain share a ZIP code or a city, and the first record comes last.
+    moved = [(100 - i, "Doe, Ann", f"{10000 + (i + 1) // 2}", f"CITY {i // 2}", "OH") for i in range(12)]
+    others = [(1, "Doe, Ann", "20000", "CITY 0", "IA"), (2, "Doe, Ann", None, None, None), (3, None, "10000", "CITY 0", "OH"), (4, "Doe, Ann", None, "CITY 0", None)]
+    rows = spark.createDataFrame(moved + others + moved[:3], "sub_id long, name string, zip_code string, city string, state string")
+    records = entity.linked_records(rows, "city")
+    donors = records.groupBy(*entity.NAME_KEYS, "donor_id").agg(F.count("*").alias("n"), F.count_distinct("city").alias("cities"))
+    assert sorted((r["donor_id"], r["n"], r["cities"]) for r in donors.collect()) == [(1, 1, 1), (2, 1, 0), (3, 1, 1), (4, 1, 1), (89, 12, 6)]
+    assert shuffled_after(records.groupBy(*entity.NAME_KEYS, "donor_id").count(), "InMemoryTableScan") == 0
+    records.unpersist()
+
+
+def test_near_names_meet_without_moving_their_forms(spark, monkeypatch):
+    monkeypatch.setattr(linkage, "DONORS_A_TASK", 50)
+    rng = random.Random(5)
+    names = ["A", "B", "AB", "BA", "AAB", "É A"] + ["".join(rng.choice("ABC ") for _ in range(rng.randrange(1, 7))).strip() or "C" for _ in range(300)]
+    donors = [(i, name, rng.randrange(1, 4), rng.sample(range(6), rng.randrange(3))) for i, name in enumerate(names)]
+    met = {}
+    for i, name, n, places in donors:
+        for form in {name} | {name[:k] + name[k + 1 :] for k in range(len(name))}:
+            for place in places:
+                met.setdefault((place, form), []).append((-n, i))
+    want = {(max(i, min(group)[1]), min(i, min(group)[1])) for group in met.values() for _, i in group if i != min(group)[1]}
+    near = linkage._near_names(spark.createDataFrame(donors, "donor_id long, norm_name string, n long, places array<long>"))
+    assert shuffled_after(near, "Generate") == 1  # the pairs found
+    found = [(r["a"], r["b"]) for r in near.collect()]
+    assert len(found) == len(want) and set(found) == want
+
+
 def gifts(spark, *rows):
     """Donations as master rows: name, cmte_id, transaction_dt, contribution_amt, employer, state."""
     columns = ["name", "cmte_id", "transaction_dt", "contribution_amt", "employer", "state"]
