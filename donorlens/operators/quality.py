resolve_amendments: shuffle whole records once

Symptom: finding the latest version of each transaction shuffled 659 MB for a 72 MB table of contributions.
Evidence: whole records were dealt out twice, 336 MB to remove copies and 323 MB to pick the latest version.
Fix: copies do not change which version is the latest, so they are now removed only from the ids that count the versions (41 MB); whole records move once.
Effect: at 1 GB of input CPU 583 -> 570 s, shuffle 6.68 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.88 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 671 -> 604 MB; at 6 GB of input CPU 2776 -> 2342 s, shuffle 40.10 -> 21.44 GB, spill 18.48 -> 0.00 GB, read 4.29 -> 5.26 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 885 -> 872 MB; with hot keys, at 1 GB of input CPU 609 -> 525 s, shuffle 6.74 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.87 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 671 -> 604 MB.

@@ -16,25 +16,20 @@ def resolve_amendments(contributions: DataFrame) -> DataFrame:
 
     Rows sharing a sub_id are copies of one record. A transaction is (cmte_id, tran_id); a
     record missing either is a transaction of its own. The kept record has the greatest
-    file_num (NULL lowest), then the greatest sub_id, chosen with the `max_by` aggregate.
+    file_num (NULL lowest), then the greatest sub_id.
     """
     alone = F.col("cmte_id").isNull() | F.col("tran_id").isNull()
-    keyed = contributions.select(
-        "*",
-        F.when(~alone, F.col("cmte_id")).alias("_k1"),
-        F.when(~alone, F.col("tran_id")).alias("_k2"),
-        F.when(alone, F.col("sub_id")).alias("_k3"),
+    keys = ["cmte_id", "tran_id", "_alone"]
+    others = [c for c in schemas.CONTRIBUTION_COLUMNS if c not in ("cmte_id", "tran_id", "file_num", "sub_id")]
+    keyed = contributions.withColumn("_alone", F.when(alone, F.col("sub_id")))
+    # Copies do not change which record is the greatest, so whole records are shuffled once, one
+    # per transaction and task. Only the count of versions needs copies removed, and only ids for it.
+    records = keyed.select(*keys, F.struct("file_num", "sub_id", *others).alias("_record"))
+    versions = keyed.select(*keys, F.col("sub_id").alias("_version")).distinct()
+    latest = records.unionByName(versions, allowMissingColumns=True).groupBy(*keys).agg(
+        F.max("_record").alias("_record"), F.count("_version").cast("int").alias("versions")
     )
-    keys = ["_k1", "_k2", "_k3"]
-    # Copies are removed first, combined map-side, so a record repeated many times never
-    # reaches one task in full; the choice of the latest version then groups by transaction.
-    records = keyed.distinct()
-    order = F.struct(F.col("file_num").isNotNull(), F.coalesce("file_num", F.lit(0)), F.col("sub_id"))
-    row = F.struct(*[F.col(c) for c in schemas.CONTRIBUTION_COLUMNS])
-    agg = records.groupBy(*keys).agg(
-        F.max_by(row, order).alias("_row"), F.count(F.lit(1)).cast("int").alias("versions")
-    )
-    return agg.select("_row.*", "versions")
+    return latest.select("cmte_id", "tran_id", "_record.*", "versions").select(*schemas.CONTRIBUTION_COLUMNS, "versions")
 
 
 def committee_candidate_links(committee_snapshot: DataFrame, candidate_snapshot: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime
 import math
+import re
 
 import pytest
 from pyspark.sql import Row
@@ -458,6 +459,36 @@ def test_resolve_amendments_rules(spark):
     assert got == [(12, 3.0, 4), (20, 10.0, 1), (21, 10.0, 1)]
 
 
+def test_resolve_amendments_keeps_rows_whole_whatever_is_missing(spark):
+    from donorlens.operators.quality import resolve_amendments
+
+    def rec(sub_id, cmte_id, tran_id, file_num=1, **other):
+        return Row(**{**BASE, "sub_id": sub_id, "cmte_id": cmte_id, "tran_id": tran_id, "file_num": file_num, **other})
+
+    kept = [
+        rec(1, None, "T1"), rec(2, None, "T1"), rec(3, None, None), rec(4, "C1", None), rec(5, "C1", None),
+        rec(7, "", "", memo_text=None), rec(9, "C1", "T2", -5, name=None), rec(11, "C1", "T3", None), rec(12, "c1", "T3", None),
+    ]
+    older = [rec(6, "", ""), rec(14, "C1", "T2", None), rec(10, "C1", "T3", None)]
+    c = spark.createDataFrame([*kept, *older, *kept[:5], older[0]], schemas.CONTRIBUTION_SCHEMA)  # some come twice
+    found = resolve_amendments(c)
+    assert found.columns == [*schemas.CONTRIBUTION_COLUMNS, "versions"]
+    rows = {r.sub_id: r.asDict() for r in found.collect()}
+    assert {k: r.pop("versions") for k, r in rows.items()} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 7: 2, 9: 2, 11: 2, 12: 1}
+    assert rows == {r.sub_id: {n: r[n] for n in schemas.CONTRIBUTION_COLUMNS} for r in kept}
+    assert resolve_amendments(c.where("false")).count() == 0
+
+
+def test_resolve_amendments_removes_copies_by_id(spark, sf001):
+    from donorlens.operators.quality import resolve_amendments
+
+    resolved = resolve_amendments(spark.read.parquet(f"{sf001}/contributions.parquet"))
+    plan = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(resolved._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    # One shuffle of ids to count versions, one of each task's latest records.
+    assert len(shuffled) == 2 and not any("memo_text" in columns for columns in shuffled)
+
+
 def test_validation_reasons(spark):
     from donorlens.operators.quality import validate_contributions
 
