stream_upsert_master: store rows without shuffling them first

Symptom: merging the filing feed into the contributions shuffled 653 MB for 82 MB of input.
Evidence: every row was shuffled twice, once to store one row per record (295 MB for the contributions, the rest for the feed) and again when the merged table was read (325 MB), which picks one row per record anyway.
Fix: contributions and batches are stored as they come; only reading the table picks the latest version of each record.
Effect: at 1 GB of input CPU 726 -> 611 s, shuffle 6.63 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 1.99 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 570 -> 604 MB; at 6 GB of input CPU 3355 -> 2208 s, shuffle 39.81 -> 19.70 GB, spill 0.00 -> 0.00 GB, read 12.33 -> 12.06 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 805 -> 839 MB; with hot keys, at 1 GB of input CPU 774 -> 574 s, shuffle 6.71 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 1.99 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 570 -> 604 MB.

@@ -130,16 +130,17 @@ def upsert_contributions(
 ) -> DataFrame:
     """Merges feed versions into the contribution table by sub_id; the latest version wins.
 
-    The table starts as one row per sub_id of `contributions` (received_at NULL). A feed row
-    replaces the stored row of its sub_id when its (received_at, delivery_id) is greater, so
-    the result does not depend on arrival order and replaying a batch changes nothing.
+    The table starts as `contributions` (received_at NULL). A feed row replaces the stored row
+    of its sub_id when its (received_at, delivery_id) is greater, so the result does not depend
+    on arrival order and replaying a batch changes nothing.
     """
     keys = ["sub_id"]
     order = F.struct(
         F.coalesce(F.unix_micros("received_at"), F.lit(-(2**63))), F.coalesce("delivery_id", F.lit(-(2**63)))
     )
-    # Rows sharing a sub_id are exact copies, so distinct() (a hash aggregation) keeps one.
-    base = contributions.distinct().select(
+    # Rows are stored as they come, copies and earlier versions included. Reading the table picks
+    # one row per sub_id in any case; picking it here too would shuffle every row once more.
+    base = contributions.select(
         *schemas.CONTRIBUTION_COLUMNS,
         F.lit(None).cast("timestamp").alias("received_at"),
         F.lit(None).cast("bigint").alias("delivery_id"),
@@ -149,10 +150,7 @@ def upsert_contributions(
         add_version(spark, base, target, START, whole=True)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy("sub_id").agg(
-            F.max_by(F.struct(*[c for c in FEED_COLUMNS if c != "sub_id"]), order).alias("_v")
-        ).select("sub_id", "_v.*")
-        merge_into(spark, latest.select(*base.columns), target, keys, order, batch_id, stream=stream_id(spark, checkpoint))
+        merge_into(spark, batch.select(*base.columns), target, keys, order, batch_id, stream=stream_id(spark, checkpoint))
 
     (
         feed.writeStream.foreachBatch(upsert)

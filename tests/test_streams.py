@@ -1,5 +1,6 @@
 """Streaming jobs: final state against reference SQL, and restarts against the same checkpoint."""
 
+import datetime
 import os
 import tempfile
 
@@ -125,6 +126,31 @@ def test_upsert_restart_keeps_merged_updates(spark, sf001, feed_in_batches):
     assert_same_rows(out, duck(sf001), streams.STREAM_UPSERT_MASTER_SQL)
 
 
+def test_upsert_picks_the_latest_version_only_when_read(spark, tmp_path):
+    from donorlens import schemas
+    from donorlens.streaming.merge import versions
+
+    def rows(schema, *given):
+        return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in given], schema)
+
+    at = [datetime.datetime(2024, 1, day, tzinfo=datetime.timezone.utc) for day in (1, 2, 3)]
+    known = [{"sub_id": 1, "name": "A"}, {"sub_id": 1, "name": "A"}, {"sub_id": 2}, {"sub_id": 3, "name": "C"}]
+    feed = [
+        {"delivery_id": 5, "received_at": at[1], "sub_id": 2, "name": "B5"}, {"delivery_id": 7, "received_at": at[1], "sub_id": 2},
+        {"delivery_id": 8, "received_at": at[0], "sub_id": 2, "name": "B8"}, {"delivery_id": 9, "received_at": at[2], "sub_id": 4, "name": "D"},
+        {"delivery_id": 9, "received_at": at[2], "sub_id": 4, "name": "D"},
+    ]
+    rows(schemas.FEED_SCHEMA, *feed).write.parquet(f"{tmp_path}/filing_feed.parquet")
+    for _ in range(2):  # the second call finds nothing new
+        found = S.upsert_contributions(
+            spark, rows(schemas.CONTRIBUTION_SCHEMA, *known), S.read_feed(spark, str(tmp_path)), f"{tmp_path}/sink", f"{tmp_path}/ckpt"
+        )
+        got = sorted((r.sub_id, r.name, r.received_at is not None) for r in found.collect())
+        assert got == [(1, "A", False), (2, None, True), (3, "C", False), (4, "D", True)]
+    stored = [spark.read.parquet(f"{tmp_path}/sink/{v.folder}").count() for v in versions(spark, f"{tmp_path}/sink")]
+    assert stored == [len(known), len(feed)]  # written without a shuffle
+
+
 def _merged(spark, root):
     from donorlens.streaming.merge import read_merged
 
