@@ -4,6 +4,9 @@ Two keyed states follow each other in one streaming query. The first keeps the c
 every record, so that a correction takes back what the record added before; the second keeps the
 total of every donor, committee and election, and emits an event whenever it crosses the limit.
 Spark stores both states in the query's checkpoint, and the sink takes each batch exactly once.
+
+Spark builds a table of output rows for every key, at a cost for each column, and most keys have one
+row in a batch. Both states therefore put out a single column, a struct.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from donorlens.streaming.feed import run_append
 GROUP = ["name", "zip_code", "cmte_id", "transaction_pgi"]
 _GROUP_DDL = "name string, zip_code string, cmte_id string, transaction_pgi string"
 EVENTS_DDL = f"delivery_id bigint, received_at timestamp, {_GROUP_DDL}, event string, net_amount double"
+_out = Row("out")
 _change = Row("delivery_id", "received_at", *GROUP, "amount")
 _event = Row("delivery_id", "received_at", *GROUP, "event", "net_amount")
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -51,7 +55,7 @@ class RecordChanges(StatefulProcessor):
                 changed[last[3:]] = changed.get(last[3:], Decimal(0)) - Decimal(last[2])
             for g, amount in changed.items():
                 if amount and g[0] is not None and g[2] is not None:
-                    yield _change(row.delivery_id, row.received_at, *g, _whole(amount))
+                    yield _out(_change(row.delivery_id, row.received_at, *g, _whole(amount)))
             last = (row.delivery_id, row.received_at, row.amount, *group)
         self.current.update(last)
 
@@ -74,7 +78,7 @@ class LimitCrossings(StatefulProcessor):
             before, total = total, total + Decimal(row.amount)
             if (before > self.limit) != (total > self.limit):
                 event = "raised" if total > self.limit else "withdrawn"
-                yield _event(*row[:-1], event, float(total))
+                yield _out(_event(*row[:-1], event, float(total)))
         self.total.update((_whole(total),))
 
     def close(self) -> None:
@@ -95,11 +99,11 @@ def limit_events(feed: DataFrame, limit: float = codes.PER_ELECTION_LIMIT) -> Da
         "sub_id", "delivery_id", F.unix_micros("received_at").alias("received_at"), F.coalesce(amount, F.lit(0)).cast("string").alias("amount"), *GROUP
     )
     changes = deliveries.groupBy("sub_id").transformWithState(
-        RecordChanges(), f"delivery_id bigint, received_at bigint, {_GROUP_DDL}, amount string", "Append", "None"
-    )
+        RecordChanges(), f"out struct<delivery_id bigint, received_at bigint, {_GROUP_DDL}, amount string>", "Append", "None"
+    ).select("out.*")
     events = changes.groupBy(*GROUP).transformWithState(
-        LimitCrossings(limit), f"delivery_id bigint, received_at bigint, {_GROUP_DDL}, event string, net_amount double", "Append", "None"
-    )
+        LimitCrossings(limit), f"out struct<delivery_id bigint, received_at bigint, {_GROUP_DDL}, event string, net_amount double>", "Append", "None"
+    ).select("out.*")
     return events.withColumn("received_at", F.timestamp_micros("received_at"))
 
 

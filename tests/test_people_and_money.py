@@ -2,6 +2,7 @@
 
 import datetime
 import random
+import re
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from donorlens.operators.bursts import chance_of_at_least, employer_giving_burst
 from donorlens.operators.levels import level_starts, receipt_level_changes
 from donorlens.operators.master import build_master_by_gift_cycle
 from donorlens.streaming.feed import read_feed
-from donorlens.streaming.limits import limit_alerts
+from donorlens.streaming.limits import EVENTS_DDL, limit_alerts, limit_events
 
 
 def rows_of(spark, schema, columns, *rows):
@@ -77,6 +78,14 @@ def test_running_totals_raise_and_withdraw_one_alert(spark, tmp_path):
         assert sorted((r["delivery_id"], r["cmte_id"], r["event"], r["net_amount"]) for r in found.collect()) == want
 
 
+def test_both_states_of_running_totals_put_out_one_column(spark, tmp_path):
+    events = limit_events(read_feed(spark, str(tmp_path)))
+    assert events.schema == spark.createDataFrame([], EVENTS_DDL).schema
+    plan = events._jdf.queryExecution().analyzed().toString()
+    put_out = re.findall(r"transformWithStateUDF\(.*?\)#\d+, \d+, \[(.*?)\]", plan)
+    assert len(put_out) == 2 and all(re.fullmatch(r"out#\d+", columns) for columns in put_out)
+
+
 def test_strangers_with_near_names_stay_apart():
     strangers = [0.3, 0.02, 0.05]
     patterns = {(1, 0, 0, 0): 500, (2, 1, 1, 1): 300, (0, 1, 1, 1): 100, (2, 0, 0, 0): 60, (1, 0, 1, 0): 30, (2, 0, 1, 1): 100}
